@@ -1,0 +1,493 @@
+"""Web-log jobs: parsing, geolocation, counts and rankings over the access log.
+
+Each job comes in two forms: a function over DataFrames (``logs`` is the raw access-line table,
+``geo`` the raw lookup-line table), and a function of ``(spark, tables_dir)`` with the job's own
+name that reads the Parquet line tables from a folder and returns the result.
+
+Plan shape shared by the jobs: one scan of the log with every parsed field computed by one regular
+expression per line, filters applied before any shuffle, the lookup broadcast behind a size bound,
+and one de-duplicating shuffle on ``(path, line_no)`` carrying only the fields the job needs.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from loglens.functions.weblog import digits_to_long, referrer_host, search_term, title_after_prefix
+from loglens.operators import access_log as al
+from loglens.operators import lookup as lk
+from loglens.operators.ranking import count_by, sort_by_count, top_n, top_n_by_count, with_position
+from loglens.sources.lines import read_table, spread_small_input
+
+MAIN_PAGE = "Main_Page"
+KEY = al.KEY
+
+
+# --------------------------------------------------------------------------------------------
+# building blocks
+# --------------------------------------------------------------------------------------------
+
+def valid_lines(logs: DataFrame, *fields: str, where: Column | None = None) -> DataFrame:
+    """Valid parsed lines with ``(path, line_no)`` and ``fields``; copies NOT yet collapsed.
+
+    ``where`` is applied before any shuffle; it may use parsed fields.
+    """
+    raw = [c for c in al.RAW_COLUMNS if c in fields or c in KEY or c == "line"]
+    parsed = al.parse_access_log(logs.select(*raw))
+    cond = F.col("is_valid") if where is None else (F.col("is_valid") & where)
+    return parsed.filter(cond).select(*KEY, *[f for f in fields if f not in KEY])
+
+
+def distinct_requests(df: DataFrame) -> DataFrame:
+    """Collapse redelivered copies: one row per ``(path, line_no)``.
+
+    Copies are identical in every column, so every column derived from them is too; a hash
+    ``distinct`` over the key and the derived columns is exact and needs no per-row buffers.
+    """
+    return df.distinct()
+
+
+def first_distinct(df: DataFrame, order: list[str], n: int, partition: list[str] | None = None) -> DataFrame:
+    """The ``n`` smallest distinct requests by ``order`` (per ``partition`` group), ranked 1..n.
+
+    Copies of one ``(path, line_no)`` share a ``dense_rank``; Spark evaluates the ``<= n`` filter
+    inside each task before the shuffle, so at most n distinct requests per task (per group) move.
+    The copies left among those few rows are then collapsed.
+    """
+    part = partition or []
+    w = Window.partitionBy(*part).orderBy(*[F.col(c) for c in order + KEY])
+    limited = df.withColumn("_dr", F.dense_rank().over(w)).filter(F.col("_dr") <= n)
+    deduped = limited.distinct()
+    ranked = Window.partitionBy(*part).orderBy(*[F.col(c) for c in order + KEY])
+    return deduped.withColumn("rank", F.row_number().over(ranked).cast("int")).drop("_dr")
+
+
+def lookup_bound(geo: DataFrame) -> int:
+    """Line count of the lookup file: an upper bound on the loaded lookup's row count."""
+    return geo.count()
+
+
+def _lookup(geo: DataFrame, strict: bool) -> DataFrame:
+    return lk.load_lookup_strict(geo) if strict else lk.load_lookup(geo)
+
+
+# --------------------------------------------------------------------------------------------
+# jobs over DataFrames
+# --------------------------------------------------------------------------------------------
+
+def geolocated(logs: DataFrame, geo: DataFrame, lookup_rows: int | None = None, *fields: str) -> DataFrame:
+    """Every request with ``country``: the lenient lookup's value, or 'n/a' when unknown."""
+    reqs = distinct_requests(valid_lines(logs, "ip", *fields))
+    return lk.geolocate(reqs, _lookup(geo, False), "left", lookup_line_count=lookup_rows)
+
+
+def country_counts(logs: DataFrame, geo: DataFrame, lookup_rows: int | None = None) -> DataFrame:
+    """Requests per matched country (lenient lookup); unmatched requests are left out."""
+    matched = lk.geolocate(valid_lines(logs, "ip"), _lookup(geo, False), "inner", lookup_line_count=lookup_rows)
+    return count_by(distinct_requests(matched.select(*KEY, "country")), "country")
+
+
+def main_page_hits_with_country(logs: DataFrame, geo: DataFrame, page: str, lookup_rows: int | None,
+                                *fields: str) -> DataFrame:
+    """Hits on ``page`` whose ip has a strict lookup row, with its country (copies not collapsed)."""
+    hits = valid_lines(logs, "ip", *fields, where=al.hit_filter(page))
+    return lk.geolocate(hits, _lookup(geo, True), "inner", lookup_line_count=lookup_rows)
+
+
+def page_hits_per_country(logs: DataFrame, geo: DataFrame, page: str = MAIN_PAGE,
+                          lookup_rows: int | None = None, order: str = "numeric") -> DataFrame:
+    """Hits on ``page`` per strict-lookup country, ranked ascending by (n, country)."""
+    hits = main_page_hits_with_country(logs, geo, page, lookup_rows)
+    counts = count_by(distinct_requests(hits.select(*KEY, "country")), "country")
+    return sort_by_count(counts, "country", order=order).select("rank", "country", "n")
+
+
+def audit(logs: DataFrame, geo: DataFrame, lookup_rows: int | None = None) -> DataFrame:
+    """One row: lookup_rows, log_lines, valid_rows, unmatched_rows of the log-to-lookup join.
+
+    Both inputs are reduced to one-row aggregates and combined by a union and a sum.
+    """
+    lines = logs.select(*KEY, "line").distinct()
+    parsed = al.parse_access_log(lines)
+    lookup = F.broadcast(lk.load_lookup(geo).select("ip", F.lit(True).alias("_hit"))) \
+        if lookup_rows is not None and lookup_rows <= lk.BROADCAST_MAX_ROWS else \
+        lk.load_lookup(geo).select("ip", F.lit(True).alias("_hit"))
+    joined = parsed.join(lookup, "ip", "left")
+    log_side = joined.agg(
+        F.lit(0).cast("bigint").alias("lookup_rows"),
+        F.count(F.lit(1)).alias("log_lines"),
+        F.count_if(F.col("is_valid")).alias("valid_rows"),
+        F.count_if(F.col("is_valid") & F.col("_hit").isNull()).alias("unmatched_rows"),
+    )
+    geo_side = geo.agg(
+        F.count(F.lit(1)).alias("lookup_rows"),
+        F.lit(0).cast("bigint").alias("log_lines"),
+        F.lit(0).cast("bigint").alias("valid_rows"),
+        F.lit(0).cast("bigint").alias("unmatched_rows"),
+    )
+    both = log_side.unionByName(geo_side)
+    return both.agg(*[F.sum(c).cast("bigint").alias(c) for c in ["lookup_rows", "log_lines", "valid_rows", "unmatched_rows"]])
+
+
+def sessionize_requests(logs: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    from loglens.operators.sessions import sessions
+    reqs = distinct_requests(valid_lines(logs, "ip", "ts", "page"))
+    return sessions(reqs, "ip", "ts", gap_seconds=gap_seconds, distinct_col="page")
+
+
+# --------------------------------------------------------------------------------------------
+# jobs over a folder of tables, one per query name
+# --------------------------------------------------------------------------------------------
+
+def _logs(spark: SparkSession, d: str) -> DataFrame:
+    return spread_small_input(read_table(spark, d, "access_lines"))
+
+
+def _geo(spark: SparkSession, d: str) -> DataFrame:
+    return read_table(spark, d, "geo_lines")
+
+
+def _logs_geo(spark: SparkSession, d: str) -> tuple[DataFrame, DataFrame, int]:
+    geo = _geo(spark, d)
+    return _logs(spark, d), geo, lookup_bound(geo)
+
+
+def ingest_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed request table: one row per valid (path, line_no) with every parsed field."""
+    return al.request_table(_logs(spark, tables_dir))
+
+
+def quarantine_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every malformed log line, once per (path, line_no), raw columns only."""
+    return al.malformed_lines(_logs(spark, tables_dir))
+
+
+def geolocate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every request with its lenient-lookup country or 'n/a'."""
+    logs, geo, bound = _logs_geo(spark, tables_dir)
+    return geolocated(logs, geo, bound, "line").select("path", "line_no", "ip", "country", "line")
+
+
+def require_well_formed_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As geolocate_requests, but the job fails, quoting a line, if any log line is malformed."""
+    logs, geo, bound = _logs_geo(spark, tables_dir)
+    checked = al.require_well_formed(al.parse_access_log(logs.select(*KEY, "line")))
+    reqs = distinct_requests(checked.select(*KEY, "ip", "line"))
+    return lk.geolocate(reqs, lk.load_lookup(geo), "left", lookup_line_count=bound).select(
+        "path", "line_no", "ip", "country", "line")
+
+
+def requests_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per matched country (lenient lookup), counting requests, not visitors."""
+    return country_counts(*_logs_geo(spark, tables_dir))
+
+
+def top_countries(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` countries with the most requests; ties go to the greater country."""
+    return top_n_by_count(country_counts(*_logs_geo(spark, tables_dir)), "country", n)
+
+
+def first_page_hits(spark: SparkSession, tables_dir: str, page: str = MAIN_PAGE, n: int = 50) -> DataFrame:
+    """The ``n`` earliest hits on ``page`` by (ts_iso, line) compared as text."""
+    hits = valid_lines(_logs(spark, tables_dir), "ts_iso", "line", where=al.hit_filter(page))
+    return first_distinct(hits, ["ts_iso", "line"], n).select("rank", "ts_iso", "line")
+
+
+def first_geolocated_hits(spark: SparkSession, tables_dir: str, page: str = MAIN_PAGE, n: int = 50) -> DataFrame:
+    """The ``n`` earliest hits on ``page`` that have a strict-lookup country; join before limit."""
+    logs, geo, bound = _logs_geo(spark, tables_dir)
+    hits = main_page_hits_with_country(logs, geo, page, bound, "ts_iso", "line")
+    return first_distinct(hits, ["ts_iso", "country", "line"], n).select("rank", "ts_iso", "country", "line")
+
+
+def earliest_hits_per_country(spark: SparkSession, tables_dir: str, page: str = MAIN_PAGE, n: int = 50) -> DataFrame:
+    """Per strict-lookup country, the ``n`` earliest hits on ``page`` by (ts_iso, line)."""
+    logs, geo, bound = _logs_geo(spark, tables_dir)
+    hits = main_page_hits_with_country(logs, geo, page, bound, "ts_iso", "line")
+    return first_distinct(hits, ["ts_iso", "line"], n, partition=["country"]).select(
+        "country", "rank", "ts_iso", "line")
+
+
+def page_hits_by_country(spark: SparkSession, tables_dir: str, page: str = MAIN_PAGE) -> DataFrame:
+    """Hits on ``page`` per strict-lookup country, ranked ascending by (n, country)."""
+    logs, geo, bound = _logs_geo(spark, tables_dir)
+    return page_hits_per_country(logs, geo, page, bound, order="numeric")
+
+
+def page_hits_by_country_text_order(spark: SparkSession, tables_dir: str, page: str = MAIN_PAGE) -> DataFrame:
+    """As page_hits_by_country, ranked by the count's decimal text, then country."""
+    logs, geo, bound = _logs_geo(spark, tables_dir)
+    return page_hits_per_country(logs, geo, page, bound, order="text")
+
+
+def geolocated_preview(spark: SparkSession, tables_dir: str, n: int = 50) -> DataFrame:
+    """The ``n`` geolocated requests with the smallest (ip, line) pairs."""
+    logs, geo, bound = _logs_geo(spark, tables_dir)
+    lines = valid_lines(logs, "ip", "line")
+    located = lk.geolocate(lines, lk.load_lookup(geo), "left", lookup_line_count=bound)
+    return first_distinct(located, ["ip", "line"], n).select("rank", "ip", "country", "line")
+
+
+def unmatched_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests whose ip has no lenient lookup row."""
+    logs, geo, bound = _logs_geo(spark, tables_dir)
+    lines = valid_lines(logs, "ip", "line")
+    missing = lk.geolocate(lines, lk.load_lookup(geo), "left_anti", lookup_line_count=bound)
+    return distinct_requests(missing).select("path", "line_no", "ip", "line")
+
+
+def join_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row of join sizes: lookup_rows, log_lines, valid_rows, unmatched_rows."""
+    return audit(*_logs_geo(spark, tables_dir))
+
+
+def requests_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per HTTP status."""
+    reqs = distinct_requests(valid_lines(_logs(spark, tables_dir), "status"))
+    return count_by(reqs, "status")
+
+
+def requests_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per local calendar day (the line's own offset)."""
+    reqs = distinct_requests(valid_lines(_logs(spark, tables_dir), "log_date"))
+    return count_by(reqs, "log_date")
+
+
+def page_hits_by_day(spark: SparkSession, tables_dir: str, page: str = MAIN_PAGE) -> DataFrame:
+    """Daily hits on ``page`` (local date)."""
+    hits = valid_lines(_logs(spark, tables_dir), "log_date", where=al.hit_filter(page))
+    return count_by(distinct_requests(hits), "log_date")
+
+
+def hits_by_hour_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per local hour of day (0-23)."""
+    reqs = distinct_requests(valid_lines(_logs(spark, tables_dir), "log_time"))
+    return count_by(reqs.select(F.substring("log_time", 1, 2).cast("int").alias("hour")), "hour")
+
+
+def requests_by_country_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per (country, local month); country as in geolocate_requests."""
+    logs, geo, bound = _logs_geo(spark, tables_dir)
+    located = geolocated(logs, geo, bound, "log_date")
+    return count_by(located.select("country", F.date_format("log_date", "yyyy-MM").alias("month")), "country", "month")
+
+
+def distinct_visitors_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country: distinct client addresses and requests."""
+    logs, geo, bound = _logs_geo(spark, tables_dir)
+    located = geolocated(logs, geo, bound)
+    return located.groupBy("country").agg(
+        F.count_distinct("ip").alias("visitors"), F.count(F.lit(1)).alias("n"))
+
+
+def approx_distinct_visitors_by_country(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Per country: estimated distinct addresses (HyperLogLog++, ~1% standard error) and exact
+    request count. The sketch is merged across tasks, so no per-ip shuffle is needed."""
+    logs, geo, bound = _logs_geo(spark, tables_dir)
+    located = geolocated(logs, geo, bound)
+    return located.groupBy("country").agg(
+        F.approx_count_distinct("ip", rsd).alias("visitors"), F.count(F.lit(1)).alias("n"))
+
+
+def top_pages(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """The ``n`` most requested pages (NULL pages left out)."""
+    reqs = distinct_requests(valid_lines(_logs(spark, tables_dir), "page", where=F.col("page").isNotNull()))
+    return top_n_by_count(count_by(reqs, "page"), "page", n)
+
+
+def approx_top_pages(spark: SparkSession, tables_dir: str, max_rows: int = 100) -> DataFrame:
+    """Heaviest pages: every page above 1% of page requests, at most ``max_rows`` rows.
+
+    Counting per page is a partially-aggregated count, so hot pages cost one row per task; the
+    count is exact, which meets any error bound, and at most 99 pages can each hold over 1%.
+    """
+    reqs = distinct_requests(valid_lines(_logs(spark, tables_dir), "page", where=F.col("page").isNotNull()))
+    return count_by(reqs, "page").orderBy(F.col("n").desc(), F.col("page").desc()).limit(max_rows)
+
+
+def top_pages_per_country(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """Per country (as in geolocate_requests), the ``n`` most requested pages."""
+    logs, geo, bound = _logs_geo(spark, tables_dir)
+    lines = valid_lines(logs, "ip", "page", where=F.col("page").isNotNull())
+    located = lk.geolocate(lines, lk.load_lookup(geo), "left", lookup_line_count=bound)
+    counts = count_by(distinct_requests(located.select(*KEY, "country", "page")), "country", "page")
+    w = Window.partitionBy("country").orderBy(F.col("n").desc(), F.col("page").desc())
+    return counts.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= n).select(
+        "country", "rank", "page", "n")
+
+
+def top_ips(spark: SparkSession, tables_dir: str, n: int = 1000) -> DataFrame:
+    """The ``n`` busiest client addresses."""
+    reqs = distinct_requests(valid_lines(_logs(spark, tables_dir), "ip"))
+    return top_n_by_count(count_by(reqs, "ip"), "ip", n)
+
+
+def top_unmatched_ips(spark: SparkSession, tables_dir: str, n: int = 1000) -> DataFrame:
+    """The ``n`` busiest client addresses missing from the lenient lookup."""
+    logs, geo, bound = _logs_geo(spark, tables_dir)
+    missing = lk.geolocate(valid_lines(logs, "ip"), lk.load_lookup(geo), "left_anti", lookup_line_count=bound)
+    return top_n_by_count(count_by(distinct_requests(missing), "ip"), "ip", n)
+
+
+def page_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page: earliest instant, smallest local ISO stamp, and request count."""
+    reqs = distinct_requests(valid_lines(_logs(spark, tables_dir), "page", "ts", "ts_iso",
+                                         where=F.col("page").isNotNull()))
+    return reqs.groupBy("page").agg(
+        F.min("ts").alias("first_ts"), F.min("ts_iso").alias("first_ts_iso"), F.count(F.lit(1)).alias("n"))
+
+
+def error_rate_by_page(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page: requests, those with status >= 400, and their share."""
+    reqs = distinct_requests(valid_lines(_logs(spark, tables_dir), "page", "status",
+                                         where=F.col("page").isNotNull()))
+    agg = reqs.groupBy("page").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("status") >= 400).alias("n_error"))
+    return agg.withColumn("error_rate", F.col("n_error").cast("double") / F.col("n"))
+
+
+def bytes_served_by_page(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page: requests and the sum of all-digit byte counts."""
+    reqs = distinct_requests(valid_lines(_logs(spark, tables_dir), "page", "byte_token",
+                                         where=F.col("page").isNotNull()))
+    return reqs.groupBy("page").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.coalesce(F.sum(digits_to_long(F.col("byte_token"))), F.lit(0)).cast("bigint").alias("bytes"))
+
+
+def response_size_percentiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Per status: exact count and approximate 50/90/99th percentiles of all-digit byte counts.
+
+    ``percentile_approx`` keeps a mergeable quantile summary per task (rank error 1/accuracy).
+    """
+    size = digits_to_long(F.col("byte_token"))
+    reqs = distinct_requests(valid_lines(_logs(spark, tables_dir), "status", "byte_token",
+                                         where=F.col("byte_token").rlike("^[0-9]+$")))
+    q = F.percentile_approx(digits_to_long(F.col("byte_token")), [0.5, 0.9, 0.99], accuracy)
+    del size
+    return reqs.groupBy("status").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
+        "status", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
+
+
+def top_referrer_hosts(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """The ``n`` hosts referring the most requests."""
+    host = referrer_host(F.col("referrer"))
+    reqs = distinct_requests(valid_lines(_logs(spark, tables_dir), "referrer", where=host.isNotNull()))
+    hosts = reqs.select(referrer_host(F.col("referrer")).alias("referrer_host"))
+    return top_n_by_count(count_by(hosts, "referrer_host"), "referrer_host", n)
+
+
+def referral_edges(logs: DataFrame) -> DataFrame:
+    """Page-to-page moves: (src_page from the referrer, dst_page) with request counts."""
+    src = title_after_prefix(F.col("referrer"))
+    reqs = distinct_requests(valid_lines(logs, "referrer", "page",
+                                         where=src.isNotNull() & F.col("page").isNotNull()))
+    edges = reqs.select(title_after_prefix(F.col("referrer")).alias("src_page"), F.col("page").alias("dst_page"))
+    return count_by(edges, "src_page", "dst_page")
+
+
+def internal_referral_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests whose referrer is a wiki page, counted per (src_page, dst_page)."""
+    return referral_edges(_logs(spark, tables_dir))
+
+
+def top_user_agents(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """The ``n`` most frequent agent strings (NULL agents are one group, lowest in ties)."""
+    reqs = distinct_requests(valid_lines(_logs(spark, tables_dir), "agent"))
+    return top_n_by_count(count_by(reqs, "agent"), "agent", n)
+
+
+def top_search_terms(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """The ``n`` most frequent on-site search terms."""
+    reqs = distinct_requests(valid_lines(_logs(spark, tables_dir), "url", where=F.instr(F.col("url"), "search=") > 0))
+    terms = reqs.select(search_term(F.col("url")).alias("term"))
+    return top_n_by_count(count_by(terms, "term"), "term", n)
+
+
+def duplicate_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(path, line_no) delivered more than once, valid or not, with the copy count."""
+    logs = _logs(spark, tables_dir)
+    return (logs.groupBy(*KEY).agg(F.count(F.lit(1)).alias("copies"), F.first("line").alias("line"))
+            .filter(F.col("copies") > 1).select("path", "line_no", "line", "copies"))
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str, threshold_seconds: int = 3600) -> DataFrame:
+    """Requests delivered more than ``threshold_seconds`` after their logged instant."""
+    delay = F.unix_timestamp("received_at") - F.unix_timestamp("ts")
+    exact = (F.unix_micros("received_at") - F.unix_micros("ts"))
+    lines = valid_lines(_logs(spark, tables_dir), "ts", "received_at",
+                        where=F.col("received_at").isNotNull() & (exact > threshold_seconds * 1_000_000))
+    del delay
+    return distinct_requests(lines).select(
+        "path", "line_no", "ts", "received_at",
+        F.floor((F.unix_micros("received_at") - F.unix_micros("ts")) / 1_000_000).cast("bigint").alias("delay_seconds"))
+
+
+def requests_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per web server (NULL for backfill): distinct lines, valid and invalid ones."""
+    logs = _logs(spark, tables_dir)
+    lines = al.parse_access_log(logs.select(*KEY, "line", "host")).select(*KEY, "host", "is_valid").distinct()
+    return lines.groupBy("host").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if("is_valid").alias("valid"),
+        F.count_if(~F.col("is_valid")).alias("invalid"))
+
+
+def visitor_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Per ip, visits separated by more than ``gap_seconds`` of silence."""
+    return sessionize_requests(_logs(spark, tables_dir), gap_seconds).select(
+        "ip", "session_start", "session_end", "n", "pages")
+
+
+def session_stats_by_country(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Per country: sessions, mean requests per session and mean session length in seconds."""
+    logs, geo, bound = _logs_geo(spark, tables_dir)
+    sess = sessionize_requests(logs, gap_seconds)
+    located = lk.geolocate(sess, lk.load_lookup(geo), "left", lookup_line_count=bound)
+    length = (F.unix_micros("session_end") - F.unix_micros("session_start")) / 1_000_000
+    return located.groupBy("country").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.avg(F.col("n").cast("double")).alias("avg_requests"),
+        F.avg(length.cast("double")).alias("avg_seconds"))
+
+
+def export_kv_text(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write requests_by_country as key/value text lines and return the lines read back."""
+    from loglens.session import new_work_dir
+    from loglens.sources.kv_text import read_kv_text, write_kv_text
+    out = output_dir or new_work_dir(spark, "export_kv_text")
+    write_kv_text(requests_by_country(spark, tables_dir), out, "country", ["n"])
+    return read_kv_text(spark, out)
+
+
+def route_mixed_input(spark: SparkSession, tables_dir: str, marker: str = "to_country") -> DataFrame:
+    """Rows of the log and lookup tables read together, each tagged 'lookup' or 'log' by path."""
+    from loglens.sources.lines import label_by_source, union_inputs
+    cols = ["path", "line_no", "line"]
+    mixed = union_inputs(_logs(spark, tables_dir).select(*cols), _geo(spark, tables_dir).select(*cols))
+    return label_by_source(mixed, marker)
+
+
+def load_geo_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lenient lookup: one country per ip."""
+    return lk.load_lookup(_geo(spark, tables_dir))
+
+
+def load_geo_lookup_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strict lookup: clean two-field lines only, one country per ip."""
+    return lk.load_lookup_strict(_geo(spark, tables_dir))
+
+
+def geo_lookup_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lookup lines the strict loader drops, with the reason."""
+    return lk.lookup_rejects(_geo(spark, tables_dir))
+
+
+def geo_lookup_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses the lookup maps to several countries, with the country kept."""
+    return lk.lookup_conflicts(_geo(spark, tables_dir))
+
+
+__all__ = [name for name in dir() if not name.startswith("_")]
+_ = (with_position, top_n)
