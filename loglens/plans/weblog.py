@@ -491,3 +491,23 @@ def geo_lookup_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 __all__ = [name for name in dir() if not name.startswith("_")]
 _ = (with_position, top_n)
+
+
+def referral_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank (damping 0.85) of wiki pages over the weighted page-to-page referral graph."""
+    from loglens.operators.graph import pagerank
+    from loglens.session import ensure_rdd_checkpoint_dir
+    ensure_rdd_checkpoint_dir(spark)
+    edges = referral_edges(_logs(spark, tables_dir)).checkpoint()
+    ranks = pagerank(edges, "src_page", "dst_page", weight="n")
+    return ranks.select(F.col("node").alias("page"), "pagerank")
+
+
+def referral_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected clusters of the referral graph, each page labelled by its smallest page."""
+    from loglens.operators.graph import connected_components
+    from loglens.session import ensure_rdd_checkpoint_dir
+    ensure_rdd_checkpoint_dir(spark)
+    edges = referral_edges(_logs(spark, tables_dir)).checkpoint()
+    comps = connected_components(edges, "src_page", "dst_page")
+    return comps.select(F.col("node").alias("page"), "component")
