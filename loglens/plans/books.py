@@ -108,3 +108,64 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str, rsd: float = 0.0
     """Exact token count and a HyperLogLog++ estimate of distinct words (about 0.5% error)."""
     words = tokens(_books(spark, tables_dir))
     return words.agg(F.count(F.lit(1)).alias("tokens"), F.approx_count_distinct("word", rsd).alias("words"))
+
+
+def book_vocabulary_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vocabulary overlap of every pair of books of the corpus (see :func:`vocabulary_overlap`)."""
+    return vocabulary_overlap(_books(spark, tables_dir))
+
+
+def vocabulary_overlap(books: DataFrame) -> DataFrame:
+    """Shared non-empty words and Jaccard similarity of the word sets of every pair of books.
+
+    The distinct (book, word) pairs are hash-partitioned by word; each task adds up X^T X over its
+    words (numpy inside the task) and emits one partial count per pair of its books, and the
+    partials are summed per pair. Every book also carries the empty word, which is otherwise
+    excluded: it brings all books into one task's matrix, so every pair appears, and its
+    contribution of exactly one per pair is subtracted.
+    """
+    pair_schema = "path_a string, path_b string, shared bigint"
+
+    def partial_overlaps(batches):
+        """Per task: book-by-book counts of shared words among this task's words.
+
+        Rows are distinct (path, word) pairs and all rows of a word are in the same task. The
+        local word-by-book incidence matrix X is multiplied as X^T X in chunks of words, so
+        memory stays bounded by the chunk size times the number of books in the task. (Defined
+        here so that it ships to the executors with the job.)
+        """
+        import numpy as np
+        import pandas as pd
+
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        rows = pd.concat(frames, ignore_index=True)
+        books_, book_code = np.unique(rows["path"].to_numpy(dtype=object).astype(str), return_inverse=True)
+        _, word_code = np.unique(rows["word"].to_numpy(dtype=object).astype(str), return_inverse=True)
+        n_books, n_words = len(books_), int(word_code.max()) + 1
+        gram = np.zeros((n_books, n_books), dtype=np.int64)
+        chunk = 4096
+        for start in range(0, n_words, chunk):
+            sel = (word_code >= start) & (word_code < start + chunk)
+            x = np.zeros((min(chunk, n_words - start), n_books), dtype=np.float32)
+            x[word_code[sel] - start, book_code[sel]] = 1.0
+            gram += np.rint(x.T @ x).astype(np.int64)
+        a, b = np.triu_indices(n_books, 1)
+        yield pd.DataFrame({"path_a": books_[a], "path_b": books_[b], "shared": gram[a, b]})
+
+    spark = books.sparkSession
+    vocab = tokens(books, keep_path=True).filter(F.col("word") != "").distinct()
+    marker = books.select("path", F.lit("").alias("word")).distinct()
+    sizes = vocab.groupBy("path").agg(F.count(F.lit(1)).alias("size"))
+    all_sizes = marker.select("path").join(sizes, "path", "left").select(
+        "path", F.coalesce("size", F.lit(0)).alias("size"))
+    parts = spark.sparkContext.defaultParallelism
+    partial = vocab.unionByName(marker).repartition(parts, "word").mapInPandas(partial_overlaps, pair_schema)
+    shared = partial.groupBy("path_a", "path_b").agg((F.sum("shared") - 1).alias("shared"))
+    a = all_sizes.select(F.col("path").alias("path_a"), F.col("size").alias("_sa"))
+    b = all_sizes.select(F.col("path").alias("path_b"), F.col("size").alias("_sb"))
+    union = F.col("_sa") + F.col("_sb") - F.col("shared")
+    return shared.join(a, "path_a").join(b, "path_b").select(
+        "path_a", "path_b", F.col("shared").cast("bigint").alias("shared"),
+        F.when(union > 0, F.col("shared") / union).cast("double").alias("jaccard"))

@@ -49,3 +49,14 @@ p AS (SELECT ws[i] AS first, ws[i + 1] AS second FROM w, range(1, len(ws)) AS r(
 c AS (SELECT first, second, count(*) AS n FROM p GROUP BY 1, 2)
 SELECT CAST(row_number() OVER (ORDER BY n DESC, first DESC, second DESC) AS INTEGER) AS rank, first, second, n
 FROM c ORDER BY n DESC, first DESC, second DESC LIMIT 20"""
+
+BOOK_VOCABULARY_SIMILARITY_SQL = f"""WITH {_WORDS},
+v AS (SELECT DISTINCT path, word FROM words WHERE word <> ''),
+paths AS (SELECT DISTINCT path FROM book_lines),
+sz AS (SELECT p.path, count(v.word) AS size FROM paths p LEFT JOIN v ON p.path = v.path GROUP BY 1),
+sh AS (SELECT a.path AS path_a, b.path AS path_b, count(*) AS shared
+       FROM v a JOIN v b ON a.word = b.word AND a.path < b.path GROUP BY 1, 2)
+SELECT x.path AS path_a, y.path AS path_b, CAST(coalesce(sh.shared, 0) AS BIGINT) AS shared,
+       CASE WHEN x.size + y.size - coalesce(sh.shared, 0) > 0
+            THEN coalesce(sh.shared, 0) / (x.size + y.size - coalesce(sh.shared, 0)) END AS jaccard
+FROM sz x JOIN sz y ON x.path < y.path LEFT JOIN sh ON sh.path_a = x.path AND sh.path_b = y.path"""

@@ -511,3 +511,46 @@ def referral_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     edges = referral_edges(_logs(spark, tables_dir)).checkpoint()
     comps = connected_components(edges, "src_page", "dst_page")
     return comps.select(F.col("node").alias("page"), "component")
+
+
+BACKFILL_BATCH = "backfill"
+
+
+def daily_country_counts_incremental(spark: SparkSession, tables_dir: str, root: str | None = None,
+                                     merges: int = 8) -> DataFrame:
+    """Requests per (local day, country), kept in a stored table merged delivery batch by batch.
+
+    A delivery batch is one UTC day of ``received_at``; backfill rows (no delivery time) are the
+    last batch. Pending batches are merged in ``merges`` groups of consecutive days; each merge
+    counts only requests not stored yet, so copies that span batches count once and re-running
+    the job resumes after the last committed batch. ``root`` is the stored table's folder (a new
+    one under the checkpoint root by default).
+    """
+    import datetime as dt
+    import math
+
+    from loglens.operators.incremental import run_incremental
+    from loglens.session import new_work_dir
+
+    logs, geo, bound = _logs_geo(spark, tables_dir)
+    lookup = lk.load_lookup(geo)
+    days = [r.d.isoformat() for r in logs.select(F.to_date("received_at").alias("d")).filter(
+        F.col("d").isNotNull()).distinct().orderBy("d").collect()]
+    batch_ids = days + [BACKFILL_BATCH]
+
+    def requests_of(group):
+        cond = F.lit(False)
+        dated = [dt.date.fromisoformat(b) for b in group if b != BACKFILL_BATCH]
+        if dated:
+            lo = dt.datetime.combine(min(dated), dt.time())
+            hi = dt.datetime.combine(max(dated) + dt.timedelta(days=1), dt.time())
+            cond = cond | ((F.col("received_at") >= F.lit(lo)) & (F.col("received_at") < F.lit(hi)))
+        if BACKFILL_BATCH in group:
+            cond = cond | F.col("received_at").isNull()
+        lines = valid_lines(logs.filter(cond), "ip", "log_date")
+        located = lk.geolocate(lines, lookup, "left", lookup_line_count=bound)
+        return distinct_requests(located.select(*KEY, "log_date", "country"))
+
+    per_merge = max(1, math.ceil(len(batch_ids) / max(1, merges)))
+    store = root or new_work_dir(spark, "daily_country_counts")
+    return run_incremental(spark, store, batch_ids, requests_of, per_merge)

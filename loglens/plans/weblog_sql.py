@@ -262,3 +262,7 @@ SELECT coalesce(l.country, 'n/a') AS country, count(*) AS sessions,
        avg(CAST(n AS DOUBLE)) AS avg_requests, avg(CAST(secs AS DOUBLE)) AS avg_seconds
 FROM v LEFT JOIN lenient l ON v.ip = l.ip GROUP BY 1"""
 
+
+DAILY_COUNTRY_COUNTS_INCREMENTAL_SQL = f"""{_WITH}
+SELECT q.log_date, coalesce(l.country, 'n/a') AS country, count(*) AS n
+FROM req q LEFT JOIN lenient l ON q.ip = l.ip GROUP BY 1, 2"""

@@ -24,3 +24,21 @@ def test_months_and_days(spark):
     got = [(r.m, r.d) for r in df.select(month_of_stamp(F.col("s")).alias("m"), day_of_stamp(F.col("s")).alias("d")).collect()]
     assert got == [("2021-03", "2021-03-05"), ("2021-03", "2021-03-05"), ("2021-13", "2021-13-40"),
                    (None, None), (None, None), ("2006-05", "2006-05-01")]
+
+
+def test_vocabulary_overlap_every_pair(spark):
+    from loglens.plans.books import vocabulary_overlap
+
+    # Made-up books: b and c share nothing, d has no letters at all.
+    rows = [("a", 1, "the cat sat"), ("a", 2, "on the mat"), ("b", 1, "The dog"), ("c", 1, "zebra"),
+            ("d", 1, "42 -- 7")]
+    books = spark.createDataFrame(rows, "path string, line_no bigint, text string")
+    got = {(r.path_a, r.path_b): (r.shared, r.jaccard) for r in vocabulary_overlap(books).collect()}
+    sets = {"a": {"the", "cat", "sat", "on", "mat"}, "b": {"the", "dog"}, "c": {"zebra"}, "d": set()}
+    want = {}
+    for x in sorted(sets):
+        for y in sorted(sets):
+            if x < y:
+                inter, union = len(sets[x] & sets[y]), len(sets[x] | sets[y])
+                want[(x, y)] = (inter, inter / union if union else None)
+    assert got == want
