@@ -37,17 +37,25 @@ _MONTHS = "janfebmaraprmayjunjulaugsepoctnovdec"
 
 
 def _split_fields(line: Column) -> Column:
-    """Array of the captured fields, or NULL when the line does not match the pattern."""
+    """Array of the captured fields (index 1..8, index 0 is empty), or NULL when the line does not
+    match the pattern.
+
+    The rewritten line is bound once as a lambda variable: used directly in both the test and the
+    result of a CASE, the regex would run twice, because common-subexpression elimination does
+    not reach into conditional branches.
+    """
     replacement = _SEP + _SEP.join(f"${i}" for i in range(1, _FIELDS + 1))
     rewritten = F.regexp_replace(line, F.lit(LOG_LINE_PATTERN + ".*$"), F.lit(replacement))
-    fast = F.split(F.substring(rewritten, 2, 1 << 30), _SEP, -1)
-    slow = F.array(*[F.regexp_extract(line, LOG_LINE_PATTERN, i) for i in range(1, _FIELDS + 1)])
     has_sep = F.instr(line, _SEP) > 0
-    matched_fast = rewritten.startswith(_SEP)
-    return (
-        F.when(~has_sep & matched_fast, fast)
-        .when(has_sep & line.rlike(LOG_LINE_PATTERN), slow)
-    )
+    slow = F.array(F.lit(""), *[F.regexp_extract(line, LOG_LINE_PATTERN, i) for i in range(1, _FIELDS + 1)])
+
+    def fields(rw: Column) -> Column:
+        return (
+            F.when(~has_sep & rw.startswith(_SEP), F.split(rw, _SEP, -1))
+            .when(has_sep & line.rlike(LOG_LINE_PATTERN), slow)
+        )
+
+    return F.element_at(F.transform(F.array(rewritten), fields), 1)
 
 
 def stamp_to_iso(ts_raw: Column) -> tuple[Column, Column, Column]:
@@ -89,10 +97,9 @@ def request_url(request: Column) -> Column:
 
 
 def line_fields(line: Column) -> Column:
-    """Array of the 7 captured fields of a well-shaped line, else NULL (stamp not yet checked).
-
-    Compute it once in its own projection and derive the other fields from that column.
-    """
+    """Array of the captured fields of a well-shaped line (1: client, 2: stamp, 3: request,
+    4: status, 5: byte token, 6: quoted referrer, 7: referrer text, 8: quoted agent), else NULL.
+    The stamp is not yet checked. Compute it once and derive the other fields from it."""
     return _split_fields(line)
 
 
@@ -108,9 +115,9 @@ def fields_from_parts(parts: Column, ts: Column) -> list[Column]:
     log_date, log_time, page.
     """
     ok = parts.isNotNull() & ts.isNotNull()
-    ts_raw = F.get(parts, 1)
+    ts_raw = F.get(parts, 2)
     ts_iso, log_date, log_time = stamp_to_iso(ts_raw)
-    request = F.get(parts, 2)
+    request = F.get(parts, 3)
     url = request_url(request)
 
     def if_ok(c: Column) -> Column:
@@ -118,13 +125,13 @@ def fields_from_parts(parts: Column, ts: Column) -> list[Column]:
 
     return [
         F.coalesce(ok, F.lit(False)).alias("is_valid"),
-        if_ok(F.get(parts, 0)).alias("ip"),
+        if_ok(F.get(parts, 1)).alias("ip"),
         if_ok(ts_raw).alias("ts_raw"),
         if_ok(request).alias("request"),
-        if_ok(F.get(parts, 3).try_cast("int")).alias("status"),
-        if_ok(F.get(parts, 4)).alias("byte_token"),
-        if_ok(F.when(F.get(parts, 5) != "", F.get(parts, 6))).alias("referrer"),
-        if_ok(F.when(F.get(parts, 7) != "", F.translate(F.get(parts, 7), '"', ""))).alias("agent"),
+        if_ok(F.get(parts, 4).try_cast("int")).alias("status"),
+        if_ok(F.get(parts, 5)).alias("byte_token"),
+        if_ok(F.when(F.get(parts, 6) != "", F.get(parts, 7))).alias("referrer"),
+        if_ok(F.when(F.get(parts, 8) != "", F.translate(F.get(parts, 8), '"', ""))).alias("agent"),
         if_ok(url).alias("url"),
         if_ok(ts).alias("ts"),
         if_ok(ts_iso).alias("ts_iso"),

@@ -43,7 +43,7 @@ def parse_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
     cols = lines.columns
     matched = F.transform(
         F.array(line_fields(F.col(line_col))),
-        lambda parts: F.struct(parts.alias("_parts"), stamp_instant(F.get(parts, 1)).alias("_ts")),
+        lambda parts: F.struct(parts.alias("_parts"), stamp_instant(F.get(parts, 2)).alias("_ts")),
     )
     staged = lines.select(*cols, F.inline(matched))
     return staged.select(*cols, *fields_from_parts(F.col("_parts"), F.col("_ts")))

@@ -141,7 +141,7 @@ def sessionize_requests(logs: DataFrame, gap_seconds: int = 1800) -> DataFrame:
 # --------------------------------------------------------------------------------------------
 
 def _logs(spark: SparkSession, d: str) -> DataFrame:
-    return spread_small_input(read_table(spark, d, "access_lines"))
+    return spread_small_input(read_table(spark, d, "access_lines"), *KEY)
 
 
 def _geo(spark: SparkSession, d: str) -> DataFrame:
