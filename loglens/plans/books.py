@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.text import words_of
 from loglens.operators.ranking import count_by, top_n_by_count
-from loglens.sources.lines import read_table
+from loglens.sources.lines import read_table, spread_small_input
 
 
 def tokens(books: DataFrame, keep_path: bool = False) -> DataFrame:
@@ -30,7 +30,7 @@ def word_counts_of(books: DataFrame, keep_empty: bool = True) -> DataFrame:
 
 
 def _books(spark: SparkSession, d: str) -> DataFrame:
-    return read_table(spark, d, "book_lines")
+    return spread_small_input(read_table(spark, d, "book_lines"))
 
 
 def word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from loglens.functions.weblog import digits_to_long, referrer_host, search_term, title_after_prefix
 from loglens.operators import access_log as al
 from loglens.operators import lookup as lk
-from loglens.operators.ranking import count_by, sort_by_count, top_n, top_n_by_count, with_position
+from loglens.operators.ranking import count_by, sort_by_count, top_n_by_count
 from loglens.sources.lines import read_table, spread_small_input
 
 MAIN_PAGE = "Main_Page"
@@ -110,10 +110,9 @@ def audit(logs: DataFrame, geo: DataFrame, lookup_rows: int | None = None) -> Da
     """
     lines = logs.select(*KEY, "line").distinct()
     parsed = al.parse_access_log(lines)
-    lookup = F.broadcast(lk.load_lookup(geo).select("ip", F.lit(True).alias("_hit"))) \
-        if lookup_rows is not None and lookup_rows <= lk.BROADCAST_MAX_ROWS else \
-        lk.load_lookup(geo).select("ip", F.lit(True).alias("_hit"))
-    joined = parsed.join(lookup, "ip", "left")
+    hits = lk.load_lookup(geo).select("ip", F.lit("hit").alias("country"))
+    joined = lk.geolocate(parsed, hits, "left", default="", lookup_line_count=lookup_rows).withColumn(
+        "_hit", F.when(F.col("country") == "hit", F.lit(True)))
     log_side = joined.agg(
         F.lit(0).cast("bigint").alias("lookup_rows"),
         F.count(F.lit(1)).alias("log_lines"),
@@ -361,11 +360,9 @@ def response_size_percentiles(spark: SparkSession, tables_dir: str, accuracy: in
 
     ``percentile_approx`` keeps a mergeable quantile summary per task (rank error 1/accuracy).
     """
-    size = digits_to_long(F.col("byte_token"))
     reqs = distinct_requests(valid_lines(_logs(spark, tables_dir), "status", "byte_token",
                                          where=F.col("byte_token").rlike("^[0-9]+$")))
     q = F.percentile_approx(digits_to_long(F.col("byte_token")), [0.5, 0.9, 0.99], accuracy)
-    del size
     return reqs.groupBy("status").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "status", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
 
@@ -414,14 +411,12 @@ def duplicate_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, tables_dir: str, threshold_seconds: int = 3600) -> DataFrame:
     """Requests delivered more than ``threshold_seconds`` after their logged instant."""
-    delay = F.unix_timestamp("received_at") - F.unix_timestamp("ts")
-    exact = (F.unix_micros("received_at") - F.unix_micros("ts"))
+    delay_us = F.unix_micros("received_at") - F.unix_micros("ts")
     lines = valid_lines(_logs(spark, tables_dir), "ts", "received_at",
-                        where=F.col("received_at").isNotNull() & (exact > threshold_seconds * 1_000_000))
-    del delay
+                        where=F.col("received_at").isNotNull() & (delay_us > threshold_seconds * 1_000_000))
     return distinct_requests(lines).select(
         "path", "line_no", "ts", "received_at",
-        F.floor((F.unix_micros("received_at") - F.unix_micros("ts")) / 1_000_000).cast("bigint").alias("delay_seconds"))
+        F.floor(delay_us / 1_000_000).cast("bigint").alias("delay_seconds"))
 
 
 def requests_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -489,9 +484,6 @@ def geo_lookup_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lk.lookup_conflicts(_geo(spark, tables_dir))
 
 
-__all__ = [name for name in dir() if not name.startswith("_")]
-_ = (with_position, top_n)
-
 
 def referral_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank (damping 0.85) of wiki pages over the weighted page-to-page referral graph."""
