@@ -187,17 +187,29 @@ def top_countries(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFram
     return top_n_by_count(country_counts(*_logs_geo(spark, tables_dir)), "country", n)
 
 
+def earliest_page_hits(logs: DataFrame, page: str = MAIN_PAGE, n: int = 50) -> DataFrame:
+    """The ``n`` earliest hits on ``page`` by (ts_iso, line) compared as text, ranked 1..n."""
+    hits = valid_lines(logs, "ts_iso", "line", where=al.hit_filter(page))
+    return first_distinct(hits, ["ts_iso", "line"], n).select("rank", "ts_iso", "line")
+
+
+def earliest_geolocated_hits(logs: DataFrame, geo: DataFrame, page: str = MAIN_PAGE, n: int = 50,
+                             lookup_rows: int | None = None) -> DataFrame:
+    """The ``n`` earliest hits on ``page`` whose ip has a strict-lookup country, by
+    (ts_iso, country, line); the join comes before the limit."""
+    hits = main_page_hits_with_country(logs, geo, page, lookup_rows, "ts_iso", "line")
+    return first_distinct(hits, ["ts_iso", "country", "line"], n).select("rank", "ts_iso", "country", "line")
+
+
 def first_page_hits(spark: SparkSession, tables_dir: str, page: str = MAIN_PAGE, n: int = 50) -> DataFrame:
     """The ``n`` earliest hits on ``page`` by (ts_iso, line) compared as text."""
-    hits = valid_lines(_logs(spark, tables_dir), "ts_iso", "line", where=al.hit_filter(page))
-    return first_distinct(hits, ["ts_iso", "line"], n).select("rank", "ts_iso", "line")
+    return earliest_page_hits(_logs(spark, tables_dir), page, n)
 
 
 def first_geolocated_hits(spark: SparkSession, tables_dir: str, page: str = MAIN_PAGE, n: int = 50) -> DataFrame:
     """The ``n`` earliest hits on ``page`` that have a strict-lookup country; join before limit."""
     logs, geo, bound = _logs_geo(spark, tables_dir)
-    hits = main_page_hits_with_country(logs, geo, page, bound, "ts_iso", "line")
-    return first_distinct(hits, ["ts_iso", "country", "line"], n).select("rank", "ts_iso", "country", "line")
+    return earliest_geolocated_hits(logs, geo, page, n, bound)
 
 
 def earliest_hits_per_country(spark: SparkSession, tables_dir: str, page: str = MAIN_PAGE, n: int = 50) -> DataFrame:
