@@ -75,3 +75,19 @@ def sort_by_count(df: DataFrame, key: str, order: str = "numeric", count_col: st
 def sort_by_key(df: DataFrame, key: str) -> DataFrame:
     """Range-partitioned total sort by ``key`` (chronological for yyyy-MM months)."""
     return df.orderBy(key)
+
+
+def approx_distinct_by(df: DataFrame, keys: list[str], col: str, buckets: int = 256, rsd: float = 0.05,
+                       name: str = "distinct") -> DataFrame:
+    """Estimated number of distinct ``col`` values per group of ``keys``, plus the exact row count.
+
+    Values are hashed into ``buckets`` disjoint buckets; each bucket keeps a small HyperLogLog++
+    sketch (relative error ``rsd``) and the bucket estimates are summed. Independent bucket errors
+    average out, so the sum's relative error is about ``rsd / sqrt(buckets)`` while every task
+    emits at most one small sketch per (group, bucket) and no group funnels into one buffer.
+    """
+    bucket = F.pmod(F.xxhash64(F.col(col)), F.lit(buckets))
+    per_bucket = df.groupBy(*keys, bucket.alias("_bucket")).agg(
+        F.approx_count_distinct(col, rsd).alias("_d"), F.count(F.lit(1)).alias("_n"))
+    return per_bucket.groupBy(*keys).agg(
+        F.sum("_d").cast("bigint").alias(name), F.sum("_n").cast("bigint").alias("n"))

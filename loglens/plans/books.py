@@ -104,10 +104,13 @@ def top_bigrams(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     return top_n_by_count(count_by(bigrams, "first", "second"), ["first", "second"], n)
 
 
-def approx_distinct_words(spark: SparkSession, tables_dir: str, rsd: float = 0.005) -> DataFrame:
-    """Exact token count and a HyperLogLog++ estimate of distinct words (about 0.5% error)."""
-    words = tokens(_books(spark, tables_dir))
-    return words.agg(F.count(F.lit(1)).alias("tokens"), F.approx_count_distinct("word", rsd).alias("words"))
+def approx_distinct_words(spark: SparkSession, tables_dir: str, buckets: int = 256) -> DataFrame:
+    """Exact token count and an estimate of distinct words: HyperLogLog++ sketches over 256 hash
+    buckets, summed (about 0.3% standard error)."""
+    from loglens.operators.ranking import approx_distinct_by
+
+    est = approx_distinct_by(tokens(_books(spark, tables_dir)), [], "word", buckets=buckets, name="words")
+    return est.select(F.col("n").alias("tokens"), "words")
 
 
 def book_vocabulary_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:

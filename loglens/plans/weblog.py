@@ -292,13 +292,19 @@ def distinct_visitors_by_country(spark: SparkSession, tables_dir: str) -> DataFr
         F.count_distinct("ip").alias("visitors"), F.count(F.lit(1)).alias("n"))
 
 
-def approx_distinct_visitors_by_country(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per country: estimated distinct addresses (HyperLogLog++, ~1% standard error) and exact
-    request count. The sketch is merged across tasks, so no per-ip shuffle is needed."""
+def approx_distinct_visitors_by_country(spark: SparkSession, tables_dir: str, buckets: int = 64) -> DataFrame:
+    """Per country: estimated distinct addresses and the exact request count.
+
+    HyperLogLog++ sketches over ``buckets`` hash buckets of the address are summed per country
+    (relative error 0.02 per bucket, about 0.25% for the sum); sketches merge across tasks, so no
+    per-ip shuffle is needed.
+    """
+    from loglens.operators.ranking import approx_distinct_by
+
     logs, geo, bound = _logs_geo(spark, tables_dir)
     located = geolocated(logs, geo, bound)
-    return located.groupBy("country").agg(
-        F.approx_count_distinct("ip", rsd).alias("visitors"), F.count(F.lit(1)).alias("n"))
+    return approx_distinct_by(located, ["country"], "ip", buckets=buckets, rsd=0.02, name="visitors").select(
+        "country", "visitors", "n")
 
 
 def top_pages(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
@@ -415,9 +421,13 @@ def top_search_terms(spark: SparkSession, tables_dir: str, n: int = 20) -> DataF
 
 
 def duplicate_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(path, line_no) delivered more than once, valid or not, with the copy count."""
+    """(path, line_no) delivered more than once, valid or not, with the copy count.
+
+    Copies are identical, so grouping on the line as well gives the same groups while keeping the
+    aggregation hash-based (no per-group string buffer).
+    """
     logs = _logs(spark, tables_dir)
-    return (logs.groupBy(*KEY).agg(F.count(F.lit(1)).alias("copies"), F.first("line").alias("line"))
+    return (logs.groupBy(*KEY, "line").agg(F.count(F.lit(1)).alias("copies"))
             .filter(F.col("copies") > 1).select("path", "line_no", "line", "copies"))
 
 
