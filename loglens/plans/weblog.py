@@ -568,3 +568,35 @@ def daily_country_counts_incremental(spark: SparkSession, tables_dir: str, root:
     per_merge = max(1, math.ceil(len(batch_ids) / max(1, merges)))
     store = root or new_work_dir(spark, "daily_country_counts")
     return run_incremental(spark, store, batch_ids, requests_of, per_merge)
+
+
+# Agent text that marks a self-declared crawler (case-insensitive).
+CRAWLER_AGENT_PATTERN = "(?i)(bot|crawler|spider|slurp)"
+
+
+def crawler_share_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per local day: requests, requests whose agent names itself a crawler (bot, crawler, spider
+    or slurp, any case), and their share. Absent agents count as not crawling."""
+    reqs = distinct_requests(valid_lines(_logs(spark, tables_dir), "log_date", "agent"))
+    crawler = F.coalesce(F.col("agent").rlike(CRAWLER_AGENT_PATTERN), F.lit(False))
+    agg = reqs.groupBy("log_date").agg(F.count(F.lit(1)).alias("n"), F.count_if(crawler).alias("n_crawler"))
+    return agg.withColumn("crawler_share", F.col("n_crawler").cast("double") / F.col("n"))
+
+
+def page_edit_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per wiki page: revisions in the dump and hits in the log, side by side.
+
+    Dump titles use spaces and URL titles underscores, so a dump title is matched to the page
+    with its spaces written as underscores. Revisions count distinct rev_id; hits count requests.
+    Pages present on one side only have 0 on the other. Both sides are aggregated before the
+    (full outer) join, so the join moves one row per page and side.
+    """
+    from loglens.plans.revisions import _records, revision_rows
+
+    revs = revision_rows(_records(spark, tables_dir)).select(
+        "rev_id", F.translate("title", " ", "_").alias("page")).distinct()
+    edits = revs.groupBy("page").agg(F.count(F.lit(1)).alias("revisions"))
+    hits = count_by(distinct_requests(valid_lines(_logs(spark, tables_dir), "page",
+                                                  where=F.col("page").isNotNull())), "page", name="hits")
+    return edits.join(hits, "page", "full").select(
+        "page", F.coalesce("revisions", F.lit(0)).alias("revisions"), F.coalesce("hits", F.lit(0)).alias("hits"))

@@ -266,3 +266,19 @@ FROM v LEFT JOIN lenient l ON v.ip = l.ip GROUP BY 1"""
 DAILY_COUNTRY_COUNTS_INCREMENTAL_SQL = f"""{_WITH}
 SELECT q.log_date, coalesce(l.country, 'n/a') AS country, count(*) AS n
 FROM req q LEFT JOIN lenient l ON q.ip = l.ip GROUP BY 1, 2"""
+
+CRAWLER_SHARE_BY_DAY_SQL = f"""{_WITH}
+SELECT log_date, count(*) AS n,
+       count(*) FILTER (WHERE coalesce(regexp_matches(agent, '(?i)(bot|crawler|spider|slurp)'), false)) AS n_crawler,
+       CAST(count(*) FILTER (WHERE coalesce(regexp_matches(agent, '(?i)(bot|crawler|spider|slurp)'), false)) AS DOUBLE)
+           / count(*) AS crawler_share
+FROM req GROUP BY 1"""
+
+PAGE_EDIT_TRAFFIC_SQL = f"""{_WITH},
+rev AS (SELECT DISTINCT f[1] AS rev_id, replace(f[5], ' ', '_') AS page
+        FROM (SELECT string_split(line, chr(9)) AS f FROM revision_lines)
+        WHERE len(f) >= 6 AND regexp_matches(f[1], '^[0-9]+$')),
+e AS (SELECT page, count(*) AS revisions FROM rev GROUP BY 1),
+h AS (SELECT page, count(*) AS hits FROM req WHERE page IS NOT NULL GROUP BY 1)
+SELECT coalesce(e.page, h.page) AS page, coalesce(e.revisions, 0) AS revisions, coalesce(h.hits, 0) AS hits
+FROM e FULL OUTER JOIN h ON e.page = h.page"""
