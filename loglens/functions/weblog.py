@@ -91,9 +91,11 @@ def title_after_prefix(text: Column) -> Column:
 
 
 def request_url(request: Column) -> Column:
-    """Second single-space token of the request when it has three or more tokens, else ''."""
-    parts = F.split(request, " ", -1)
-    return F.when(F.size(parts) > 2, F.get(parts, 1)).otherwise(F.lit(""))
+    """Second single-space token of the request when it has three or more tokens, else ''.
+
+    (Three or more tokens means at least two spaces, so the token is the text between the first
+    and the second space.)"""
+    return F.regexp_extract(request, r"^[^ ]*+ ([^ ]*+) ", 1)
 
 
 def line_fields(line: Column) -> Column:
@@ -109,35 +111,30 @@ def stamp_instant(ts_raw: Column) -> Column:
 
 
 def fields_from_parts(parts: Column, ts: Column) -> list[Column]:
-    """Parsed columns from the field array and the stamp's instant; NULL for malformed lines.
+    """Parsed columns from the field array of a valid line (NULL array for a malformed line) and
+    the stamp's instant. Every field is NULL for a malformed line because the array is.
 
     Returns: is_valid, ip, ts_raw, request, status, byte_token, referrer, agent, url, ts, ts_iso,
-    log_date, log_time, page.
+    log_date, log_time. The page title is derived from ``url`` in a following projection
+    (:func:`title_after_prefix`), so the url is computed once.
     """
-    ok = parts.isNotNull() & ts.isNotNull()
     ts_raw = F.get(parts, 2)
     ts_iso, log_date, log_time = stamp_to_iso(ts_raw)
     request = F.get(parts, 3)
-    url = request_url(request)
-
-    def if_ok(c: Column) -> Column:
-        return F.when(ok, c)
-
     return [
-        F.coalesce(ok, F.lit(False)).alias("is_valid"),
-        if_ok(F.get(parts, 1)).alias("ip"),
-        if_ok(ts_raw).alias("ts_raw"),
-        if_ok(request).alias("request"),
-        if_ok(F.get(parts, 4).try_cast("int")).alias("status"),
-        if_ok(F.get(parts, 5)).alias("byte_token"),
-        if_ok(F.when(F.get(parts, 6) != "", F.get(parts, 7))).alias("referrer"),
-        if_ok(F.when(F.get(parts, 8) != "", F.translate(F.get(parts, 8), '"', ""))).alias("agent"),
-        if_ok(url).alias("url"),
-        if_ok(ts).alias("ts"),
-        if_ok(ts_iso).alias("ts_iso"),
-        if_ok(log_date).alias("log_date"),
-        if_ok(log_time).alias("log_time"),
-        if_ok(title_after_prefix(url)).alias("page"),
+        parts.isNotNull().alias("is_valid"),
+        F.get(parts, 1).alias("ip"),
+        ts_raw.alias("ts_raw"),
+        request.alias("request"),
+        F.get(parts, 4).try_cast("int").alias("status"),
+        F.get(parts, 5).alias("byte_token"),
+        F.when(F.get(parts, 6) != "", F.get(parts, 7)).alias("referrer"),
+        F.when(F.get(parts, 8) != "", F.translate(F.get(parts, 8), '"', "")).alias("agent"),
+        request_url(request).alias("url"),
+        ts.alias("ts"),
+        ts_iso.alias("ts_iso"),
+        log_date.alias("log_date"),
+        log_time.alias("log_time"),
     ]
 
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.functions.weblog import fields_from_parts, line_fields, stamp_instant
+from loglens.functions.weblog import fields_from_parts, line_fields, stamp_instant, title_after_prefix
 
 KEY = ["path", "line_no"]
 RAW_COLUMNS = ["path", "line_no", "line", "host", "received_at"]
@@ -38,15 +38,21 @@ def parse_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
     The regex match and the stamp's instant are produced by a one-element ``inline`` generator.
     The optimizer never pushes a filter on generated columns below the generator, so a later
     ``filter(is_valid)`` or page filter cannot copy the regex into the scan's filter: each line is
-    matched exactly once. The remaining fields are cheap text operations on the match.
+    matched exactly once. A line whose stamp is not a real date-time gets a NULL field array, so
+    every derived field of a malformed line is NULL without a per-field test (per-field tests
+    would hide shared sub-expressions from common-subexpression elimination). The page title is
+    taken from the url in its own projection, so the url is computed once per line.
     """
     cols = lines.columns
-    matched = F.transform(
-        F.array(line_fields(F.col(line_col))),
-        lambda parts: F.struct(parts.alias("_parts"), stamp_instant(F.get(parts, 2)).alias("_ts")),
-    )
+
+    def with_instant(parts: Column) -> Column:
+        ts = stamp_instant(F.get(parts, 2))
+        return F.struct(F.when(ts.isNotNull(), parts).alias("_parts"), ts.alias("_ts"))
+
+    matched = F.transform(F.array(line_fields(F.col(line_col))), with_instant)
     staged = lines.select(*cols, F.inline(matched))
-    return staged.select(*cols, *fields_from_parts(F.col("_parts"), F.col("_ts")))
+    fields = staged.select(*cols, *fields_from_parts(F.col("_parts"), F.col("_ts")))
+    return fields.select("*", title_after_prefix(F.col("url")).alias("page"))
 
 
 def split_malformed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
