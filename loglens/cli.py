@@ -50,7 +50,7 @@ def run_job(job: str, logs: DataFrame | None, geo: DataFrame | None, dump: DataF
             corpus: DataFrame | None, on_error: str = "drop") -> DataFrame:
     """The job's result over raw-line DataFrames, ordered for output when it has a rank."""
     if job in LOG_JOBS and on_error == "fail":
-        al.require_well_formed(al.parse_access_log(logs.select(*al.KEY, "line"))).count()
+        al.parse_access_log(logs.select(*al.KEY, "line"), on_error="fail").filter("is_valid").count()
     bound = weblog.lookup_bound(geo) if geo is not None else None
     if job == "geolocate_requests":
         return weblog.geolocated(logs, geo, bound, "line").orderBy("ip", "line")

@@ -25,6 +25,11 @@ def tsv_fields(line: Column) -> Column:
     return F.split(line, "\t", -1)
 
 
+def tsv_field(line: Column, index: int = 2) -> Column:
+    """The ``index``-th (0-based) tab-separated field, NULL when the line has fewer fields."""
+    return F.get(tsv_fields(line), index)
+
+
 def month_of_stamp(stamp: Column) -> Column:
     """yyyy-MM month of a dump stamp: the text before the first space, then its first two
     dash-separated parts. NULL when that text has no dash. No calendar check ('2006-13')."""

@@ -32,7 +32,7 @@ REQUEST_COLUMNS = [
 ]
 
 
-def parse_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def parse_access_log(lines: DataFrame, line_col: str = "line", on_error: str = "keep") -> DataFrame:
     """Add the parsed fields and ``is_valid`` to each raw line; rows are neither dropped nor merged.
 
     The regex match and the stamp's instant are produced by a one-element ``inline`` generator.
@@ -42,12 +42,21 @@ def parse_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
     every derived field of a malformed line is NULL without a per-field test (per-field tests
     would hide shared sub-expressions from common-subexpression elimination). The page title is
     taken from the url in its own projection, so the url is computed once per line.
+
+    ``on_error="fail"`` raises on the first malformed line, quoting it, while the generator runs:
+    no later filter, whatever its order, can drop the line before the check sees it.
     """
     cols = lines.columns
+    if on_error not in ("keep", "fail"):
+        raise ValueError("on_error must be 'keep' or 'fail'")
 
     def with_instant(parts: Column) -> Column:
         ts = stamp_instant(F.get(parts, 2))
-        return F.struct(F.when(ts.isNotNull(), parts).alias("_parts"), ts.alias("_ts"))
+        good = F.when(ts.isNotNull(), parts)
+        if on_error == "fail":
+            good = F.when(ts.isNotNull(), parts).otherwise(
+                F.raise_error(F.concat(F.lit("invalid logfile line: "), F.col(line_col))))
+        return F.struct(good.alias("_parts"), ts.alias("_ts"))
 
     matched = F.transform(F.array(line_fields(F.col(line_col))), with_instant)
     staged = lines.select(*cols, F.inline(matched))
@@ -61,10 +70,11 @@ def split_malformed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def require_well_formed(parsed: DataFrame) -> DataFrame:
-    """Keep every row, but fail the job on the first malformed line, quoting it in the error.
+    """Keep every row of a parsed table, but fail the job on the first malformed line, quoting it.
 
-    The check sits in a filter that always passes for valid rows, so the optimizer cannot prune it
-    and it sees every line before any later filter could drop it.
+    The check is a filter that passes every valid row. A later filter on ``is_valid`` may be
+    evaluated first and hide malformed rows from it; to check every line whatever follows, parse
+    with ``parse_access_log(lines, on_error="fail")`` instead.
     """
     guard = F.when(
         F.col("is_valid"), F.lit(True)

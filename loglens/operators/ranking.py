@@ -72,6 +72,13 @@ def sort_by_count(df: DataFrame, key: str, order: str = "numeric", count_col: st
     return with_position(df, [count_key, F.col(key)])
 
 
+def head_rows(df: DataFrame, n: int = 50, order: Sequence[str | Column] | None = None) -> DataFrame:
+    """The first ``n`` rows; with ``order`` the n smallest by it, so the preview is repeatable."""
+    if order:
+        return df.orderBy(*[F.col(c) if isinstance(c, str) else c for c in order]).limit(n)
+    return df.limit(n)
+
+
 def sort_by_key(df: DataFrame, key: str) -> DataFrame:
     """Range-partitioned total sort by ``key`` (chronological for yyyy-MM months)."""
     return df.orderBy(key)

@@ -23,10 +23,19 @@ def with_month(records: DataFrame) -> DataFrame:
     )
 
 
-def month_counts(records: DataFrame) -> DataFrame:
-    """Records per month of the third field, in month order; every readable line counts."""
-    months = with_month(records.select("line")).filter(F.col("month").isNotNull())
-    return count_by(months, "month").orderBy("month")
+def month_counts(records: DataFrame, on_error: str = "drop") -> DataFrame:
+    """Records per month of the third field, in month order; every readable line counts.
+
+    ``on_error="drop"`` leaves unreadable lines out (see :func:`month_rejects`); ``"fail"`` fails
+    the job on the first one, quoting it.
+    """
+    months = with_month(records.select("line"))
+    if on_error == "fail":
+        months = months.filter(F.when(F.col("month").isNotNull(), F.lit(True)).otherwise(
+            F.raise_error(F.concat(F.lit("unreadable dump line: "), F.col("line")))))
+    elif on_error != "drop":
+        raise ValueError("on_error must be 'drop' or 'fail'")
+    return count_by(months.filter(F.col("month").isNotNull()), "month").orderBy("month")
 
 
 def month_rejects(records: DataFrame) -> DataFrame:

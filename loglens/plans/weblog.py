@@ -28,13 +28,17 @@ KEY = al.KEY
 # building blocks
 # --------------------------------------------------------------------------------------------
 
-def valid_lines(logs: DataFrame, *fields: str, where: Column | None = None) -> DataFrame:
+def valid_lines(logs: DataFrame, *fields: str, where: Column | None = None, on_error: str = "drop") -> DataFrame:
     """Valid parsed lines with ``(path, line_no)`` and ``fields``; copies NOT yet collapsed.
 
-    ``where`` is applied before any shuffle; it may use parsed fields.
+    ``where`` is applied before any shuffle; it may use parsed fields. ``on_error="drop"`` skips
+    malformed lines; ``"fail"`` fails the job on the first one, quoting it, before ``where`` can
+    discard it.
     """
+    if on_error not in ("drop", "fail"):
+        raise ValueError("on_error must be 'drop' or 'fail'")
     raw = [c for c in al.RAW_COLUMNS if c in fields or c in KEY or c == "line"]
-    parsed = al.parse_access_log(logs.select(*raw))
+    parsed = al.parse_access_log(logs.select(*raw), on_error="fail" if on_error == "fail" else "keep")
     cond = F.col("is_valid") if where is None else (F.col("is_valid") & where)
     return parsed.filter(cond).select(*KEY, *[f for f in fields if f not in KEY])
 
@@ -171,8 +175,7 @@ def geolocate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def require_well_formed_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As geolocate_requests, but the job fails, quoting a line, if any log line is malformed."""
     logs, geo, bound = _logs_geo(spark, tables_dir)
-    checked = al.require_well_formed(al.parse_access_log(logs.select(*KEY, "line")))
-    reqs = distinct_requests(checked.select(*KEY, "ip", "line"))
+    reqs = distinct_requests(valid_lines(logs, "ip", "line", on_error="fail"))
     return lk.geolocate(reqs, lk.load_lookup(geo), "left", lookup_line_count=bound).select(
         "path", "line_no", "ip", "country", "line")
 

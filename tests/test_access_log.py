@@ -132,3 +132,12 @@ def test_request_table_collapses_copies(spark):
     assert sorted(r.line_no for r in table.collect()) == [1, 2]
     assert table.columns == al.REQUEST_COLUMNS
     assert [r.line_no for r in al.malformed_lines(df).collect()] == [3]
+
+
+def test_fail_mode_checks_every_line_whatever_filters_follow(spark):
+    df = spark.createDataFrame([("p", 1, BASE), ("p", 2, "bad line 43")], "path string, line_no bigint, line string")
+    parsed = al.parse_access_log(df, on_error="fail")
+    with pytest.raises(Exception, match="bad line 43"):
+        parsed.filter(F.col("is_valid") & (F.col("page") == "nothing")).collect()
+    ok = spark.createDataFrame([("p", 1, BASE)], "path string, line_no bigint, line string")
+    assert al.parse_access_log(ok, on_error="fail").filter("is_valid").count() == 1

@@ -83,3 +83,29 @@ def test_fewer_rows_than_n(spark):
     df = count_by(spark.createDataFrame([("x",)], "k string"), "k")
     assert top_n_by_count(df, "k", 10).count() == 1
     assert top_n_by_count(df.filter("false"), "k", 10).count() == 0
+
+
+def test_head_rows_ordered_and_short(spark):
+    from loglens.operators.ranking import head_rows
+
+    df = spark.createDataFrame([("b", 2), ("a", 1), ("c", 3)], "k string, v int")
+    assert [r.k for r in head_rows(df, 2, order=["k"]).collect()] == ["a", "b"]
+    assert head_rows(df, 10).count() == 3
+
+
+def test_on_error_fail_and_drop(spark):
+    import pytest
+
+    from loglens.plans.revisions import month_counts
+    from loglens.plans.weblog import valid_lines
+
+    good = '192.0.2.1 - - [05/Mar/2021:23:30:00 -0800] "GET /wiki/Main_Page HTTP/1.1" 200 512 "-" "x"'
+    logs = spark.createDataFrame([("p", 1, good), ("p", 2, "broken line 7")], "path string, line_no bigint, line string")
+    assert valid_lines(logs, "ip").count() == 1
+    with pytest.raises(Exception, match="broken line 7"):
+        valid_lines(logs, "ip", where=F.col("page") == "nothing", on_error="fail").collect()
+    dump = spark.createDataFrame([("d", 1, "1\t2\t2006-01-02 10:00:00"), ("d", 2, "rev_id\tpage_id\ttimestamp")],
+                                 "path string, line_no bigint, line string")
+    assert [(r.month, r.n) for r in month_counts(dump).collect()] == [("2006-01", 1)]
+    with pytest.raises(Exception, match="unreadable dump line"):
+        month_counts(dump, on_error="fail").collect()

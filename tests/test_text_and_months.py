@@ -42,3 +42,10 @@ def test_vocabulary_overlap_every_pair(spark):
                 inter, union = len(sets[x] & sets[y]), len(sets[x] | sets[y])
                 want[(x, y)] = (inter, inter / union if union else None)
     assert got == want
+
+
+def test_tsv_field(spark):
+    from loglens.functions.text import tsv_field
+
+    df = spark.createDataFrame([("a\tb\tc",), ("a\tb",), ("",)], "line string")
+    assert [r.f for r in df.select(tsv_field(F.col("line"), 2).alias("f")).collect()] == ["c", None, None]
