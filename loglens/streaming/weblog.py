@@ -156,7 +156,9 @@ def start_visitor_sessions(stream: DataFrame, checkpoint: str, sink: str, gap: s
     to a Parquet folder once the watermark has passed its end.
 
     A one-microsecond extension of the gap makes a silence of exactly the gap keep the session
-    open, as in the batch sessionizer. ``pages`` counts the distinct pages seen in the session.
+    open, as in the batch sessionizer. ``pages`` estimates the distinct pages of the session with a
+    fixed-size HyperLogLog sketch (about 5% error), so the state per open session stays small even
+    for a crawler that visits every page.
     """
     reqs = al.parse_access_log(stream.select(*KEY, "line")).filter("is_valid").select(*KEY, "ip", "ts", "page")
     sessions = (
@@ -167,7 +169,7 @@ def start_visitor_sessions(stream: DataFrame, checkpoint: str, sink: str, gap: s
             F.min("ts").alias("session_start"),
             F.max("ts").alias("session_end"),
             F.count(F.lit(1)).alias("n"),
-            F.size(F.collect_set("page")).cast("bigint").alias("pages"),
+            F.approx_count_distinct("page", 0.05).alias("pages"),
         )
         .select("ip", "session_start", "session_end", "n", "pages")
     )
