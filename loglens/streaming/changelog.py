@@ -34,9 +34,29 @@ def latest_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: str
     )
 
 
+def write_snapshot(state: DataFrame, batch_id: int, path: str) -> None:
+    """Store the whole (small) state table after ``batch_id`` as ``batch_id=<id>/attempt=<uuid>``.
+
+    A re-run of the batch writes another attempt with the same rows; readers collapse them.
+    """
+    import uuid
+
+    state.write.parquet(f"{path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+
+
+def snapshot_of(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """The state stored after ``batch_id`` (only that batch's folder is read), or ``None``."""
+    try:
+        snap = spark.read.parquet(f"{path}/batch_id={batch_id}")
+    except AnalysisException:
+        return None
+    return snap.drop("attempt").distinct()
+
+
 def latest_snapshot(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """All rows of the greatest batch (strictly below ``before`` when given), for state tables that
-    rewrite their whole (small) content each batch; ``None`` when nothing was written yet."""
+    """The state stored by the greatest batch (below ``before`` when given); ``None`` when nothing
+    was written yet. Micro-batch ids are consecutive, so a running query asks for
+    :func:`snapshot_of` the previous id directly and this full listing is only a fallback."""
     try:
         log = spark.read.parquet(path)
     except AnalysisException:
@@ -46,4 +66,4 @@ def latest_snapshot(spark: SparkSession, path: str, before: int | None = None) -
     last = log.agg(F.max("batch_id")).first()[0]
     if last is None:
         return None
-    return log.filter(F.col("batch_id") == last).drop("batch_id").distinct()
+    return log.filter(F.col("batch_id") == last).drop("batch_id", "attempt").distinct()

@@ -21,7 +21,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from loglens.operators import access_log as al
 from loglens.operators import lookup as lk
-from loglens.streaming.changelog import append_batch, latest_rows, latest_snapshot
+from loglens.streaming.changelog import append_batch, latest_rows, latest_snapshot, snapshot_of, write_snapshot
 
 # Schema of the raw access-line table.
 ACCESS_LINE_SCHEMA = StructType([
@@ -119,10 +119,12 @@ def start_first_page_hits(stream: DataFrame, checkpoint: str, state: str, page:
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         cand = first_distinct(batch, ["ts_iso", "line"], n).select(*cols)
-        prev = latest_snapshot(spark, state, before=batch_id)
+        prev = snapshot_of(spark, state, batch_id - 1) if batch_id > 0 else None
+        if prev is None and batch_id > 0:
+            prev = latest_snapshot(spark, state, before=batch_id)
         if prev is not None:
             cand = cand.unionByName(prev.select(*cols))
-        append_batch(first_distinct(cand, ["ts_iso", "line"], n).select("rank", *cols), batch_id, state)
+        write_snapshot(first_distinct(cand, ["ts_iso", "line"], n).select("rank", *cols), batch_id, state)
 
     return _writer(hits, checkpoint, "append", available_now).foreachBatch(merge).start()
 
