@@ -29,8 +29,7 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-10,
     max_iter: int = 300,
-    block: int = 10,
-    broadcast_max_nodes: int = 2_000_000,
+    block: int = 8,
 ) -> DataFrame:
     """PageRank of every node of a weighted directed graph: ``node, pagerank`` summing to 1.
 
@@ -38,8 +37,8 @@ def pagerank(
     ``y = (1 - d)/N + d * P^T y`` without the dangling term and normalising ``y`` to sum 1, because
     both fixed points solve the same linear system up to a scalar; the unnormalised form needs no
     global sum per step. Iteration stops when the L1 change of one step falls below ``tol``.
-    Per-node vectors are broadcast to the edge join when the graph has at most
-    ``broadcast_max_nodes`` nodes (the node count is known before the first step).
+    The joins are left to Spark: adaptive execution turns a step's join into a broadcast join
+    only when the measured size of the node vector is small, and otherwise shuffles both sides.
     """
     spark = edges.sparkSession
     ensure_rdd_checkpoint_dir(spark)
@@ -54,15 +53,8 @@ def pagerank(
         return nodes.select(F.col("node"), F.lit(0.0).alias("pagerank"))
     base = (1.0 - damping) / n
 
-    small = n <= broadcast_max_nodes
-
-    def maybe_broadcast(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if small else df
-
     def step(y: DataFrame) -> DataFrame:
-        yb = maybe_broadcast(y)
-        inflow = links.join(yb, links.src == yb.node).groupBy("dst").agg(F.sum(F.col("y") * F.col("p")).alias("_in"))
-        inflow = maybe_broadcast(inflow)
+        inflow = links.join(y, links.src == y.node).groupBy("dst").agg(F.sum(F.col("y") * F.col("p")).alias("_in"))
         return nodes.join(inflow, nodes.node == inflow.dst, "left").select(
             nodes.node, (F.lit(base) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("y"))
 
