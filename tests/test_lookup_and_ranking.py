@@ -109,3 +109,31 @@ def test_on_error_fail_and_drop(spark):
     assert [(r.month, r.n) for r in month_counts(dump).collect()] == [("2006-01", 1)]
     with pytest.raises(Exception, match="unreadable dump line"):
         month_counts(dump, on_error="fail").collect()
+
+
+def test_earliest_n_keeps_duplicates_and_orders(spark):
+    from loglens.operators.ranking import earliest_n
+
+    df = spark.createDataFrame([("t2", "b"), ("t1", "z"), ("t1", "a"), ("t1", "a"), ("t3", "c")], "ts string, line string")
+    got = [(r.rank, r.ts, r.line) for r in earliest_n(df, ["ts", "line"], 3).orderBy("rank").collect()]
+    assert got == [(1, "t1", "a"), (2, "t1", "a"), (3, "t1", "z")]
+
+
+def test_earliest_n_per_group(spark):
+    from loglens.operators.ranking import earliest_n_per_group
+
+    rows = [("A", i, f"l{i}") for i in range(5)] + [("B", 9, "x")]
+    df = spark.createDataFrame(rows, "country string, ts int, line string")
+    got = sorted((r.country, r.rank, r.ts) for r in earliest_n_per_group(df, ["country"], ["ts"], 2).collect())
+    assert got == [("A", 1, 0), ("A", 2, 1), ("B", 1, 9)]
+
+
+def test_sort_by_key_and_union(spark):
+    from loglens.operators.ranking import sort_by_key
+    from loglens.sources.lines import union_inputs
+
+    a = spark.createDataFrame([("2004-03", 1), ("2003-12", 2)], "month string, n bigint")
+    b = spark.createDataFrame([(3, "2004-01")], "n bigint, month string")
+    both = union_inputs(a, b, a.limit(1))
+    assert both.count() == 4
+    assert [r.month for r in sort_by_key(both, "month").collect()] == ["2003-12", "2004-01", "2004-03", "2004-03"]
