@@ -7,7 +7,9 @@ counted once per ``(path, line_no)``.
 Scale notes: collapsing redelivered copies needs one shuffle on ``(path, line_no)``, a key with no
 skew. Jobs that only need a few parsed fields parse first and shuffle just those fields plus the key
 (:func:`requests`); the full request table shuffles the raw row and parses after the shuffle
-(:func:`request_table`), which moves fewer bytes than shuffling every parsed column.
+(:func:`request_table`), which moves fewer bytes than shuffling every parsed column. When a small
+input is first spread over the cores by ``(path, line_no)``, that spreading shuffle already
+clusters copies, and the de-duplication runs without another exchange.
 """
 
 from __future__ import annotations
@@ -20,11 +22,6 @@ from loglens.functions.weblog import fields_from_parts, line_fields, stamp_insta
 KEY = ["path", "line_no"]
 RAW_COLUMNS = ["path", "line_no", "line", "host", "received_at"]
 
-PARSED_FIELDS = [
-    "ip", "ts_raw", "request", "status", "byte_token", "referrer", "agent", "url",
-    "ts", "ts_iso", "log_date", "log_time", "page",
-]
-
 # Column order of the typed request table.
 REQUEST_COLUMNS = [
     "path", "line_no", "line", "host", "received_at", "ip", "ts_raw", "request", "status",
