@@ -603,3 +603,16 @@ def page_edit_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                   where=F.col("page").isNotNull())), "page", name="hits")
     return edits.join(hits, "page", "full").select(
         "page", F.coalesce("revisions", F.lit(0)).alias("revisions"), F.coalesce("hits", F.lit(0)).alias("hits"))
+
+
+def referrer_search_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Search words that brought visitors to each page: the ``q`` parameter of the referrer URL
+    (after ``?q=`` or ``&q=``, up to the next ``&``), '+' read as a space, lower-cased, split on
+    spaces; percent escapes stay as written. One row per (page, keyword) with n requests; requests
+    with no page are left out."""
+    has_q = F.col("referrer").rlike("[?&]q=")
+    reqs = distinct_requests(valid_lines(_logs(spark, tables_dir), "referrer", "page",
+                                         where=has_q & F.col("page").isNotNull()))
+    query = F.lower(F.translate(F.regexp_extract("referrer", "[?&]q=([^&]*)", 1), "+", " "))
+    words = reqs.select("page", F.explode(F.split(query, " ", -1)).alias("keyword")).filter(F.col("keyword") != "")
+    return count_by(words, "page", "keyword")

@@ -282,3 +282,8 @@ e AS (SELECT page, count(*) AS revisions FROM rev GROUP BY 1),
 h AS (SELECT page, count(*) AS hits FROM req WHERE page IS NOT NULL GROUP BY 1)
 SELECT coalesce(e.page, h.page) AS page, coalesce(e.revisions, 0) AS revisions, coalesce(h.hits, 0) AS hits
 FROM e FULL OUTER JOIN h ON e.page = h.page"""
+
+REFERRER_SEARCH_KEYWORDS_SQL = f"""{_WITH},
+k AS (SELECT page, unnest(string_split(lower(replace(regexp_extract(referrer, '[?&]q=([^&]*)', 1), '+', ' ')), ' ')) AS keyword
+      FROM req WHERE page IS NOT NULL AND regexp_matches(referrer, '[?&]q='))
+SELECT page, keyword, count(*) AS n FROM k WHERE keyword <> '' GROUP BY 1, 2"""
