@@ -38,9 +38,10 @@ def word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return word_counts_of(_books(spark, tables_dir))
 
 
-def top_words(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
-    """The ``n`` most frequent words; ties go to the greater word."""
-    return top_n_by_count(word_counts_of(_books(spark, tables_dir)), "word", n)
+def top_words(spark: SparkSession, tables_dir: str, n: int = 10, keep_empty: bool = True) -> DataFrame:
+    """The ``n`` most frequent words; ties go to the greater word. ``keep_empty=False`` leaves out
+    the empty word (tokens without letters)."""
+    return top_n_by_count(word_counts_of(_books(spark, tables_dir), keep_empty=keep_empty), "word", n)
 
 
 def word_counts_per_book(spark: SparkSession, tables_dir: str) -> DataFrame:

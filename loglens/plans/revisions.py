@@ -15,21 +15,22 @@ from loglens.operators.ranking import count_by, top_n_by_count
 from loglens.sources.lines import read_table
 
 
-def with_month(records: DataFrame) -> DataFrame:
-    """Add ``_nf`` (field count) and ``month`` (NULL when the line cannot be read)."""
+def with_month(records: DataFrame, index: int = 2) -> DataFrame:
+    """Add ``_nf`` (field count) and ``month`` from the ``index``-th (0-based) tab-separated field
+    (NULL when the line has too few fields or the field has no readable month)."""
     parts = tsv_fields(F.col("line"))
     return records.withColumn("_f", parts).withColumn("_nf", F.size("_f")).withColumn(
-        "month", F.when(F.col("_nf") >= 3, month_of_stamp(F.get("_f", 2)))
+        "month", F.when(F.col("_nf") > index, month_of_stamp(F.get("_f", index)))
     )
 
 
-def month_counts(records: DataFrame, on_error: str = "drop") -> DataFrame:
+def month_counts(records: DataFrame, on_error: str = "drop", index: int = 2) -> DataFrame:
     """Records per month of the third field, in month order; every readable line counts.
 
     ``on_error="drop"`` leaves unreadable lines out (see :func:`month_rejects`); ``"fail"`` fails
     the job on the first one, quoting it.
     """
-    months = with_month(records.select("line"))
+    months = with_month(records.select("line"), index)
     if on_error == "fail":
         months = months.filter(F.when(F.col("month").isNotNull(), F.lit(True)).otherwise(
             F.raise_error(F.concat(F.lit("unreadable dump line: "), F.col("line")))))
@@ -38,10 +39,10 @@ def month_counts(records: DataFrame, on_error: str = "drop") -> DataFrame:
     return count_by(months.filter(F.col("month").isNotNull()), "month").orderBy("month")
 
 
-def month_rejects(records: DataFrame) -> DataFrame:
-    """Lines the monthly count cannot read: reason 'fields' (under three) or 'date' (no dash)."""
-    m = with_month(records)
-    reason = F.when(F.col("_nf") < 3, F.lit("fields")).otherwise(F.lit("date"))
+def month_rejects(records: DataFrame, index: int = 2) -> DataFrame:
+    """Lines the monthly count cannot read: reason 'fields' (too few fields) or 'date' (no dash)."""
+    m = with_month(records, index)
+    reason = F.when(F.col("_nf") <= index, F.lit("fields")).otherwise(F.lit("date"))
     return m.filter(F.col("month").isNull()).select("path", "line_no", "line", reason.alias("reason"))
 
 

@@ -49,3 +49,17 @@ def test_tsv_field(spark):
 
     df = spark.createDataFrame([("a\tb\tc",), ("a\tb",), ("",)], "line string")
     assert [r.f for r in df.select(tsv_field(F.col("line"), 2).alias("f")).collect()] == ["c", None, None]
+
+
+def test_month_field_index_and_keep_empty(spark):
+    from loglens.plans.books import word_counts_of
+    from loglens.plans.revisions import month_counts, month_rejects
+
+    dump = spark.createDataFrame([("d", 1, "2006-02-01\tx"), ("d", 2, "x\t2007-03-04 10:00:00"), ("d", 3, "x")],
+                                 "path string, line_no bigint, line string")
+    assert [(r.month, r.n) for r in month_counts(dump, index=0).collect()] == [("2006-02", 1)]
+    assert [(r.month, r.n) for r in month_counts(dump, index=1).collect()] == [("2007-03", 1)]
+    assert {(r.line_no, r.reason) for r in month_rejects(dump, index=1).collect()} == {(1, "date"), (3, "fields")}
+    books = spark.createDataFrame([("b", 1, "A 1 a")], "path string, line_no bigint, text string")
+    assert {(r.word, r.n) for r in word_counts_of(books).collect()} == {("a", 2), ("", 1)}
+    assert {(r.word, r.n) for r in word_counts_of(books, keep_empty=False).collect()} == {("a", 2)}
