@@ -66,10 +66,15 @@ def _writer(df: DataFrame, checkpoint: str, mode: str, trigger_once: bool):
 
 
 def start_requests_by_country(stream: DataFrame, lookup: DataFrame, checkpoint: str, sink: str,
-                              available_now: bool = False) -> StreamingQuery:
-    """Requests per lenient-lookup country, kept current as lines arrive (update-mode changelog)."""
+                              available_now: bool = False, lookup_line_count: int | None = None) -> StreamingQuery:
+    """Requests per lenient-lookup country, kept current as lines arrive (update-mode changelog).
+
+    The static lookup is broadcast to the stream only when ``lookup_line_count`` (the lookup
+    file's line count) is within the broadcast bound; otherwise each micro-batch joins by shuffle.
+    """
     reqs = al.parse_access_log(deduplicated(stream).select(*KEY, "line", "_arrival")).filter("is_valid")
-    counts = reqs.join(F.broadcast(lookup), "ip").groupBy("country").agg(F.count(F.lit(1)).alias("n"))
+    matched = lk.geolocate(reqs, lookup, "inner", lookup_line_count=lookup_line_count)
+    counts = matched.groupBy("country").agg(F.count(F.lit(1)).alias("n"))
     return _writer(counts, checkpoint, "update", available_now).foreachBatch(
         lambda batch, batch_id: append_batch(batch, batch_id, sink)).start()
 
