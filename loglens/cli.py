@@ -49,26 +49,26 @@ def as_access_lines(lines: DataFrame) -> DataFrame:
 def run_job(job: str, logs: DataFrame | None, geo: DataFrame | None, dump: DataFrame | None,
             corpus: DataFrame | None, on_error: str = "drop") -> DataFrame:
     """The job's result over raw-line DataFrames, ordered for output when it has a rank."""
-    if job in LOG_JOBS and on_error == "fail":
-        al.parse_access_log(logs.select(*al.KEY, "line"), on_error="fail").filter("is_valid").count()
     bound = weblog.lookup_bound(geo) if geo is not None else None
     if job == "geolocate_requests":
-        return weblog.geolocated(logs, geo, bound, "line").orderBy("ip", "line")
+        return weblog.geolocated(logs, geo, bound, "line", on_error=on_error).orderBy("ip", "line")
     if job == "requests_by_country":
-        return weblog.country_counts(logs, geo, bound).orderBy("country")
+        return weblog.country_counts(logs, geo, bound, on_error=on_error).orderBy("country")
     if job == "top_countries":
-        return top_n_by_count(weblog.country_counts(logs, geo, bound), "country", 10).orderBy("rank")
+        return top_n_by_count(weblog.country_counts(logs, geo, bound, on_error=on_error), "country", 10).orderBy("rank")
     if job == "first_page_hits":
-        return weblog.earliest_page_hits(logs).orderBy("rank")
+        return weblog.earliest_page_hits(logs, on_error=on_error).orderBy("rank")
     if job == "first_geolocated_hits":
-        return weblog.earliest_geolocated_hits(logs, geo, lookup_rows=bound).orderBy("rank")
+        return weblog.earliest_geolocated_hits(logs, geo, lookup_rows=bound, on_error=on_error).orderBy("rank")
     if job == "page_hits_by_country":
-        return weblog.page_hits_per_country(logs, geo, lookup_rows=bound).orderBy("rank")
+        return weblog.page_hits_per_country(logs, geo, lookup_rows=bound, on_error=on_error).orderBy("rank")
     if job == "monthly_counts":
         return revisions.month_counts(dump)
     if job == "top_words":
         return top_n_by_count(books.word_counts_of(corpus), "word", 10).orderBy("rank")
     if job == "ingest_access_log":
+        if on_error == "fail":
+            al.parse_access_log(logs.select(*al.KEY, "line"), on_error="fail").filter("is_valid").count()
         return al.request_table(logs)
     raise ValueError(f"unknown job {job!r}")
 

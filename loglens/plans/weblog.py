@@ -80,29 +80,32 @@ def _lookup(geo: DataFrame, strict: bool) -> DataFrame:
 # jobs over DataFrames
 # --------------------------------------------------------------------------------------------
 
-def geolocated(logs: DataFrame, geo: DataFrame, lookup_rows: int | None = None, *fields: str) -> DataFrame:
-    """Every request with ``country``: the lenient lookup's value, or 'n/a' when unknown."""
-    reqs = distinct_requests(valid_lines(logs, "ip", *fields))
+def geolocated(logs: DataFrame, geo: DataFrame, lookup_rows: int | None = None, *fields: str,
+               on_error: str = "drop") -> DataFrame:
+    """Every request with ``country``: the lenient lookup's value, or 'n/a' when unknown.
+    ``on_error`` as in :func:`valid_lines`."""
+    reqs = distinct_requests(valid_lines(logs, "ip", *fields, on_error=on_error))
     return lk.geolocate(reqs, _lookup(geo, False), "left", lookup_line_count=lookup_rows)
 
 
-def country_counts(logs: DataFrame, geo: DataFrame, lookup_rows: int | None = None) -> DataFrame:
+def country_counts(logs: DataFrame, geo: DataFrame, lookup_rows: int | None = None, on_error: str = "drop") -> DataFrame:
     """Requests per matched country (lenient lookup); unmatched requests are left out."""
-    matched = lk.geolocate(valid_lines(logs, "ip"), _lookup(geo, False), "inner", lookup_line_count=lookup_rows)
+    matched = lk.geolocate(valid_lines(logs, "ip", on_error=on_error), _lookup(geo, False), "inner",
+                           lookup_line_count=lookup_rows)
     return count_by(distinct_requests(matched.select(*KEY, "country")), "country")
 
 
 def main_page_hits_with_country(logs: DataFrame, geo: DataFrame, page: str, lookup_rows: int | None,
-                                *fields: str) -> DataFrame:
+                                *fields: str, on_error: str = "drop") -> DataFrame:
     """Hits on ``page`` whose ip has a strict lookup row, with its country (copies not collapsed)."""
-    hits = valid_lines(logs, "ip", *fields, where=al.hit_filter(page))
+    hits = valid_lines(logs, "ip", *fields, where=al.hit_filter(page), on_error=on_error)
     return lk.geolocate(hits, _lookup(geo, True), "inner", lookup_line_count=lookup_rows)
 
 
 def page_hits_per_country(logs: DataFrame, geo: DataFrame, page: str = MAIN_PAGE,
-                          lookup_rows: int | None = None, order: str = "numeric") -> DataFrame:
+                          lookup_rows: int | None = None, order: str = "numeric", on_error: str = "drop") -> DataFrame:
     """Hits on ``page`` per strict-lookup country, ranked ascending by (n, country)."""
-    hits = main_page_hits_with_country(logs, geo, page, lookup_rows)
+    hits = main_page_hits_with_country(logs, geo, page, lookup_rows, on_error=on_error)
     counts = count_by(distinct_requests(hits.select(*KEY, "country")), "country")
     return sort_by_count(counts, "country", order=order).select("rank", "country", "n")
 
@@ -190,17 +193,17 @@ def top_countries(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFram
     return top_n_by_count(country_counts(*_logs_geo(spark, tables_dir)), "country", n)
 
 
-def earliest_page_hits(logs: DataFrame, page: str = MAIN_PAGE, n: int = 50) -> DataFrame:
+def earliest_page_hits(logs: DataFrame, page: str = MAIN_PAGE, n: int = 50, on_error: str = "drop") -> DataFrame:
     """The ``n`` earliest hits on ``page`` by (ts_iso, line) compared as text, ranked 1..n."""
-    hits = valid_lines(logs, "ts_iso", "line", where=al.hit_filter(page))
+    hits = valid_lines(logs, "ts_iso", "line", where=al.hit_filter(page), on_error=on_error)
     return first_distinct(hits, ["ts_iso", "line"], n).select("rank", "ts_iso", "line")
 
 
 def earliest_geolocated_hits(logs: DataFrame, geo: DataFrame, page: str = MAIN_PAGE, n: int = 50,
-                             lookup_rows: int | None = None) -> DataFrame:
+                             lookup_rows: int | None = None, on_error: str = "drop") -> DataFrame:
     """The ``n`` earliest hits on ``page`` whose ip has a strict-lookup country, by
     (ts_iso, country, line); the join comes before the limit."""
-    hits = main_page_hits_with_country(logs, geo, page, lookup_rows, "ts_iso", "line")
+    hits = main_page_hits_with_country(logs, geo, page, lookup_rows, "ts_iso", "line", on_error=on_error)
     return first_distinct(hits, ["ts_iso", "country", "line"], n).select("rank", "ts_iso", "country", "line")
 
 
