@@ -1,6 +1,6 @@
 """Run a job over raw text files and write its result as key/value text lines.
 
-    python -m loglens.cli top_countries --logs /logs/2013/ --lookup /geo/top1000ips_to_country.txt \\
+    python -m loglens.cli top_countries --logs /logs/2013/ --lookup /geo/ips_to_country.txt \\
         --out /results/top_countries
 
 Inputs are files or folders of text lines; each line keeps its file and 1-based line number. Log

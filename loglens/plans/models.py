@@ -2,7 +2,7 @@
 
 Features are computed with partially aggregated ``groupBy`` passes over the tables; the models are
 MLlib's distributed estimators (KMeans, LDA, Word2Vec, LinearRegression), so nothing is collected to
-the driver beyond model parameters.
+the Spark driver beyond model parameters.
 """
 
 from __future__ import annotations

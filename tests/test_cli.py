@@ -40,7 +40,7 @@ def text_inputs(spark, small_tables, tmp_path_factory):
     root = str(tmp_path_factory.mktemp("text-inputs"))
     return {
         "logs": write_text_files(spark, small_tables, "access_lines", f"{root}/logs"),
-        "lookup": write_text_files(spark, small_tables, "geo_lines", f"{root}/geo/top1000ips_to_country"),
+        "lookup": write_text_files(spark, small_tables, "geo_lines", f"{root}/geo/ips_to_country"),
         "dump": write_text_files(spark, small_tables, "revision_lines", f"{root}/dump"),
         "books": write_text_files(spark, small_tables, "book_lines", f"{root}/books", "text"),
         "root": root,

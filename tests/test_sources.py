@@ -33,7 +33,7 @@ def test_text_lines_get_exact_line_numbers(spark, small_tables, scratch):
 
 
 def test_route_and_label(spark):
-    df = spark.createDataFrame([("/x/top1000ips_to_country.txt", 1, "a"), ("/x/access.log", 1, "b")],
+    df = spark.createDataFrame([("/x/ips_to_country.txt", 1, "a"), ("/x/access.log", 1, "b")],
                                "path string, line_no bigint, line string")
     lookup, logs = route_by_source(df)
     assert [r.line for r in lookup.collect()] == ["a"] and [r.line for r in logs.collect()] == ["b"]
