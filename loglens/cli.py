@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from loglens.operators import access_log as al
 from loglens.operators.ranking import top_n_by_count
-from loglens.plans import books, revisions, weblog
+from loglens.plans import books, revisions, traffic
 from loglens.sources.kv_text import write_kv_text
 from loglens.sources.lines import read_text_lines, route_by_source
 
@@ -49,19 +49,19 @@ def as_access_lines(lines: DataFrame) -> DataFrame:
 def run_job(job: str, logs: DataFrame | None, geo: DataFrame | None, dump: DataFrame | None,
             corpus: DataFrame | None, on_error: str = "drop") -> DataFrame:
     """The job's result over raw-line DataFrames, ordered for output when it has a rank."""
-    bound = weblog.lookup_bound(geo) if geo is not None else None
+    bound = traffic.lookup_bound(geo) if geo is not None else None
     if job == "geolocate_requests":
-        return weblog.geolocated(logs, geo, bound, "line", on_error=on_error).orderBy("ip", "line")
+        return traffic.geolocated(logs, geo, bound, "line", on_error=on_error).orderBy("ip", "line")
     if job == "requests_by_country":
-        return weblog.country_counts(logs, geo, bound, on_error=on_error).orderBy("country")
+        return traffic.country_counts(logs, geo, bound, on_error=on_error).orderBy("country")
     if job == "top_countries":
-        return top_n_by_count(weblog.country_counts(logs, geo, bound, on_error=on_error), "country", 10).orderBy("rank")
+        return top_n_by_count(traffic.country_counts(logs, geo, bound, on_error=on_error), "country", 10).orderBy("rank")
     if job == "first_page_hits":
-        return weblog.earliest_page_hits(logs, on_error=on_error).orderBy("rank")
+        return traffic.earliest_page_hits(logs, on_error=on_error).orderBy("rank")
     if job == "first_geolocated_hits":
-        return weblog.earliest_geolocated_hits(logs, geo, lookup_rows=bound, on_error=on_error).orderBy("rank")
+        return traffic.earliest_geolocated_hits(logs, geo, lookup_rows=bound, on_error=on_error).orderBy("rank")
     if job == "page_hits_by_country":
-        return weblog.page_hits_per_country(logs, geo, lookup_rows=bound, on_error=on_error).orderBy("rank")
+        return traffic.page_hits_per_country(logs, geo, lookup_rows=bound, on_error=on_error).orderBy("rank")
     if job == "monthly_counts":
         return revisions.month_counts(dump)
     if job == "top_words":

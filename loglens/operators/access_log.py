@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.functions.weblog import fields_from_parts, line_fields, stamp_instant, title_after_prefix
+from loglens.functions.logline import fields_from_parts, line_fields, stamp_instant, title_after_prefix
 
 KEY = ["path", "line_no"]
 RAW_COLUMNS = ["path", "line_no", "line", "host", "received_at"]

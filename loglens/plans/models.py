@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from loglens.functions.text import words_of
 from loglens.plans import books as bk
 from loglens.plans import revisions as rv
-from loglens.plans import weblog as wl
+from loglens.plans import traffic as wl
 
 
 def visitor_clusters(spark: SparkSession, tables_dir: str, k: int = 5, seed: int = 7) -> DataFrame:

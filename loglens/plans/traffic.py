@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loglens.functions.weblog import digits_to_long, referrer_host, search_term, title_after_prefix
+from loglens.functions.logline import digits_to_long, referrer_host, search_term, title_after_prefix
 from loglens.operators import access_log as al
 from loglens.operators import lookup as lk
 from loglens.operators.ranking import count_by, sort_by_count, top_n_by_count

@@ -117,7 +117,7 @@ def start_first_page_hits(stream: DataFrame, checkpoint: str, state: str, page:
     batch id. The state is at most ``n`` rows per batch, whatever the stream's size, and a re-run
     batch reads the same previous table and writes the same rows.
     """
-    from loglens.plans.weblog import first_distinct
+    from loglens.plans.traffic import first_distinct
 
     hits = al.parse_access_log(stream.select(*KEY, "line")).filter(
         F.col("is_valid") & al.hit_filter(page)).select(*KEY, "ts_iso", "line")

@@ -6,8 +6,8 @@ import os
 
 import pytest
 
-from loglens.plans import books, weblog
-from loglens.plans.weblog import distinct_requests, valid_lines
+from loglens.plans import books, traffic
+from loglens.plans.traffic import distinct_requests, valid_lines
 from loglens.sources.lines import read_table
 from pyspark.sql import functions as F
 
@@ -26,8 +26,8 @@ def test_approx_distinct_words(spark, data_dir, folder):
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_approx_visitors(spark, data_dir, folder):
     tables = os.path.join(data_dir, folder)
-    est = {r.country: (r.visitors, r.n) for r in weblog.approx_distinct_visitors_by_country(spark, tables).collect()}
-    exact = {r.country: (r.visitors, r.n) for r in weblog.distinct_visitors_by_country(spark, tables).collect()}
+    est = {r.country: (r.visitors, r.n) for r in traffic.approx_distinct_visitors_by_country(spark, tables).collect()}
+    exact = {r.country: (r.visitors, r.n) for r in traffic.distinct_visitors_by_country(spark, tables).collect()}
     assert set(est) == set(exact)
     for c, (v, n) in exact.items():
         assert est[c][1] == n and abs(est[c][0] - v) <= 0.05 * v
@@ -36,8 +36,8 @@ def test_approx_visitors(spark, data_dir, folder):
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_approx_top_pages(spark, data_dir, folder):
     tables = os.path.join(data_dir, folder)
-    got = {r.page: r.n for r in weblog.approx_top_pages(spark, tables).collect()}
-    exact = {r.page: r.n for r in weblog.bytes_served_by_page(spark, tables).collect()}
+    got = {r.page: r.n for r in traffic.approx_top_pages(spark, tables).collect()}
+    exact = {r.page: r.n for r in traffic.bytes_served_by_page(spark, tables).collect()}
     total = sum(exact.values())
     assert len(got) <= 100
     for page, n in exact.items():
@@ -55,7 +55,7 @@ def test_response_size_percentiles_ranks(spark, data_dir, folder):
     sizes = {}
     for r in reqs.collect():
         sizes.setdefault(r.status, []).append(int(r.byte_token))
-    for r in weblog.response_size_percentiles(spark, tables).collect():
+    for r in traffic.response_size_percentiles(spark, tables).collect():
         vals = sorted(sizes[r.status])
         n = len(vals)
         assert r.n == n

@@ -8,7 +8,7 @@ import os
 import pytest
 
 from loglens import cli
-from loglens.plans import books, revisions, weblog
+from loglens.plans import books, revisions, traffic
 from loglens.sources.lines import read_table
 
 
@@ -50,16 +50,16 @@ def text_inputs(spark, small_tables, tmp_path_factory):
 def test_top_countries_from_text_files(spark, small_tables, text_inputs, tmp_path):
     out = str(tmp_path / "top")
     cli.main(["top_countries", "--logs", text_inputs["logs"], "--lookup", text_inputs["lookup"], "--out", out])
-    want = [(r.country, r.n) for r in weblog.top_countries(spark, small_tables).orderBy("rank").collect()]
+    want = [(r.country, r.n) for r in traffic.top_countries(spark, small_tables).orderBy("rank").collect()]
     assert read_result(out) == want
     rejects = spark.read.parquet(os.path.join(out, "rejects"))
-    assert rejects.count() == weblog.quarantine_malformed_lines(spark, small_tables).count()
+    assert rejects.count() == traffic.quarantine_malformed_lines(spark, small_tables).count()
 
 
 def test_mixed_input_routing_and_page_hits(spark, small_tables, text_inputs, tmp_path):
     out = str(tmp_path / "hits")
     cli.main(["page_hits_by_country", "--input", text_inputs["logs"], text_inputs["lookup"], "--out", out])
-    want = [(r.country, r.n) for r in weblog.page_hits_by_country(spark, small_tables).orderBy("rank").collect()]
+    want = [(r.country, r.n) for r in traffic.page_hits_by_country(spark, small_tables).orderBy("rank").collect()]
     assert read_result(out) == want
 
 

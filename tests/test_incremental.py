@@ -7,7 +7,7 @@ import os
 import pytest
 
 from loglens.operators import incremental
-from loglens.plans import weblog, weblog_sql
+from loglens.plans import traffic, traffic_sql
 from oracle import compare
 
 
@@ -24,17 +24,17 @@ def test_stop_resume_and_rerun(spark, small_tables, scratch, monkeypatch):
 
     monkeypatch.setattr(incremental, "merge_batches", failing_merge)
     with pytest.raises(RuntimeError, match="stopped"):
-        weblog.daily_country_counts_incremental(spark, small_tables, root=root, merges=6)
+        traffic.daily_country_counts_incremental(spark, small_tables, root=root, merges=6)
     committed_before = incremental.committed_batches(spark, root)
     assert committed_before
 
     monkeypatch.setattr(incremental, "merge_batches", real_merge)
-    table = weblog.daily_country_counts_incremental(spark, small_tables, root=root, merges=6)
-    ok, msg = compare(table, small_tables, weblog_sql.DAILY_COUNTRY_COUNTS_INCREMENTAL_SQL)
+    table = traffic.daily_country_counts_incremental(spark, small_tables, root=root, merges=6)
+    ok, msg = compare(table, small_tables, traffic_sql.DAILY_COUNTRY_COUNTS_INCREMENTAL_SQL)
     assert ok, msg
 
     commits = spark.read.parquet(os.path.join(root, "commits")).count()
-    again = weblog.daily_country_counts_incremental(spark, small_tables, root=root, merges=6)
+    again = traffic.daily_country_counts_incremental(spark, small_tables, root=root, merges=6)
     assert spark.read.parquet(os.path.join(root, "commits")).count() == commits
-    ok, msg = compare(again, small_tables, weblog_sql.DAILY_COUNTRY_COUNTS_INCREMENTAL_SQL)
+    ok, msg = compare(again, small_tables, traffic_sql.DAILY_COUNTRY_COUNTS_INCREMENTAL_SQL)
     assert ok, msg

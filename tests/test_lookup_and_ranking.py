@@ -97,7 +97,7 @@ def test_on_error_fail_and_drop(spark):
     import pytest
 
     from loglens.plans.revisions import month_counts
-    from loglens.plans.weblog import valid_lines
+    from loglens.plans.traffic import valid_lines
 
     good = '192.0.2.1 - - [05/Mar/2021:23:30:00 -0800] "GET /wiki/Main_Page HTTP/1.1" 200 512 "-" "x"'
     logs = spark.createDataFrame([("p", 1, good), ("p", 2, "broken line 7")], "path string, line_no bigint, line string")

@@ -8,8 +8,8 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from loglens.functions.text import words_of
-from loglens.plans import models, weblog
-from loglens.plans.weblog import distinct_requests, valid_lines
+from loglens.plans import models, traffic
+from loglens.plans.traffic import distinct_requests, valid_lines
 from loglens.sources.lines import read_table
 
 
@@ -22,7 +22,7 @@ def test_visitor_clusters_cover_every_address(spark, small_tables):
 
 def test_traffic_anomaly_days_match_pandas(spark, small_tables):
     got = models.traffic_anomaly_days(spark, small_tables, weeks=4).toPandas().sort_values("log_date")
-    daily = weblog.requests_by_day(spark, small_tables).toPandas().sort_values("log_date")
+    daily = traffic.requests_by_day(spark, small_tables).toPandas().sort_values("log_date")
     daily["dow"] = pd.to_datetime(daily["log_date"]).dt.dayofweek
     for _, g in daily.groupby("dow"):
         prev = g["n"].shift(1).rolling(4, min_periods=1)

@@ -3,8 +3,8 @@ top-k without a full sort."""
 
 from __future__ import annotations
 
-from loglens.functions.weblog import LOG_LINE_PATTERN
-from loglens.plans import books, revisions, weblog
+from loglens.functions.logline import LOG_LINE_PATTERN
+from loglens.plans import books, revisions, traffic
 
 
 def physical(df) -> str:
@@ -12,36 +12,36 @@ def physical(df) -> str:
 
 
 def test_no_python_evaluation(spark, small_tables):
-    for job in (weblog.top_countries, weblog.first_page_hits, weblog.visitor_sessions,
+    for job in (traffic.top_countries, traffic.first_page_hits, traffic.visitor_sessions,
                 revisions.monthly_counts, books.top_words):
         plan = physical(job(spark, small_tables))
         assert "EvalPython" not in plan and "PythonUDF" not in plan, job.__name__
 
 
 def test_line_regex_evaluated_once(spark, small_tables):
-    plan = physical(weblog.first_page_hits(spark, small_tables))
+    plan = physical(traffic.first_page_hits(spark, small_tables))
     holders = [line for line in plan.splitlines() if LOG_LINE_PATTERN[:40] in line]
     assert len(holders) == 1 and "Generate" in holders[0]
 
 
 def test_lookup_is_broadcast_and_log_not_shuffled_for_join(spark, small_tables):
-    plan = physical(weblog.requests_by_country(spark, small_tables))
+    plan = physical(traffic.requests_by_country(spark, small_tables))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
 def test_top_k_uses_bounded_operators(spark, small_tables):
-    assert "TakeOrderedAndProject" in physical(weblog.top_countries(spark, small_tables))
-    assert "WindowGroupLimit" in physical(weblog.first_page_hits(spark, small_tables))
+    assert "TakeOrderedAndProject" in physical(traffic.top_countries(spark, small_tables))
+    assert "WindowGroupLimit" in physical(traffic.first_page_hits(spark, small_tables))
 
 
 def test_projection_reaches_the_scan(spark, small_tables):
-    plan = physical(weblog.top_countries(spark, small_tables))
+    plan = physical(traffic.top_countries(spark, small_tables))
     schemas = [line.split("ReadSchema: ")[1] for line in plan.splitlines() if "access_lines" in line]
     assert schemas and all("host" not in s and "received_at" not in s for s in schemas)
 
 
 def test_dedup_reuses_the_spread_partitioning(spark, small_tables):
-    plan = physical(weblog.requests_by_country(spark, small_tables))
+    plan = physical(traffic.requests_by_country(spark, small_tables))
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     on_logs = [line for line in exchanges if "path" in line]
     assert len(on_logs) == 1 and "REPARTITION_BY_NUM" in on_logs[0]
