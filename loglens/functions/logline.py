@@ -36,26 +36,30 @@ STAMP_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 _MONTHS = "janfebmaraprmayjunjulaugsepoctnovdec"
 
 
-def _split_fields(line: Column) -> Column:
-    """Array of the captured fields (index 1..8, index 0 is empty), or NULL when the line does not
-    match the pattern.
-
-    The rewritten line is bound once as a lambda variable: used directly in both the test and the
-    result of a CASE, the regex would run twice, because common-subexpression elimination does
-    not reach into conditional branches.
-    """
+def line_rewrite(line: Column) -> Column:
+    """The line rewritten by the one regex match into NUL-separated fields (NUL first), or the
+    unchanged line when it does not match."""
     replacement = _SEP + _SEP.join(f"${i}" for i in range(1, _FIELDS + 1))
-    rewritten = F.regexp_replace(line, F.lit(LOG_LINE_PATTERN + ".*$"), F.lit(replacement))
+    return F.regexp_replace(line, F.lit(LOG_LINE_PATTERN + ".*$"), F.lit(replacement))
+
+
+def fields_of_rewrite(rewritten: Column, line: Column) -> Column:
+    """Array of the captured fields (index 1..8, index 0 is empty), or NULL when the line does not
+    match. A line that itself contains a NUL character is matched again field by field, so the
+    result never depends on the separator. ``rewritten`` must be a column computed once."""
     has_sep = F.instr(line, _SEP) > 0
     slow = F.array(F.lit(""), *[F.regexp_extract(line, LOG_LINE_PATTERN, i) for i in range(1, _FIELDS + 1)])
+    return (
+        F.when(~has_sep & rewritten.startswith(_SEP), F.split(rewritten, _SEP, -1))
+        .when(has_sep & line.rlike(LOG_LINE_PATTERN), slow)
+    )
 
-    def fields(rw: Column) -> Column:
-        return (
-            F.when(~has_sep & rw.startswith(_SEP), F.split(rw, _SEP, -1))
-            .when(has_sep & line.rlike(LOG_LINE_PATTERN), slow)
-        )
 
-    return F.element_at(F.transform(F.array(rewritten), fields), 1)
+def _split_fields(line: Column) -> Column:
+    """:func:`fields_of_rewrite` as one expression: the rewrite is bound once as a lambda variable
+    (used directly in both the test and the result of a CASE, the regex would run twice, because
+    common-subexpression elimination does not reach into conditional branches)."""
+    return F.element_at(F.transform(F.array(line_rewrite(line)), lambda rw: fields_of_rewrite(rw, line)), 1)
 
 
 def stamp_to_iso(ts_raw: Column) -> tuple[Column, Column, Column]:

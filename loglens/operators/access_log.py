@@ -17,7 +17,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.functions.logline import fields_from_parts, line_fields, stamp_instant, title_after_prefix
+from loglens.functions.logline import (
+    fields_from_parts,
+    fields_of_rewrite,
+    line_rewrite,
+    stamp_instant,
+    title_after_prefix,
+)
 
 KEY = ["path", "line_no"]
 RAW_COLUMNS = ["path", "line_no", "line", "host", "received_at"]
@@ -32,32 +38,35 @@ REQUEST_COLUMNS = [
 def parse_access_log(lines: DataFrame, line_col: str = "line", on_error: str = "keep") -> DataFrame:
     """Add the parsed fields and ``is_valid`` to each raw line; rows are neither dropped nor merged.
 
-    The regex match and the stamp's instant are produced by a one-element ``inline`` generator.
-    The optimizer never pushes a filter on generated columns below the generator, so a later
-    ``filter(is_valid)`` or page filter cannot copy the regex into the scan's filter: each line is
-    matched exactly once. A line whose stamp is not a real date-time gets a NULL field array, so
-    every derived field of a malformed line is NULL without a per-field test (per-field tests
-    would hide shared sub-expressions from common-subexpression elimination). The page title is
-    taken from the url in its own projection, so the url is computed once per line.
-
-    ``on_error="fail"`` raises on the first malformed line, quoting it, while the generator runs:
-    no later filter, whatever its order, can drop the line before the check sees it.
+    The line rewrite (the one regex match), the field array and the stamp's instant are each
+    produced by a one-element ``inline`` generator. The optimizer never pushes a filter on
+    generated columns below a generator, so a later ``filter(is_valid)`` or page filter cannot copy
+    the regex or the stamp parse into an earlier filter: each is computed exactly once per line,
+    and each stage stays inside generated code. A line whose stamp is not a real date-time gets a
+    NULL field array, so every derived field of a malformed line is NULL without a per-field test
+    (per-field tests would hide shared sub-expressions from common-subexpression elimination).
+    The page title is taken from the url in its own projection, so the url is computed once.
+
+    ``on_error="fail"`` raises on the first malformed line, quoting it, while the stamp generator
+    runs: no later filter, whatever its order, can drop the line before the check sees it.
     """
     cols = lines.columns
     if on_error not in ("keep", "fail"):
         raise ValueError("on_error must be 'keep' or 'fail'")
 
-    def with_instant(parts: Column) -> Column:
-        ts = stamp_instant(F.get(parts, 2))
-        good = F.when(ts.isNotNull(), parts)
-        if on_error == "fail":
-            good = F.when(ts.isNotNull(), parts).otherwise(
-                F.raise_error(F.concat(F.lit("invalid logfile line: "), F.col(line_col))))
-        return F.struct(good.alias("_parts"), ts.alias("_ts"))
-
-    matched = F.transform(F.array(line_fields(F.col(line_col))), with_instant)
-    staged = lines.select(*cols, F.inline(matched))
-    fields = staged.select(*cols, *fields_from_parts(F.col("_parts"), F.col("_ts")))
+    def one(col: Column, name: str) -> Column:
+        return F.inline(F.array(F.struct(col.alias(name))))
+
+    line = F.col(line_col)
+    rewritten = lines.select(*cols, one(line_rewrite(line), "_rw"))
+    split = rewritten.select(*cols, one(fields_of_rewrite(F.col("_rw"), line), "_p"))
+    ts = stamp_instant(F.get(F.col("_p"), 2))
+    if on_error == "fail":
+        ts = F.when(ts.isNotNull(), ts).otherwise(
+            F.raise_error(F.concat(F.lit("invalid logfile line: "), line)).cast("timestamp"))
+    stamped = split.select(*cols, "_p", one(ts, "_ts"))
+    parts = F.when(F.col("_ts").isNotNull(), F.col("_p"))
+    fields = stamped.select(*cols, *fields_from_parts(parts, F.col("_ts")))
     return fields.select("*", title_after_prefix(F.col("url")).alias("page"))
 
 

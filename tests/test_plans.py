@@ -21,7 +21,10 @@ def test_no_python_evaluation(spark, small_tables):
 def test_line_regex_evaluated_once(spark, small_tables):
     plan = physical(traffic.first_page_hits(spark, small_tables))
     holders = [line for line in plan.splitlines() if LOG_LINE_PATTERN[:40] in line]
-    assert len(holders) == 1 and "Generate" in holders[0]
+    # Only generators hold the pattern: the one rewrite per line, and the field stage whose exact
+    # path runs only for lines that contain the separator character.
+    assert holders and all("Generate" in line for line in holders)
+    assert sum(line.count("regexp_replace(") for line in holders) == 1
 
 
 def test_lookup_is_broadcast_and_log_not_shuffled_for_join(spark, small_tables):
