@@ -137,3 +137,32 @@ def test_sort_by_key_and_union(spark):
     both = union_inputs(a, b, a.limit(1))
     assert both.count() == 4
     assert [r.month for r in sort_by_key(both, "month").collect()] == ["2003-12", "2004-01", "2004-03", "2004-03"]
+
+
+def test_shuffle_join_path_equals_broadcast_path(spark, small_tables):
+    from loglens.plans.traffic import distinct_requests, valid_lines
+    from loglens.sources.lines import read_table
+
+    logs = read_table(spark, small_tables, "access_lines")
+    geo = read_table(spark, small_tables, "geo_lines")
+    reqs = distinct_requests(valid_lines(logs, "ip"))
+    lookup = lk.load_lookup(geo)
+    for how in ("left", "inner", "left_anti"):
+        small = lk.geolocate(reqs, lookup, how, lookup_line_count=geo.count())
+        big = lk.geolocate(reqs, lookup, how, lookup_line_count=geo.count(), broadcast_max_rows=0)
+        assert sorted(map(tuple, small.collect())) == sorted(map(tuple, big.collect())), how
+
+
+def test_bucketed_distinct_estimate_with_a_hot_key(spark):
+    from loglens.operators.ranking import approx_distinct_by
+
+    # Made-up rows: one group holds a third of all rows, over few distinct values.
+    rows = [("hot", f"v{i % 40}") for i in range(6000)] + [(f"g{i % 7}", f"w{i}") for i in range(12000)]
+    df = spark.createDataFrame(rows, "k string, v string")
+    got = {r.k: (r.distinct, r.n) for r in approx_distinct_by(df, ["k"], "v", buckets=64, rsd=0.02).collect()}
+    exact = {}
+    for k, v in rows:
+        exact.setdefault(k, set()).add(v)
+    for k, vals in exact.items():
+        assert got[k][1] == sum(1 for kk, _ in rows if kk == k)
+        assert abs(got[k][0] - len(vals)) <= 0.05 * len(vals)
