@@ -1,9 +1,8 @@
 """Iterative graph algorithms on DataFrames: PageRank and connected components.
 
-Both run a fixed number of unrolled steps per block and then cut the lineage with
+Both cut the lineage after each round or block of steps with
 ``DataFrame.checkpoint()`` (reliable storage under ``spark.checkpoint.dir``), so the plan never
-grows without bound and a lost executor only recomputes from the last checkpoint. Convergence is
-tested once per block with a single aggregate over two checkpointed versions.
+grows without bound and a lost executor only recomputes from the last checkpoint.
 
 Each step is a join of the edge list with the current per-node values and a partially aggregated
 ``groupBy`` on the destination, so a node with a huge in-degree still receives one row per task.
@@ -14,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.session import ensure_rdd_checkpoint_dir
+from loglens.session import ensure_rdd_checkpoint_dir, materialize
 
 
 def _nodes(edges: DataFrame, src: str, dst: str) -> DataFrame:
@@ -70,35 +69,35 @@ def pagerank(
             F.sum(F.abs(F.col("y") - F.col("_prev")))).first()[0]
         if delta is None or delta < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank still changes by {delta:g} after {done} steps; raise max_iter or tol")
     total = y.agg(F.sum("y")).first()[0]
     return y.select("node", (F.col("y") / F.lit(total)).alias("pagerank"))
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", block: int = 5,
-                         max_iter: int = 10_000) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``node, component``: the smallest node (by value order) of each node's component, edges
-    taken in both directions. Minimum labels propagate one hop per step until none changes."""
-    spark = edges.sparkSession
-    ensure_rdd_checkpoint_dir(spark)
+    taken in both directions.
+
+    Every node holds a label, at first itself. A round gives each node the smallest label of its
+    neighbours' labels, passes that on to the node its own label names, and replaces labels by
+    their labels, so the number of rounds grows with the logarithm of the longest chain. It ends
+    when a round changes nothing; labels only ever fall, so it always ends.
+    """
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
     both = e.union(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).filter(F.col("a") != F.col("b")).distinct()
-    both = both.checkpoint()
-    labels = _nodes(edges, src, dst).select("node", F.col("node").alias("label")).checkpoint()
-
-    def step(lab: DataFrame) -> DataFrame:
-        msgs = both.join(lab, both.a == lab.node).groupBy("b").agg(F.min("label").alias("_m"))
-        return lab.join(msgs, lab.node == msgs.b, "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_m"), F.col("label"))).alias("label"))
-
-    done = 0
-    while done < max_iter:
-        prev = labels
-        for _ in range(block):
-            labels = step(labels)
-        labels = labels.checkpoint()
-        done += block
-        changed = labels.join(prev.withColumnRenamed("label", "_p"), "node").filter(
-            F.col("label") != F.col("_p")).limit(1).count()
-        if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+    both = materialize(both)
+    labels = materialize(_nodes(edges, src, dst).select("node", F.col("node").alias("label")))
+    while True:
+        two_up = labels.select(F.col("node").alias("label"), F.col("label").alias("up"))
+        known = labels.join(two_up, "label").select("node", "label", "up")
+        nearest = (both.join(known.select(F.col("node").alias("a"), "up"), "a")
+                   .groupBy(F.col("b").alias("node")).agg(F.min("up").alias("low")))
+        told = known.join(nearest, "node", "left").select(
+            "node", "label", F.least("up", F.coalesce("low", "up")).alias("low"))
+        offers = told.select("node", "low", F.col("label").alias("was")).union(
+            told.select(F.col("label").alias("node"), "low", F.lit(None).cast(labels.schema["label"].dataType)))
+        labels = materialize(offers.groupBy("node").agg(F.min("low").alias("label"), F.max("was").alias("was")))
+        if labels.filter(F.col("label") != F.col("was")).isEmpty():
+            return labels.select("node", F.col("label").alias("component"))
+        labels = labels.select("node", "label")

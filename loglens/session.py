@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings the jobs are tuned for: adaptive execution re-plans joins and partition counts
 # from runtime sizes, and splits skewed shuffle partitions of sort-merge joins.
@@ -55,3 +55,10 @@ def ensure_rdd_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(f"{checkpoint_root(spark)}/loglens/rdd")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it in the shared checkpoint folder: later steps read it from
+    there, also after executors are lost."""
+    ensure_rdd_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()

@@ -83,3 +83,10 @@ def test_components_match_union_find(spark):
     df = spark.createDataFrame(pairs, "src string, dst string")
     got = {r.node: r.component for r in connected_components(df).collect()}
     assert got == {"a": "a", "b": "a", "c": "a", "m": "a", "n": "a", "x": "x", "y": "x", "z": "x", "q": "q"}
+
+
+def test_components_of_a_long_chain_take_few_rounds(spark):
+    n = 200
+    pairs = [(i, i + 1) for i in range(n)] + [(1000, 1001)]
+    got = {r.node: r.component for r in connected_components(spark.createDataFrame(pairs, "src long, dst long")).collect()}
+    assert got == {**{i: 0 for i in range(n + 1)}, 1000: 1000, 1001: 1000}
