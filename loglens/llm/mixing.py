@@ -116,6 +116,17 @@ def taken_times(rows: DataFrame, plan: DataFrame) -> DataFrame:
                     (F.col("whole") + (F.col("draw") <= F.col("below")).cast("int")).cast("long").alias("times")))
 
 
+def mixed(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0), ratio: float = 1.5, max_epochs: float = 2.0,
+          seed: int = 7, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """The mix itself: each row of ``docs`` as often as ``mix_sources`` says, maybe not at all."""
+    draw = _draw(id_col, seed)
+    rows = materialize(docs.select(F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"), draw))
+    plan = source_plan(rows, weights, ratio, max_epochs).select(F.col("source").alias("_source"), "whole", "below")
+    times = F.col("whole") + (F.col("_draw") <= F.col("below")).cast("int")
+    drawn = docs.withColumn("_draw", draw).join(plan, F.col(source_col).eqNullSafe(F.col("_source")))
+    return drawn.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), times.cast("int")))).select(docs.columns)
+
+
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents' mix with source weights 3, 1, 2 and so on, 1.5 times their words in all."""
     return mix_sources(spark.read.parquet(f"{tables_dir}/documents.parquet")).select(

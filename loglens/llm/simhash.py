@@ -131,6 +131,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, id_col
         F.col("id").alias(id_col), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def one_of_each(docs: DataFrame, shingle: int = 4, max_bits: int = 4, id_col: str = "doc_id",
+                text_col: str = "text") -> DataFrame:
+    """``docs`` with one document of each group of near-duplicates, that of the smallest id.
+
+    Documents are told apart by id and text, so rows that share only one of them are not lost: of
+    repeated rows one stays, and documents without an id stay if no near-duplicate has one.
+    """
+    key = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+    keyed = docs.withColumn("_key", key)
+    groups = near_duplicates(keyed, shingle, max_bits, "_key", text_col)
+    kept = groups.filter(F.col("_key") == F.col("component_id")).select("_key").distinct()
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose SimHash over 4-word shingles differs in at most 4 bits."""
     return near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"))
