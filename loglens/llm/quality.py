@@ -140,7 +140,7 @@ def train(docs: DataFrame, ratings: DataFrame, levels: int, id_col: str = "doc_i
         return pd.DataFrame({"weights": [weights.tobytes()], "cuts": [cuts.tolist()]})
 
     rows = rated.mapInArrow(features, "grade int, features binary").filter(F.length("features") > 0)
-    model = rows.groupBy(F.lit(0)).applyInPandas(fit, "weights binary, cuts array<double>").first()
+    model = rows.groupBy().applyInPandas(fit, "weights binary, cuts array<double>").first()
     return model and (np.frombuffer(model.weights, np.float32), np.array(model.cuts))
 
 
