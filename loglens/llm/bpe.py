@@ -9,7 +9,7 @@ up afterwards, so the cost of a corpus is close to the cost of splitting it.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -23,7 +23,9 @@ WORD = regex.compile(
 SHARED_CLASSES = regex.compile(
     r"[\0-\u0557\u058d-\u088e\u0890-\u0c5b\u0c5d-\u0cdb\u0cdd-\u208e\u20a0-\ua7cd\uab6e-\uffff\U0001f300-\U0001f64f]*")
 # Looked-up pre-tokens: longer ones are worked out each time, and a full table starts afresh.
-CACHED_CHARS, CACHED_WORDS = 64, 400_000
+CACHED_CHARS, CACHED_WORDS = 64, 1_000_000
+# Texts are worked on together up to so many characters.
+SOLVED_CHARS = 1 << 22
 NO_PAIR = np.iinfo(np.int32).max
 
 
@@ -85,7 +87,9 @@ class PairRanks:
         return np.where(self.keys[at] == keys, self.rank_of[at], NO_PAIR)
 
     def count(self, words: list[str]) -> np.ndarray:
-        raw = [w.encode("utf-8", "surrogatepass") for w in words]
+        if not words:
+            return np.zeros(0, np.int64)
+        raw = [w.encode() for w in words]
         size = np.array([len(b) for b in raw], np.int64)
         counts = np.zeros(len(raw), np.int64)
         sym = self.start[np.frombuffer(b"".join(raw), np.uint8)]
@@ -131,18 +135,27 @@ class WordTable:
         self.fixed = {s: of_special(i) for s, i in splitter.special.items()}
         self.known = dict(self.fixed)
 
-    def values(self, text: str) -> list:
-        words = self.splitter.words(text)
-        try:
-            return [self.known[w] for w in words]
-        except KeyError:
-            new = list({w for w in words if w not in self.known})
-        if len(self.known) + len(new) > CACHED_WORDS:
+    def values(self, texts: Iterable[str | None]) -> Iterator[list]:
+        """The values of each text's pre-tokens; unknown ones are solved for many texts at once."""
+        waiting, chars = [], 0
+        for text in texts:
+            waiting.append(self.splitter.words(text or ""))
+            chars += len(text or "")
+            if chars >= SOLVED_CHARS:
+                yield from self._solved(waiting)
+                waiting, chars = [], 0
+        yield from self._solved(waiting)
+
+    def _solved(self, texts: list[list[str]]) -> Iterator[list]:
+        if len(self.known) > CACHED_WORDS:
             self.known = dict(self.fixed)
-            new = list(set(words) - self.fixed.keys())
-        solved = dict(zip(new, self.solve(new)))
-        self.known.update((w, v) for w, v in solved.items() if len(w) <= CACHED_CHARS)
-        return [solved[w] if w in solved else self.known[w] for w in words]
+        new = list({w for words in texts for w in words if w not in self.known})
+        self.known.update(zip(new, self.solve(new)))
+        for words in texts:
+            yield [self.known[w] for w in words]
+        for word in new:
+            if len(word) > CACHED_CHARS:
+                del self.known[word]
 
 
 @lru_cache(maxsize=2)
@@ -159,6 +172,6 @@ def id_table(vocabulary: str) -> WordTable:
     splitter = Splitter(vocabulary)
 
     def ids(words: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in splitter.library.encode_batch(words, add_special_tokens=False)]
+        return [np.array(e.ids, "<u4").tobytes() for e in splitter.library.encode_batch_fast(words, add_special_tokens=False)]
 
     return WordTable(splitter, ids, lambda i: np.array([i], "<u4").tobytes())

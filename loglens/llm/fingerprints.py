@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# ASCII characters other than letters and digits.
+BETWEEN_WORDS = r"[\x00-/:-@\[-`{-\x7F]+"
 SAMPLES_PER_ROW = 4
 UNIT = 1 << 21
 
@@ -25,19 +27,19 @@ def _unit(h: Column, shift: int) -> Column:
     return (F.shiftrightunsigned(h, shift).bitwiseAND(F.lit(UNIT - 1)) + F.lit(0.5)) / F.lit(float(UNIT))
 
 
-def _packed(weight: Column, k: int) -> Column:
-    """Value (upper 31 bits) and sample (lower 32 bits) of a word; null if its weight is 0."""
+def _packed(log_weight: Column, k: int) -> Column:
+    """Value (upper 31 bits) and sample (lower 32 bits) of a word; null if it has no weight."""
     r, b = F.col(f"r{k}"), F.col(f"b{k}")
-    t = F.floor(F.ln(weight) / r + b)
+    t = F.floor(log_weight / r + b)
     value = F.greatest(F.lit(0.0), F.least(F.lit(127.9), F.col(f"c{k}") - r * (t - b + 1) + 96))
     sample = F.col("word").bitwiseXOR(t * F.lit(0x9E3779B9)).bitwiseAND(F.lit(0xFFFFFFFF))
-    return F.when(weight > 0, F.shiftleft(F.floor(value * (1 << 24)).cast("long"), 32).bitwiseOR(sample))
+    return F.when(log_weight.isNotNull(), F.shiftleft(F.floor(value * (1 << 24)).cast("long"), 32).bitwiseOR(sample))
 
 
 def sample_texts(rows: DataFrame, text_cols: list[str], samples: int = 64) -> DataFrame:
     """``rows`` with each of ``text_cols`` replaced by its samples, an array of ``samples`` numbers.
 
-    Words are runs of letters and digits, lower-cased; a text without any, or a null one, has the
+    Words lie between ASCII white space and punctuation and are lower-cased; a text without any, or a null one, has the
     single word "". So all such texts are alike, and equal texts always have equal samples. Each
     row, repeated or not, gives one row, with its other columns, null or not, as they are.
 
@@ -49,10 +51,12 @@ def sample_texts(rows: DataFrame, text_cols: list[str], samples: int = 64) -> Da
                       for i, c in enumerate(text_cols)))
     words = rows.withColumn("_row", F.monotonically_increasing_id()).select(*keys, "_row", F.explode(texts).alias("t"))
     words = words.select(*keys, "_row", F.col("t.which").alias("which"),
-                         F.explode(F.split(F.lower("t.text"), r"[^\p{L}\p{N}]+")).alias("word"))
+                         F.explode(F.split(F.lower("t.text"), BETWEEN_WORDS)).alias("word"))
     keys = [*keys, "_row"]
     weights = words.groupBy(*keys, F.xxhash64("word").alias("word")).agg(
-        *(F.sum((F.col("which") == i).cast("long")).alias(f"w{i}") for i in range(len(text_cols))))
+        *(F.sum((F.col("which") == i).cast("long")).alias(f"n{i}") for i in range(len(text_cols))))
+    # The logarithm of 0 occurrences is null.
+    weights = weights.select(*keys, "word", *(F.ln(f"n{i}").alias(f"w{i}") for i in range(len(text_cols))))
     blocks = weights.select("*", F.explode(F.sequence(F.lit(0), F.lit(samples // SAMPLES_PER_ROW - 1))).alias("block"))
     hashed = blocks.select("*", *(F.xxhash64("word", F.col("block") * SAMPLES_PER_ROW + k, F.lit(s)).alias(f"h{s}{k}")
                                   for k in range(SAMPLES_PER_ROW) for s in range(2)))

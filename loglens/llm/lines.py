@@ -21,9 +21,13 @@ LEADING, STRIDES = 3, 4
 FEWEST_TOKENS, FEWEST_TO_VARY = 3, 8
 
 
-def template_keys(line: Column) -> Column:
+def tokens_of(line: Column) -> Column:
+    """The line's tokens between spaces, with each number as the same wildcard."""
+    return F.split(F.regexp_replace(line, "[0-9]+", "*"), " ")
+
+
+def template_keys(tokens: Column) -> Column:
     """Hashes of the templates that a line may come from; none for a line of few tokens."""
-    tokens = F.split(F.trim(F.regexp_replace(line, r"\S*[0-9]\S*", "*")), r"\s+")
     n = F.size(tokens)
 
     def varied(stride: int) -> Column:
@@ -49,7 +53,10 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = 5, id_col: str =
     docs = docs.drop("n_lines", "n_dropped")
     key = F.xxhash64(F.col(id_col), F.col(text_col)).alias("_key")
     lines = docs.select(F.col(id_col).alias("id"), key, F.posexplode(F.split(text_col, "\n")).alias("line_no", "line"))
-    keys = lines.select("id", "_key", "line_no", F.explode(template_keys(F.col("line"))).alias("template"))
+    # The generator keeps the tokens from being worked out again for each use.
+    lines = lines.select("id", "_key", "line_no", F.explode(F.array(tokens_of(F.col("line")))).alias("tokens"))
+    lines = materialize(lines.select("id", "_key", "line_no", template_keys(F.col("tokens")).alias("templates")))
+    keys = lines.select("id", "_key", "line_no", F.explode("templates").alias("template"))
     place = F.struct("id", "_key", "line_no")
     # A template counts once per document: by its first line there.
     once = keys.groupBy("template", "id", "_key").agg(F.min("line_no").alias("line_no"))

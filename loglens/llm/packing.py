@@ -109,8 +109,9 @@ def pack_documents(docs: DataFrame, vocabulary_file: str, capacity: int = 2048,
         id_type = None
         for batch in batches:
             id_type = batch.column(0).type
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = b"".join(table.values(text.as_py() or "")) + end
+            texts = table.values(t.as_py() for t in batch.column(1))
+            for doc, words in zip(batch.column(0).to_pylist(), texts):
+                ids = b"".join(words) + end
                 n = len(ids) // 4
                 first = n % capacity or capacity
                 cuts = [0, *range(first, n + 1, capacity)]

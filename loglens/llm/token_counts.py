@@ -27,8 +27,7 @@ def count_tokens(docs: DataFrame, vocabulary_file: str, limit: int = 1024, id_co
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = count_table(vocabulary.value)
         for batch in batches:
-            texts = batch.column(1)
-            n = [sum(table.values(t.as_py() or "")) for t in texts]
+            n = [sum(counts) for counts in table.values(t.as_py() for t in batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(n, pa.int64())],
                                              ["id", "n_bytes", "n_tokens"])
 
