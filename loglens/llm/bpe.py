@@ -149,7 +149,7 @@ class WordTable:
     def _solved(self, texts: list[list[str]]) -> Iterator[list]:
         if len(self.known) > CACHED_WORDS:
             self.known = dict(self.fixed)
-        new = list({w for words in texts for w in words if w not in self.known})
+        new = list(set().union(*texts).difference(self.known))
         self.known.update(zip(new, self.solve(new)))
         for words in texts:
             yield [self.known[w] for w in words]
