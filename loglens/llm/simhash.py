@@ -101,7 +101,10 @@ def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     rows = rows.filter("n > 1").drop("n").withColumn("near", within(F.col("fingerprint"), F.col("first"), max_bits))
     rows = materialize(rows)
     a, b = rows.alias("a"), rows.filter("fingerprint != first").alias("b")
-    pairs = a.join(b, (F.col("a.table") == F.col("b.table")) & (F.col("a.bits") == F.col("b.bits"))
+    x = F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))
+    # Close pairs share several keys; the first of them counts.
+    first_shared = F.coalesce(*(F.when(x.bitwiseAND(F.lit(p | q)) == 0, k) for k, (p, q) in enumerate(combinations(masks, 2))))
+    pairs = a.join(b, (F.col("a.table") == F.col("b.table")) & (F.col("a.bits") == F.col("b.bits")) & (first_shared == F.col("a.table"))
                    & (F.col("a.fingerprint") < F.col("b.fingerprint")) & ~(F.col("a.near") & F.col("b.near"))
                    & within(F.col("a.fingerprint"), F.col("b.fingerprint"), max_bits))
     return rows.filter("near and fingerprint != first").select(F.col("first").alias("src"), F.col("fingerprint").alias("dst")).union(
