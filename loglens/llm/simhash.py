@@ -85,6 +85,26 @@ def within(a: Column, b: Column, max_bits: int) -> Column:
     return reduce(Column.__or__, [chain(s, 3) for s in range(n)]) & (F.bit_count(x) <= max_bits)
 
 
+def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The links of a task that connect what earlier ones do not: fewer than it has fingerprints."""
+    parent: dict[int, int] = {}
+
+    def root(x: int) -> int:
+        while (up := parent.get(x, x)) != x:
+            parent[x] = x = parent.get(up, up)
+        return x
+
+    for batch in batches:
+        kept = []
+        for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            ra, rb = root(a), root(b)
+            if ra != rb:
+                parent[ra] = rb
+                kept.append((a, b))
+        if kept:
+            yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*kept))], ["src", "dst"])
+
+
 def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     """``src, dst``: links between distinct fingerprints within ``max_bits``, enough of them to
     connect all that are connected.
@@ -107,8 +127,8 @@ def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     pairs = a.join(b, (F.col("a.table") == F.col("b.table")) & (F.col("a.bits") == F.col("b.bits")) & (first_shared == F.col("a.table"))
                    & (F.col("a.fingerprint") < F.col("b.fingerprint")) & ~(F.col("a.near") & F.col("b.near"))
                    & within(F.col("a.fingerprint"), F.col("b.fingerprint"), max_bits))
-    return rows.filter("near and fingerprint != first").select(F.col("first").alias("src"), F.col("fingerprint").alias("dst")).union(
-        pairs.select("a.fingerprint", "b.fingerprint"))
+    stars = rows.filter("near and fingerprint != first").select(F.col("first").alias("src"), F.col("fingerprint").alias("dst"))
+    return stars.union(pairs.select(F.col("a.fingerprint").alias("src"), F.col("b.fingerprint").alias("dst")).mapInArrow(_forest, "src long, dst long"))
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, id_col: str = "doc_id",
