@@ -14,9 +14,10 @@ NON_LETTER_PATTERN = "[^\\p{L}]"
 def words_of(text: Column) -> Column:
     """Array of the normalised words of a line: tokens lower-cased, non-letters deleted.
 
-    A token with no letters becomes the empty word ''.
+    A token with no letters becomes the empty word ''. Lower-casing is per character: a capital
+    sigma always becomes the same letter, also at the end of a word.
     """
-    tokens = F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
+    tokens = F.regexp_extract_all(F.lower(F.replace(text, F.lit("Σ"), F.lit("σ"))), F.lit(TOKEN_PATTERN), 0)
     return F.transform(tokens, lambda t: F.regexp_replace(t, NON_LETTER_PATTERN, ""))
 
 

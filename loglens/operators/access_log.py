@@ -63,7 +63,7 @@ def parse_access_log(lines: DataFrame, line_col: str = "line", on_error: str = "
     ts = stamp_instant(F.get(F.col("_p"), 2))
     if on_error == "fail":
         ts = F.when(ts.isNotNull(), ts).otherwise(
-            F.raise_error(F.concat(F.lit("invalid logfile line: "), line)).cast("timestamp"))
+            F.raise_error(F.concat(F.lit("not in the access-log format: "), line)).cast("timestamp"))
     stamped = split.select(*cols, "_p", one(ts, "_ts"))
     parts = F.when(F.col("_ts").isNotNull(), F.col("_p"))
     fields = stamped.select(*cols, *fields_from_parts(parts, F.col("_ts")))
@@ -84,7 +84,7 @@ def require_well_formed(parsed: DataFrame) -> DataFrame:
     """
     guard = F.when(
         F.col("is_valid"), F.lit(True)
-    ).otherwise(F.raise_error(F.concat(F.lit("invalid logfile line: "), F.col("line"))))
+    ).otherwise(F.raise_error(F.concat(F.lit("not in the access-log format: "), F.col("line"))))
     return parsed.filter(guard)
 
 

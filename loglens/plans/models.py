@@ -90,22 +90,19 @@ def monthly_count_forecast(spark: SparkSession, tables_dir: str, horizon: int =
     return pred.select("month", F.exp("prediction").alias("forecast")).orderBy("month")
 
 
-def book_topics(spark: SparkSession, tables_dir: str, k: int = 5, vocab_size: int = 2000, seed: int = 7) -> DataFrame:
-    """Topic mixture of every book from an LDA model over the ``vocab_size`` most frequent words.
+def book_topics(spark: SparkSession, tables_dir: str, k: int = 5, features: int = 4096, seed: int = 7) -> DataFrame:
+    """Topic mixture of every book from an LDA model over all its words.
 
-    Per-book count vectors are assembled from (book, word index, count) rows, so a vector never
-    holds more than ``vocab_size`` entries whatever the book's length. Returns ``path, topics``.
+    Words are hashed into ``features`` counts, so a book's vector has the same length however large
+    the corpus's vocabulary; every round uses every book. Returns ``path, topics``.
     """
     counts = bk.word_counts_per_book(spark, tables_dir).filter(F.col("word") != "")
-    vocab = counts.groupBy("word").agg(F.sum("n").alias("total")).orderBy(
-        F.col("total").desc(), F.col("word")).limit(vocab_size)
-    vocab = vocab.withColumn("idx", (F.row_number().over(Window.orderBy(F.col("total").desc(), "word")) - 1))
-    size = vocab_size
-    per_book = counts.join(F.broadcast(vocab.select("word", "idx")), "word").groupBy("path").agg(
+    hashed = counts.groupBy("path", F.pmod(F.xxhash64("word"), F.lit(features)).alias("idx")).agg(F.sum("n").alias("n"))
+    per_book = hashed.groupBy("path").agg(
         F.map_from_entries(F.collect_list(F.struct("idx", F.col("n").cast("double")))).alias("_m"))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.coalesce(F.col("_m")[i], F.lit(0.0)))
+    dense = F.transform(F.sequence(F.lit(0), F.lit(features - 1)), lambda i: F.coalesce(F.col("_m")[i], F.lit(0.0)))
     docs = per_book.select("path", array_to_vector(dense).alias("features")).cache()
-    model = LDA(k=k, maxIter=30, seed=seed, featuresCol="features").fit(docs)
+    model = LDA(k=k, maxIter=30, seed=seed, featuresCol="features", subsamplingRate=1.0).fit(docs)
     return model.transform(docs).select("path", vector_to_array("topicDistribution").alias("topics"))
 
 
@@ -114,7 +111,7 @@ def word_embeddings(spark: SparkSession, tables_dir: str, size: int = 32, min_co
     """A vector per word occurring at least ``min_count`` times, learned by Word2Vec with each line's
     non-empty words as one sentence. Returns ``word, vector``."""
     lines = bk._books(spark, tables_dir).select(
-        F.filter(words_of(F.col("text")), lambda w: w != "").alias("words")).filter(F.size("words") > 1)
+        F.filter(words_of(F.col("text")), lambda w: w != "").alias("words")).filter(F.size("words") > 0)
     model = Word2Vec(vectorSize=size, minCount=min_count, seed=seed, inputCol="words", outputCol="v",
                      maxIter=1, numPartitions=spark.sparkContext.defaultParallelism).fit(lines)
     return model.getVectors().select("word", vector_to_array("vector").alias("vector"))

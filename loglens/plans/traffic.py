@@ -18,7 +18,7 @@ from loglens.functions.logline import digits_to_long, referrer_host, search_term
 from loglens.operators import access_log as al
 from loglens.operators import lookup as lk
 from loglens.operators.ranking import count_by, sort_by_count, top_n_by_count
-from loglens.sources.lines import read_table, spread_small_input
+from loglens.sources.lines import read_table
 
 MAIN_PAGE = "Main_Page"
 KEY = al.KEY
@@ -147,7 +147,7 @@ def sessionize_requests(logs: DataFrame, gap_seconds: int = 1800) -> DataFrame:
 # --------------------------------------------------------------------------------------------
 
 def _logs(spark: SparkSession, d: str) -> DataFrame:
-    return spread_small_input(read_table(spark, d, "access_lines"), *KEY)
+    return read_table(spark, d, "access_lines")
 
 
 def _geo(spark: SparkSession, d: str) -> DataFrame:

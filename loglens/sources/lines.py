@@ -29,23 +29,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread_small_input(df: DataFrame, *keys: str) -> DataFrame:
-    """Spread an input that has fewer scan splits than the session has cores.
-
-    Parsing lines is CPU-bound and runs where the scan runs. A large input has far more splits
-    than cores and is returned unchanged (no shuffle). A small input stored in one or a few
-    unsplittable row groups would leave most cores idle, so its rows are spread over
-    ``defaultParallelism`` partitions first; that shuffle is bounded by the small input's size.
-    With ``keys`` the rows are hash-partitioned on them, so a later de-duplication or aggregation
-    on those keys needs no further shuffle.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys) if keys else df.repartition(cores)
-
-
 def read_text_lines(
     spark: SparkSession, paths: str | Sequence[str], line_col: str = "line", keep_cr: bool = True
 ) -> DataFrame:

@@ -89,12 +89,12 @@ def start_requests_per_minute(stream: DataFrame, checkpoint: str, sink: str, del
 
     Copies share ``ts``, so de-duplicating within the same watermark is exact for every request
     that is counted; requests older than the watermark are dropped as late. Spark treats an event
-    time equal to the watermark as late, so the delay is one microsecond longer than ``delay``:
+    time equal to the watermark as late, so the delay is one millisecond (its resolution) longer than ``delay``:
     a request exactly ``delay`` older than the newest earlier one still counts.
     """
     reqs = al.parse_access_log(stream.select(*KEY, "line")).filter("is_valid").select(*KEY, "ts")
     counts = (
-        reqs.withWatermark("ts", f"{delay} 1 microsecond")
+        reqs.withWatermark("ts", f"{delay} 1 millisecond")
         .dropDuplicatesWithinWatermark(KEY)
         .groupBy(F.window("ts", "1 minute"))
         .agg(F.count(F.lit(1)).alias("n"))

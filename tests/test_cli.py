@@ -73,11 +73,11 @@ def test_monthly_counts_and_top_words(spark, small_tables, text_inputs, tmp_path
 
 
 def test_fail_on_malformed_quotes_line(spark, text_inputs, tmp_path):
-    with pytest.raises(Exception, match="invalid logfile line"):
+    with pytest.raises(Exception, match="not in the access-log format"):
         cli.main(["requests_by_country", "--logs", text_inputs["logs"], "--lookup", text_inputs["lookup"],
                   "--out", str(tmp_path / "fail"), "--on-error", "fail"])
 
 
 def test_fail_mode_for_hit_jobs(spark, text_inputs, tmp_path):
-    with pytest.raises(Exception, match="invalid logfile line"):
+    with pytest.raises(Exception, match="not in the access-log format"):
         cli.main(["first_page_hits", "--logs", text_inputs["logs"], "--out", str(tmp_path / "f1"), "--on-error", "fail"])

@@ -61,7 +61,7 @@ def test_book_topics_are_distributions(spark, small_tables):
 def test_word_embeddings_cover_exactly_the_frequent_words(spark, small_tables):
     got = models.word_embeddings(spark, small_tables, size=8, min_count=5).collect()
     lines = read_table(spark, small_tables, "book_lines").select(
-        F.filter(words_of(F.col("text")), lambda w: w != "").alias("w")).filter(F.size("w") > 1)
+        F.filter(words_of(F.col("text")), lambda w: w != "").alias("w"))
     counts = {}
     for r in lines.collect():
         for w in r.w:

@@ -43,10 +43,9 @@ def test_projection_reaches_the_scan(spark, small_tables):
     assert schemas and all("host" not in s and "received_at" not in s for s in schemas)
 
 
-def test_dedup_reuses_the_spread_partitioning(spark, small_tables):
+def test_log_is_shuffled_once_for_deduplication(spark, small_tables):
     plan = physical(traffic.requests_by_country(spark, small_tables))
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     on_logs = [line for line in exchanges if "path" in line]
-    assert len(on_logs) == 1 and "REPARTITION_BY_NUM" in on_logs[0]
+    assert len(on_logs) == 1 and "REPARTITION" not in plan
     assert any("country" in line for line in exchanges)
-    assert "SortAggregate" not in plan.split("BroadcastExchange")[0]

@@ -63,3 +63,8 @@ def test_month_field_index_and_keep_empty(spark):
     books = spark.createDataFrame([("b", 1, "A 1 a")], "path string, line_no bigint, text string")
     assert {(r.word, r.n) for r in word_counts_of(books).collect()} == {("a", 2), ("", 1)}
     assert {(r.word, r.n) for r in word_counts_of(books, keep_empty=False).collect()} == {("a", 2)}
+
+
+def test_lower_casing_is_per_character(spark):
+    row = spark.createDataFrame([("ΟΔΟΣ Straße ÀB",)], "text string").select(words_of("text").alias("w")).first()
+    assert row.w == ["οδοσ", "straße", "àb"]
