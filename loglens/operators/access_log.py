@@ -75,19 +75,6 @@ def split_malformed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return parsed.filter(F.col("is_valid")), parsed.filter(~F.col("is_valid"))
 
 
-def require_well_formed(parsed: DataFrame) -> DataFrame:
-    """Keep every row of a parsed table, but fail the job on the first malformed line, quoting it.
-
-    The check is a filter that passes every valid row. A later filter on ``is_valid`` may be
-    evaluated first and hide malformed rows from it; to check every line whatever follows, parse
-    with ``parse_access_log(lines, on_error="fail")`` instead.
-    """
-    guard = F.when(
-        F.col("is_valid"), F.lit(True)
-    ).otherwise(F.raise_error(F.concat(F.lit("not in the access-log format: "), F.col("line"))))
-    return parsed.filter(guard)
-
-
 def requests(lines: DataFrame, *fields: str) -> DataFrame:
     """Valid requests with the chosen parsed or raw fields, one row per ``(path, line_no)``.
 

@@ -120,7 +120,7 @@ def test_split_malformed_partitions_rows(spark):
 
 def test_require_well_formed_quotes_the_bad_line(spark):
     df = spark.createDataFrame([("p", 1, BASE), ("p", 2, "bad line 42")], "path string, line_no bigint, line string")
-    checked = al.require_well_formed(al.parse_access_log(df)).filter(F.col("page") == "nothing")
+    checked = al.parse_access_log(df, on_error="fail").filter(F.col("page") == "nothing")
     with pytest.raises(Exception, match="bad line 42"):
         checked.collect()
 
