@@ -4,8 +4,8 @@ The stream is the raw access-line table arriving in delivery order. Redelivered
 are identical in every column, including the delivery time ``received_at``, so keeping one copy
 needs state only until the watermark on the delivery time passes: ``dropDuplicatesWithinWatermark``
 keyed by ``(path, line_no)`` holds a key for the watermark delay and then forgets it. Archive
-backfill rows have no delivery time and arrive last; they are given the arrival time
-``BACKFILL_ARRIVAL`` so they sort after every shipped row.
+backfill rows have no delivery time and may arrive at any point; they do not move the watermark, and
+their keys stay in state, which therefore holds as many keys as the archive has lines.
 
 Every query checkpoints its progress and state; restarting it with the same checkpoint folder
 resumes after the last committed micro-batch. Sinks are either Spark's exactly-once file sink or
@@ -14,7 +14,7 @@ the append-only changelog in :mod:`loglens.streaming.changelog`.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -32,9 +32,6 @@ ACCESS_LINE_SCHEMA = StructType([
     StructField("received_at", TimestampType()),
 ])
 
-# Arrival time given to backfill rows, which have no delivery time and come after all others.
-BACKFILL_ARRIVAL = "9999-12-31 00:00:00"
-
 KEY = al.KEY
 
 
@@ -46,18 +43,13 @@ def line_stream(spark: SparkSession, folder: str, files_per_trigger: int | None
     return reader.parquet(folder)
 
 
-def arrival(col: str = "received_at") -> Column:
-    return F.coalesce(F.col(col), F.lit(BACKFILL_ARRIVAL).cast("timestamp"))
-
-
 def deduplicated(stream: DataFrame, delay: str = "1 hour") -> DataFrame:
     """One row per ``(path, line_no)``: copies share their delivery time, so state is kept only
-    until the delivery-time watermark moves ``delay`` past it."""
-    return (
-        stream.withColumn("_arrival", arrival())
-        .withWatermark("_arrival", delay)
-        .dropDuplicatesWithinWatermark(KEY)
-    )
+    until the delivery-time watermark moves ``delay`` past it. Backfill rows, which have none, are
+    told apart by their key alone."""
+    shipped = stream.filter(F.col("received_at").isNotNull()).withWatermark("received_at", delay)
+    backfill = stream.filter(F.col("received_at").isNull())
+    return shipped.dropDuplicatesWithinWatermark(KEY).union(backfill.dropDuplicates(KEY))
 
 
 def _writer(df: DataFrame, checkpoint: str, mode: str, trigger_once: bool):
@@ -72,7 +64,7 @@ def start_requests_by_country(stream: DataFrame, lookup: DataFrame, checkpoint:
     The static lookup is broadcast to the stream only when ``lookup_line_count`` (the lookup
     file's line count) is within the broadcast bound; otherwise each micro-batch joins by shuffle.
     """
-    reqs = al.parse_access_log(deduplicated(stream).select(*KEY, "line", "_arrival")).filter("is_valid")
+    reqs = al.parse_access_log(deduplicated(stream).select(*KEY, "line")).filter("is_valid")
     matched = lk.geolocate(reqs, lookup, "inner", lookup_line_count=lookup_line_count)
     counts = matched.groupBy("country").agg(F.count(F.lit(1)).alias("n"))
     return _writer(counts, checkpoint, "update", available_now).foreachBatch(
@@ -146,7 +138,7 @@ def first_page_hits_result(spark: SparkSession, state: str) -> DataFrame:
 def start_quarantine_malformed(stream: DataFrame, checkpoint: str, sink: str,
                                available_now: bool = False) -> StreamingQuery:
     """Append each malformed line once to a Parquet quarantine folder (exactly-once file sink)."""
-    bad = al.parse_access_log(deduplicated(stream)).filter(~F.col("is_valid")).select(*al.RAW_COLUMNS)
+    bad = deduplicated(al.parse_access_log(stream).filter(~F.col("is_valid")).select(*al.RAW_COLUMNS))
     return _writer(bad, checkpoint, "append", available_now).format("parquet").option("path", sink).start()
 
 
