@@ -14,19 +14,23 @@ from pyspark.sql import functions as F
 
 # The accepted line shape, anchored at the start of the line (text after the agent is ignored):
 #   client ident user [dd/MMM/yyyy:HH:mm:ss +hhmm] "request" status bytes "referrer" "agent"
-# client is digits, dots or parentheses; request and referrer are the text up to the next quote;
-# the agent runs from its opening quote to the last quote of the line. Referrer and agent are
+# client is digits, dots or parentheses. Request and referrer may hold quotes themselves, plain or
+# after a backslash: the request ends at the first quote that a status and a byte token follow, the
+# referrer at the first quote that the agent's opening quote follows, or else at the next quote.
+# The agent runs from its opening quote to the last quote of the line. Referrer and agent are
 # optional but the single spaces around them are not, so a line that ends right after the byte
 # count is rejected. Possessive quantifiers never backtrack into a token, which keeps the match
 # linear in the line length.
 # Groups: 1 client, 2 stamp, 3 request, 4 status, 5 byte token, 6 quoted referrer (with quotes),
-# 7 referrer text, 8 quoted agent (with quotes).
+# 7 or 8 referrer text, 9 quoted agent (with quotes).
 LOG_LINE_PATTERN = (
     r"(?s)^([0-9.()]++) [^ ]++ [^ ]++ "
     r"\[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\] "
-    r'"([^"]*+)" ([0-9]++) ([^ ]++) ((?:"([^"]*+)")?) ((?:".*")?)'
+    r'"((?:[^"]++|"(?! [0-9]++ [^ ]++ ))*+)" ([0-9]++) ([^ ]++) '
+    r'((?:"((?:[^"]++|"(?! "))*+)"(?= ")|"([^"]*+)")?) ((?:".*")?)'
 )
-_FIELDS = 8
+# The groups that make up each field; of several, at most one took part in the match.
+_FIELD_GROUPS = [(1,), (2,), (3,), (4,), (5,), (6,), (7, 8), (9,)]
 _SEP = "\u0000"
 
 # Parse format of the bracketed stamp; the offset keeps the instant exact.
@@ -39,7 +43,7 @@ _MONTHS = "janfebmaraprmayjunjulaugsepoctnovdec"
 def line_rewrite(line: Column) -> Column:
     """The line rewritten by the one regex match into NUL-separated fields (NUL first), or the
     unchanged line when it does not match."""
-    replacement = _SEP + _SEP.join(f"${i}" for i in range(1, _FIELDS + 1))
+    replacement = _SEP + _SEP.join("".join(f"${g}" for g in groups) for groups in _FIELD_GROUPS)
     return F.regexp_replace(line, F.lit(LOG_LINE_PATTERN + ".*$"), F.lit(replacement))
 
 
@@ -48,20 +52,14 @@ def fields_of_rewrite(rewritten: Column, line: Column) -> Column:
     match. A line that itself contains a NUL character is matched again field by field, so the
     result never depends on the separator. ``rewritten`` must be a column computed once."""
     has_sep = F.instr(line, _SEP) > 0
-    slow = F.array(F.lit(""), *[F.regexp_extract(line, LOG_LINE_PATTERN, i) for i in range(1, _FIELDS + 1)])
+    slow = F.array(F.lit(""), *[F.concat(*[F.regexp_extract(line, LOG_LINE_PATTERN, g) for g in groups])
+                                for groups in _FIELD_GROUPS])
     return (
         F.when(~has_sep & rewritten.startswith(_SEP), F.split(rewritten, _SEP, -1))
         .when(has_sep & line.rlike(LOG_LINE_PATTERN), slow)
     )
 
 
-def _split_fields(line: Column) -> Column:
-    """:func:`fields_of_rewrite` as one expression: the rewrite is bound once as a lambda variable
-    (used directly in both the test and the result of a CASE, the regex would run twice, because
-    common-subexpression elimination does not reach into conditional branches)."""
-    return F.element_at(F.transform(F.array(line_rewrite(line)), lambda rw: fields_of_rewrite(rw, line)), 1)
-
-
 def stamp_to_iso(ts_raw: Column) -> tuple[Column, Column, Column]:
     """(ts_iso, log_date, log_time) built from the stamp text, so the line's own offset is kept.
 
@@ -102,13 +100,6 @@ def request_url(request: Column) -> Column:
     return F.regexp_extract(request, r"^[^ ]*+ ([^ ]*+) ", 1)
 
 
-def line_fields(line: Column) -> Column:
-    """Array of the captured fields of a well-shaped line (1: client, 2: stamp, 3: request,
-    4: status, 5: byte token, 6: quoted referrer, 7: referrer text, 8: quoted agent), else NULL.
-    The stamp is not yet checked. Compute it once and derive the other fields from it."""
-    return _split_fields(line)
-
-
 def stamp_instant(ts_raw: Column) -> Column:
     """The instant of a bracketed stamp, or NULL when it is not a real date-time."""
     return F.try_to_timestamp(ts_raw, F.lit(STAMP_FORMAT))

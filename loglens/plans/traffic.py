@@ -115,8 +115,7 @@ def audit(logs: DataFrame, geo: DataFrame, lookup_rows: int | None = None) -> Da
 
     Both inputs are reduced to one-row aggregates and combined by a union and a sum.
     """
-    lines = logs.select(*KEY, "line").distinct()
-    parsed = al.parse_access_log(lines)
+    parsed = al.parse_access_log(logs.select(*KEY, "line")).select(*KEY, "ip", "is_valid").distinct()
     hits = lk.load_lookup(geo).select("ip", F.lit("hit").alias("country"))
     joined = lk.geolocate(parsed, hits, "left", default="", lookup_line_count=lookup_rows).withColumn(
         "_hit", F.when(F.col("country") == "hit", F.lit(True)))
@@ -394,17 +393,16 @@ def response_size_percentiles(spark: SparkSession, tables_dir: str, accuracy: in
 def top_referrer_hosts(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` hosts referring the most requests."""
     host = referrer_host(F.col("referrer"))
-    reqs = distinct_requests(valid_lines(_logs(spark, tables_dir), "referrer", where=host.isNotNull()))
-    hosts = reqs.select(referrer_host(F.col("referrer")).alias("referrer_host"))
+    lines = valid_lines(_logs(spark, tables_dir), "referrer", where=host.isNotNull())
+    hosts = distinct_requests(lines.select(*KEY, host.alias("referrer_host")))
     return top_n_by_count(count_by(hosts, "referrer_host"), "referrer_host", n)
 
 
 def referral_edges(logs: DataFrame) -> DataFrame:
     """Page-to-page moves: (src_page from the referrer, dst_page) with request counts."""
     src = title_after_prefix(F.col("referrer"))
-    reqs = distinct_requests(valid_lines(logs, "referrer", "page",
-                                         where=src.isNotNull() & F.col("page").isNotNull()))
-    edges = reqs.select(title_after_prefix(F.col("referrer")).alias("src_page"), F.col("page").alias("dst_page"))
+    lines = valid_lines(logs, "referrer", "page", where=src.isNotNull() & F.col("page").isNotNull())
+    edges = distinct_requests(lines.select(*KEY, src.alias("src_page"), F.col("page").alias("dst_page")))
     return count_by(edges, "src_page", "dst_page")
 
 
@@ -421,8 +419,8 @@ def top_user_agents(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFr
 
 def top_search_terms(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` most frequent on-site search terms."""
-    reqs = distinct_requests(valid_lines(_logs(spark, tables_dir), "url", where=F.instr(F.col("url"), "search=") > 0))
-    terms = reqs.select(search_term(F.col("url")).alias("term"))
+    lines = valid_lines(_logs(spark, tables_dir), "url", where=F.instr(F.col("url"), "search=") > 0)
+    terms = distinct_requests(lines.select(*KEY, search_term(F.col("url")).alias("term")))
     return top_n_by_count(count_by(terms, "term"), "term", n)
 
 
@@ -541,22 +539,28 @@ def daily_country_counts_incremental(spark: SparkSession, tables_dir: str, root:
     """Requests per (local day, country), kept in a stored table merged delivery batch by batch.
 
     A delivery batch is one UTC day of ``received_at``; backfill rows (no delivery time) are the
-    last batch. Pending batches are merged in ``merges`` groups of consecutive days; each merge
-    counts only requests not stored yet, so copies that span batches count once and re-running
-    the job resumes after the last committed batch. ``root`` is the stored table's folder (a new
-    one under the checkpoint root by default).
+    last batch. A backlog is merged in at most ``merges`` groups of consecutive days; each merge
+    counts only requests not stored yet, so copies that span batches count once, a re-run resumes
+    after the last committed batch, and lines that reach a merged day later are added by the next
+    run. ``root`` is the stored table's folder (a new one under the checkpoint root by default).
     """
+    from loglens.session import new_work_dir
+
+    logs, geo, bound = _logs_geo(spark, tables_dir)
+    store = root or new_work_dir(spark, "daily_country_counts")
+    return merged_daily_counts(logs, geo, bound, store, merges)
+
+
+def merged_daily_counts(logs: DataFrame, geo: DataFrame, lookup_rows: int | None, root: str, merges: int) -> DataFrame:
+    """Bring the table stored at ``root`` up to date with ``logs`` and return it."""
     import datetime as dt
     import math
 
     from loglens.operators.incremental import run_incremental
-    from loglens.session import new_work_dir
 
-    logs, geo, bound = _logs_geo(spark, tables_dir)
-    lookup = lk.load_lookup(geo)
-    days = [r.d.isoformat() for r in logs.select(F.to_date("received_at").alias("d")).filter(
-        F.col("d").isNotNull()).distinct().orderBy("d").collect()]
-    batch_ids = days + [BACKFILL_BATCH]
+    spark, lookup = logs.sparkSession, lk.load_lookup(geo)
+    per_day = logs.groupBy(F.to_date("received_at").alias("day")).count().orderBy(F.col("day").asc_nulls_last())
+    batches = {r.day.isoformat() if r.day else BACKFILL_BATCH: r["count"] for r in per_day.collect()}
 
     def requests_of(group):
         cond = F.lit(False)
@@ -564,16 +568,16 @@ def daily_country_counts_incremental(spark: SparkSession, tables_dir: str, root:
         if dated:
             lo = dt.datetime.combine(min(dated), dt.time())
             hi = dt.datetime.combine(max(dated) + dt.timedelta(days=1), dt.time())
-            cond = cond | ((F.col("received_at") >= F.lit(lo)) & (F.col("received_at") < F.lit(hi)))
+            cond = cond | ((F.col("received_at") >= F.lit(lo)) & (F.col("received_at") < F.lit(hi))
+                           & F.to_date("received_at").isin(dated))
         if BACKFILL_BATCH in group:
             cond = cond | F.col("received_at").isNull()
         lines = valid_lines(logs.filter(cond), "ip", "log_date")
-        located = lk.geolocate(lines, lookup, "left", lookup_line_count=bound)
+        located = lk.geolocate(lines, lookup, "left", lookup_line_count=lookup_rows)
         return distinct_requests(located.select(*KEY, "log_date", "country"))
 
-    per_merge = max(1, math.ceil(len(batch_ids) / max(1, merges)))
-    store = root or new_work_dir(spark, "daily_country_counts")
-    return run_incremental(spark, store, batch_ids, requests_of, per_merge)
+    per_merge = max(1, math.ceil(len(batches) / max(1, merges)))
+    return run_incremental(spark, root, batches, requests_of, per_merge)
 
 
 # Agent text that marks a self-declared crawler (case-insensitive).
@@ -583,9 +587,10 @@ CRAWLER_AGENT_PATTERN = "(?i)(bot|crawler|spider|slurp)"
 def crawler_share_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per local day: requests, requests whose agent names itself a crawler (bot, crawler, spider
     or slurp, any case), and their share. Absent agents count as not crawling."""
-    reqs = distinct_requests(valid_lines(_logs(spark, tables_dir), "log_date", "agent"))
     crawler = F.coalesce(F.col("agent").rlike(CRAWLER_AGENT_PATTERN), F.lit(False))
-    agg = reqs.groupBy("log_date").agg(F.count(F.lit(1)).alias("n"), F.count_if(crawler).alias("n_crawler"))
+    lines = valid_lines(_logs(spark, tables_dir), "log_date", "agent")
+    reqs = distinct_requests(lines.select(*KEY, "log_date", crawler.alias("crawler")))
+    agg = reqs.groupBy("log_date").agg(F.count(F.lit(1)).alias("n"), F.count_if("crawler").alias("n_crawler"))
     return agg.withColumn("crawler_share", F.col("n_crawler").cast("double") / F.col("n"))
 
 
@@ -614,8 +619,8 @@ def referrer_search_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     spaces; percent escapes stay as written. One row per (page, keyword) with n requests; requests
     with no page are left out."""
     has_q = F.col("referrer").rlike("[?&]q=")
-    reqs = distinct_requests(valid_lines(_logs(spark, tables_dir), "referrer", "page",
-                                         where=has_q & F.col("page").isNotNull()))
     query = F.lower(F.translate(F.regexp_extract("referrer", "[?&]q=([^&]*)", 1), "+", " "))
-    words = reqs.select("page", F.explode(F.split(query, " ", -1)).alias("keyword")).filter(F.col("keyword") != "")
+    lines = valid_lines(_logs(spark, tables_dir), "referrer", "page", where=has_q & F.col("page").isNotNull())
+    reqs = distinct_requests(lines.select(*KEY, "page", query.alias("query")))
+    words = reqs.select("page", F.explode(F.split("query", " ", -1)).alias("keyword")).filter(F.col("keyword") != "")
     return count_by(words, "page", "keyword")

@@ -141,3 +141,19 @@ def test_fail_mode_checks_every_line_whatever_filters_follow(spark):
         parsed.filter(F.col("is_valid") & (F.col("page") == "nothing")).collect()
     ok = spark.createDataFrame([("p", 1, BASE)], "path string, line_no bigint, line string")
     assert al.parse_access_log(ok, on_error="fail").filter("is_valid").count() == 1
+
+
+@pytest.mark.parametrize("quote", ['"', '\\"'])
+def test_quotes_inside_request_and_referrer(spark, quote):
+    line = ('192.0.2.1 - - [05/Mar/2021:23:30:00 -0800] "GET /wiki/A?x=' + quote + 'y' + quote + ' HTTP/1.1" 200 512 '
+            '"http://example.org/' + quote + 'a' + quote + '/b" "probe ' + quote + 'x' + quote + '"')
+    (r,) = parse(spark, line)
+    assert r["is_valid"] and r["status"] == 200 and r["byte_token"] == "512"
+    assert r["request"] == f"GET /wiki/A?x={quote}y{quote} HTTP/1.1"
+    assert r["referrer"] == f"http://example.org/{quote}a{quote}/b"
+    assert r["agent"] == f"probe {quote}x{quote}".replace('"', "")
+
+
+def test_line_of_many_quotes_is_read_in_linear_time(spark):
+    lines = [BASE.replace("Main_Page", '" x ' * 200_000), BASE.replace('"-"', '"' + '" x' * 200_000)]
+    assert all(r["is_valid"] for r in parse(spark, *lines))
