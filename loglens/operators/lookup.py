@@ -6,8 +6,8 @@ order), so a repeated address can never multiply request rows.
 
 Join strategy: the lookup is broadcast only when its raw line count is within
 ``broadcast_max_rows`` (the count is a bound on the loaded table, which has at most one row per
-line); beyond that the join is left to Spark, which shuffles both sides on ``ip`` with adaptive
-skew handling.
+line). Beyond that both sides are shuffled, with each address spread over ``SPREAD`` tasks
+(:func:`spread_join`), so that one crawler's requests do not all meet in one.
 """
 
 from __future__ import annotations
@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 # Broadcast the lookup when it has at most this many lines (about 100 bytes each).
 BROADCAST_MAX_ROWS = 2_000_000
 
+# Tasks among which a shuffled join spreads the rows of each key.
+SPREAD = 16
+
 # Leading/trailing ASCII whitespace removed by the strict loader: space, tab, LF, CR, VT, FF.
 _ASCII_SPACE = r"[ \t\n\r\x0B\f]"
 
@@ -84,10 +87,16 @@ def lookup_conflicts(geo_lines: DataFrame) -> DataFrame:
     )
 
 
-def _maybe_broadcast(lookup: DataFrame, line_count: int | None, max_rows: int) -> DataFrame:
-    if line_count is not None and line_count <= max_rows:
-        return F.broadcast(lookup)
-    return lookup
+def spread_join(rows: DataFrame, keyed: DataFrame, key: str, how: str = "inner", spread: int = SPREAD) -> DataFrame:
+    """Join ``rows`` to ``keyed`` (one row per key) with the rows of each key dealt over ``spread``
+    tasks by a hash of their values, and ``keyed`` repeated for each.
+
+    Both shuffles feed the join directly, so adaptive execution can split what is still uneven.
+    Equal rows stay together; give them a column that tells them apart where they are many.
+    """
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(*rows.columns), F.lit(spread)).cast("int"))
+    parts = F.explode(F.sequence(F.lit(0), F.lit(spread - 1)))
+    return dealt.join(keyed.select("*", parts.alias("_part")), [key, "_part"], how).drop("_part")
 
 
 def geolocate(
@@ -104,10 +113,11 @@ def geolocate(
     ``"left_anti"``: only unmatched requests are returned (no country column).
     ``lookup_line_count`` is the lookup file's line count, the size bound that allows a broadcast.
     """
-    side = _maybe_broadcast(lookup.select("ip", "country"), lookup_line_count, broadcast_max_rows)
-    if how == "left_anti":
-        return requests.join(side.select("ip"), "ip", "left_anti")
-    joined = requests.join(side, "ip", how)
+    side = lookup.select("ip") if how == "left_anti" else lookup.select("ip", "country")
+    if lookup_line_count is not None and lookup_line_count <= broadcast_max_rows:
+        joined = requests.join(F.broadcast(side), "ip", how)
+    else:
+        joined = spread_join(requests, side, "ip", how)
     if how == "left":
         joined = joined.withColumn("country", F.coalesce(F.col("country"), F.lit(default)))
     return joined

@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens.session import materialize
+
 
 def sessions(
     df: DataFrame,
@@ -50,6 +52,7 @@ def sessions(
         "_local_start", F.max(F.when(F.col("_new") == 1, F.col("_us"))).over(running)
     )
 
+    local = materialize(local)  # used twice below
     summary = local.groupBy("_k", "_b").agg(
         F.min("_us").alias("_first"),
         F.max("_us").alias("_last"),

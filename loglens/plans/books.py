@@ -7,14 +7,23 @@ so frequent words such as 'the' or '' cost one row per task before the shuffle.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.text import words_of
+from loglens.operators.lookup import spread_join
 from loglens.operators.ranking import count_by, top_n_by_count
+from loglens.session import materialize
 from loglens.sources.lines import read_table
 
 
+# Books that one task compares with as many others, and slices of the words it looks at in turn:
+# together they bound what a task holds, however many books there are.
+BOOKS_PER_BLOCK, WORD_SLICES = 128, 8
+
+
 def tokens(books: DataFrame, keep_path: bool = False) -> DataFrame:
     """One row per token: ``word`` (and ``path`` when asked)."""
     cols = ["path"] if keep_path else []
@@ -72,15 +81,17 @@ def distinct_words_per_book(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def word_tfidf_per_book(spark: SparkSession, tables_dir: str) -> DataFrame:
     """tf-idf of every non-empty word of every book: tf = count / book's non-empty words,
-    idf = ln(N / books containing the word)."""
+    idf = ln(N / books containing the word).
+
+    The counts are stored once, so the corpus is read once; words that most books share are spread
+    over many tasks in the join with their number of books."""
     books = _books(spark, tables_dir)
-    counts = count_by(tokens(books, keep_path=True).filter(F.col("word") != ""), "path", "word")
+    counts = materialize(count_by(tokens(books, keep_path=True).filter(F.col("word") != ""), "path", "word"))
     n_books = books.select("path").distinct().agg(F.count(F.lit(1))).scalar()
     book_len = counts.groupBy("path").agg(F.sum("n").alias("_len"))
     df = counts.groupBy("word").agg(F.count(F.lit(1)).alias("_df"))
     scored = (
-        counts.join(book_len, "path")
-        .join(df, "word")
+        spread_join(counts.join(book_len, "path"), df, "word")
         .select(
             "path", "word",
             (F.col("n") / F.col("_len")).alias("tf"),
@@ -122,51 +133,45 @@ def book_vocabulary_similarity(spark: SparkSession, tables_dir: str) -> DataFram
 def vocabulary_overlap(books: DataFrame) -> DataFrame:
     """Shared non-empty words and Jaccard similarity of the word sets of every pair of books.
 
-    The distinct (book, word) pairs are hash-partitioned by word; each task adds up X^T X over its
-    words (numpy inside the task) and emits one partial count per pair of its books, and the
-    partials are summed per pair. Every book also carries the empty word, which is otherwise
-    excluded: it brings all books into one task's matrix, so every pair appears, and its
-    contribution of exactly one per pair is subtracted.
+    Books are dealt into blocks, and every pair of blocks is compared for one slice of the words at
+    a time; the counts of the slices are then summed per pair. Words are compared by their 64-bit
+    hashes. Every book also carries the empty word, which is otherwise excluded: it makes every
+    pair appear, and the one that it adds to each pair is subtracted.
     """
-    pair_schema = "path_a string, path_b string, shared bigint"
-
-    def partial_overlaps(batches):
-        """Per task: book-by-book counts of shared words among this task's words.
-
-        Rows are distinct (path, word) pairs and all rows of a word are in the same task. The
-        local word-by-book incidence matrix X is multiplied as X^T X in chunks of words, so
-        memory stays bounded by the chunk size times the number of books in the task. (Defined
-        here so that it ships to the executors with the job.)
-        """
-        import numpy as np
-        import pandas as pd
-
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        rows = pd.concat(frames, ignore_index=True)
-        books_, book_code = np.unique(rows["path"].to_numpy(dtype=object).astype(str), return_inverse=True)
-        _, word_code = np.unique(rows["word"].to_numpy(dtype=object).astype(str), return_inverse=True)
-        n_books, n_words = len(books_), int(word_code.max()) + 1
-        gram = np.zeros((n_books, n_books), dtype=np.int64)
-        chunk = 4096
-        for start in range(0, n_words, chunk):
-            sel = (word_code >= start) & (word_code < start + chunk)
-            x = np.zeros((min(chunk, n_words - start), n_books), dtype=np.float32)
-            x[word_code[sel] - start, book_code[sel]] = 1.0
-            gram += np.rint(x.T @ x).astype(np.int64)
-        a, b = np.triu_indices(n_books, 1)
-        yield pd.DataFrame({"path_a": books_[a], "path_b": books_[b], "shared": gram[a, b]})
-
-    spark = books.sparkSession
-    vocab = tokens(books, keep_path=True).filter(F.col("word") != "").distinct()
-    marker = books.select("path", F.lit("").alias("word")).distinct()
-    sizes = vocab.groupBy("path").agg(F.count(F.lit(1)).alias("size"))
-    all_sizes = marker.select("path").join(sizes, "path", "left").select(
-        "path", F.coalesce("size", F.lit(0)).alias("size"))
-    parts = spark.sparkContext.defaultParallelism
-    partial = vocab.unionByName(marker).repartition(parts, "word").mapInPandas(partial_overlaps, pair_schema)
+
+    def shared_words(rows: pd.DataFrame) -> pd.DataFrame:
+        """Words shared by the books of two blocks (or within one), among one slice of the words."""
+        names, book = np.unique(rows["path"].to_numpy(dtype=object).astype(str), return_inverse=True)
+        block = np.zeros(len(names), np.int64)
+        block[book] = rows["block"].to_numpy()
+        word = pd.factorize(rows["word"])[0]
+        order = np.argsort(word, kind="stable")
+        word, book = word[order], book[order]
+        shared, chunk = np.zeros((len(names), len(names)), np.int64), 4096
+        for start in range(0, int(word[-1]) + 1, chunk):
+            a, b = np.searchsorted(word, [start, start + chunk])
+            x = np.zeros((chunk, len(names)), np.float32)
+            x[word[a:b] - start, book[a:b]] = 1.0
+            shared += np.rint(x.T @ x).astype(np.int64)
+        a, b = np.nonzero(np.triu(shared, 1))
+        # Within a block, books are compared when the block meets itself.
+        apart = (block[a] != block[b]) | (rows["low"].iloc[0] == rows["high"].iloc[0])
+        a, b = a[apart], b[apart]
+        return pd.DataFrame({"path_a": names[a], "path_b": names[b], "shared": shared[a, b]})
+
+    vocab = materialize(tokens(books, keep_path=True).filter(F.col("word") != "").distinct())
+    marker = materialize(books.select("path", F.lit("").alias("word")).distinct())
+    blocks = max(1, -(-marker.count() // BOOKS_PER_BLOCK))
+    hashed = F.xxhash64("word")
+    rows = vocab.unionByName(marker).select(
+        "path", hashed.alias("word"), F.pmod(hashed, F.lit(WORD_SLICES)).alias("slice"),
+        F.pmod(F.xxhash64("path"), F.lit(blocks)).alias("block"))
+    rows = rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other")).select(
+        "path", "word", "slice", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    partial = rows.groupBy("low", "high", "slice").applyInPandas(shared_words, "path_a string, path_b string, shared bigint")
     shared = partial.groupBy("path_a", "path_b").agg((F.sum("shared") - 1).alias("shared"))
+    sizes = vocab.groupBy("path").agg(F.count(F.lit(1)).alias("size"))
+    all_sizes = marker.select("path").join(sizes, "path", "left").select("path", F.coalesce("size", F.lit(0)).alias("size"))
     a = all_sizes.select(F.col("path").alias("path_a"), F.col("size").alias("_sa"))
     b = all_sizes.select(F.col("path").alias("path_b"), F.col("size").alias("_sb"))
     union = F.col("_sa") + F.col("_sb") - F.col("shared")

@@ -166,3 +166,22 @@ def test_bucketed_distinct_estimate_with_a_hot_key(spark):
     for k, vals in exact.items():
         assert got[k][1] == sum(1 for kk, _ in rows if kk == k)
         assert abs(got[k][0] - len(vals)) <= 0.05 * len(vals)
+
+
+def test_shuffled_lookup_join_spreads_a_hot_address(spark):
+    rows = spark.range(20_000).select(F.col("id").alias("line_no"), F.when(F.col("id") % 2 == 0, "hot").otherwise(
+        F.col("id").cast("string")).alias("ip"))
+    table = spark.createDataFrame([("hot", "Freedonia"), ("1", "Sylvania")], "ip string, country string")
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in conf}
+    for name, value in conf.items():
+        spark.conf.set(name, value)
+    try:
+        for how, n in [("left", 20_000), ("inner", 10_001), ("left_anti", 9_999)]:
+            assert lk.geolocate(rows, table, how).count() == n
+        joined = lk.geolocate(rows, table, "inner").withColumn("task", F.spark_partition_id())
+        most = joined.groupBy("task").count().agg(F.max("count")).first()[0]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert most < 5_000

@@ -49,3 +49,14 @@ def test_log_is_shuffled_once_for_deduplication(spark, small_tables):
     on_logs = [line for line in exchanges if "path" in line]
     assert len(on_logs) == 1 and "REPARTITION" not in plan
     assert any("country" in line for line in exchanges)
+
+
+def test_vocabulary_overlap_over_many_blocks(spark, monkeypatch):
+    """Every pair of books appears with its shared words, whichever blocks they fall into."""
+    from loglens.plans import books
+
+    monkeypatch.setattr(books, "BOOKS_PER_BLOCK", 2)
+    texts = {f"/books/{k}": {f"{chr(97 + w)}word" for w in range(26) if w % (k + 1) == 0} for k in range(9)} | {"/books/none": set()}
+    rows = spark.createDataFrame([(p, 1, " ".join(words)) for p, words in texts.items()], "path string, line_no long, text string")
+    got = {(r.path_a, r.path_b): r.shared for r in books.vocabulary_overlap(rows).collect()}
+    assert got == {(a, b): len(texts[a] & texts[b]) for a in texts for b in texts if a < b}
