@@ -5,10 +5,11 @@
 
 Inputs are files or folders of text lines; each line keeps its file and 1-based line number. Log
 jobs also write the lines they could not parse to ``<out>/rejects`` (Parquet), and the dump job
-writes its unreadable lines there. ``--on-error fail`` makes log jobs fail on the first malformed
+writes its unreadable lines there; rejected lookup lines go to ``<out>/lookup_rejects``. ``--on-error fail`` makes log jobs fail on the first malformed
 line instead, quoting it. ``--input`` with ``--marker`` reads one mixed set of paths and routes each
 file to the lookup or the log by whether its path contains the marker. The output folder must not
-exist yet.
+exist yet, except for ``ingest_access_log``: it adds the requests that its table does not hold, so it
+can be run again after a stop, or with more log files.
 """
 
 from __future__ import annotations
@@ -16,10 +17,12 @@ from __future__ import annotations
 import argparse
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.operators import access_log as al
+from loglens.operators import lookup as lk
 from loglens.operators.ranking import top_n_by_count
 from loglens.plans import books, revisions, traffic
 from loglens.sources.kv_text import write_kv_text
@@ -33,11 +36,12 @@ KV_SHAPES = {
     "first_page_hits": ("ts_iso", ["line"]),
     "first_geolocated_hits": ("ts_iso", ["country", "line"]),
     "page_hits_by_country": ("country", ["n"]),
+    "join_audit": ("log_lines", ["lookup_rows", "valid_rows", "unmatched_rows"]),
     "monthly_counts": ("month", ["n"]),
     "top_words": ("word", ["n"]),
 }
 LOG_JOBS = {"geolocate_requests", "requests_by_country", "top_countries", "first_page_hits",
-            "first_geolocated_hits", "page_hits_by_country", "ingest_access_log"}
+            "first_geolocated_hits", "page_hits_by_country", "join_audit", "ingest_access_log"}
 
 
 def as_access_lines(lines: DataFrame) -> DataFrame:
@@ -46,6 +50,22 @@ def as_access_lines(lines: DataFrame) -> DataFrame:
                         F.lit(None).cast("timestamp").alias("received_at"))
 
 
+def add_missing(rows: DataFrame, path: str, partition: str | None = None) -> None:
+    """Append to the Parquet table at ``path`` those ``rows`` whose ``(path, line_no)`` it lacks.
+
+    With ``partition``, rows are grouped by that column first, so that a day makes few files; a
+    large day is still written by many tasks.
+    """
+    try:
+        rows = rows.join(rows.sparkSession.read.parquet(path).select(*al.KEY), al.KEY, "left_anti")
+    except AnalysisException:
+        pass  # nothing there yet
+    if partition:
+        rows.hint("rebalance", F.col(partition)).write.partitionBy(partition).mode("append").parquet(path)
+    else:
+        rows.write.mode("append").parquet(path)
+
+
 def run_job(job: str, logs: DataFrame | None, geo: DataFrame | None, dump: DataFrame | None,
             corpus: DataFrame | None, on_error: str = "drop") -> DataFrame:
     """The job's result over raw-line DataFrames, ordered for output when it has a rank."""
@@ -62,6 +82,8 @@ def run_job(job: str, logs: DataFrame | None, geo: DataFrame | None, dump: DataF
         return traffic.earliest_geolocated_hits(logs, geo, lookup_rows=bound, on_error=on_error).orderBy("rank")
     if job == "page_hits_by_country":
         return traffic.page_hits_per_country(logs, geo, lookup_rows=bound, on_error=on_error).orderBy("rank")
+    if job == "join_audit":
+        return traffic.audit(logs, geo, bound)
     if job == "monthly_counts":
         return revisions.month_counts(dump)
     if job == "top_words":
@@ -99,12 +121,15 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     result = run_job(args.job, logs, geo, dump, corpus, args.on_error)
     if args.job == "ingest_access_log":
-        result.write.partitionBy("log_date").parquet(f"{args.out}/requests")
-    else:
-        key, values = KV_SHAPES[args.job]
-        write_kv_text(result.coalesce(1), f"{args.out}/result", key, values)
+        add_missing(result, f"{args.out}/requests", "log_date")
+        add_missing(al.malformed_lines(logs), f"{args.out}/rejects")
+        return
+    key, values = KV_SHAPES[args.job]
+    write_kv_text(result, f"{args.out}/result", key, values)
     if args.job in LOG_JOBS and logs is not None:
         al.malformed_lines(logs).write.parquet(f"{args.out}/rejects")
+    if geo is not None:
+        lk.lookup_rejects(geo).write.parquet(f"{args.out}/lookup_rejects")
     if args.job == "monthly_counts":
         revisions.month_rejects(dump).write.parquet(f"{args.out}/rejects")
 

@@ -50,10 +50,17 @@ def traffic_anomaly_days(spark: SparkSession, tables_dir: str, weeks: int = 8, t
 
     The baseline of a day is the mean and standard deviation of the same weekday over the previous
     ``weeks`` weeks; ``z`` is the day's distance from it in standard deviations. Days without
-    enough history have NULL ``z`` and are not flagged. Returns
+    enough history have NULL ``z`` and are not flagged. Days without any request between the first
+    and the last count as 0, so an outage is a day of its own. Returns
     ``log_date, n, expected, z, is_anomaly``.
     """
-    daily = wl.requests_by_day(spark, tables_dir)
+    return anomalies(wl.requests_by_day(spark, tables_dir), weeks, threshold)
+
+
+def anomalies(seen: DataFrame, weeks: int = 8, threshold: float = 3.0) -> DataFrame:
+    """See :func:`traffic_anomaly_days`; ``seen`` has ``log_date, n`` of days with requests."""
+    days = seen.agg(F.explode(F.sequence(F.min("log_date"), F.max("log_date"))).alias("log_date"))
+    daily = days.join(seen, "log_date", "left").select("log_date", F.coalesce("n", F.lit(0)).alias("n"))
     w = Window.partitionBy(F.dayofweek("log_date")).orderBy("log_date").rowsBetween(-weeks, -1)
     base = daily.withColumn("expected", F.avg("n").over(w)).withColumn("_sd", F.stddev("n").over(w)).withColumn(
         "_k", F.count("n").over(w))

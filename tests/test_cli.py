@@ -81,3 +81,25 @@ def test_fail_on_malformed_quotes_line(spark, text_inputs, tmp_path):
 def test_fail_mode_for_hit_jobs(spark, text_inputs, tmp_path):
     with pytest.raises(Exception, match="not in the access-log format"):
         cli.main(["first_page_hits", "--logs", text_inputs["logs"], "--out", str(tmp_path / "f1"), "--on-error", "fail"])
+
+
+def test_ingest_completes_a_table_that_a_stopped_run_left(spark, small_tables, text_inputs, tmp_path):
+    whole, part = str(tmp_path / "whole"), str(tmp_path / "part")
+    args = ["ingest_access_log", "--logs", text_inputs["logs"], "--out"]
+    cli.main([*args, whole])
+    want = spark.read.parquet(f"{whole}/requests")
+    want.filter("line_no % 3 = 0").write.partitionBy("log_date").parquet(f"{part}/requests")
+    for _ in range(2):
+        cli.main([*args, part])
+        got = spark.read.parquet(f"{part}/requests").select(want.columns)
+        assert got.count() == want.count() and got.exceptAll(want).isEmpty()
+    assert spark.read.parquet(f"{part}/rejects").count() == spark.read.parquet(f"{whole}/rejects").count()
+
+
+def test_join_audit_and_lookup_rejects(spark, small_tables, text_inputs, tmp_path):
+    out = str(tmp_path / "audit")
+    cli.main(["join_audit", "--logs", text_inputs["logs"], "--lookup", text_inputs["lookup"], "--out", out])
+    want = traffic.join_audit(spark, small_tables).first()
+    ((log_lines, values),) = read_result(out)
+    assert (log_lines, values[1:]) == (want.log_lines, [want.valid_rows, want.unmatched_rows])
+    assert spark.read.parquet(f"{out}/lookup_rejects").count() > 0

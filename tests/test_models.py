@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pandas as pd
@@ -20,9 +21,19 @@ def test_visitor_clusters_cover_every_address(spark, small_tables):
     assert all(0 <= r.cluster < 3 and 0.0 <= r.error_share <= 1.0 for r in got)
 
 
+def test_outage_is_an_anomaly(spark):
+    first = dt.date(2021, 3, 1)
+    days = [(first + dt.timedelta(k), 1000 + k % 5) for k in range(70) if k != 66]
+    got = models.anomalies(spark.createDataFrame(days, "log_date date, n bigint")).filter("is_anomaly").collect()
+    assert [(r.log_date, r.n) for r in got] == [(first + dt.timedelta(66), 0)]
+
+
 def test_traffic_anomaly_days_match_pandas(spark, small_tables):
     got = models.traffic_anomaly_days(spark, small_tables, weeks=4).toPandas().sort_values("log_date")
     daily = traffic.requests_by_day(spark, small_tables).toPandas().sort_values("log_date")
+    every_day = pd.date_range(daily["log_date"].min(), daily["log_date"].max()).date
+    daily = daily.set_index("log_date").reindex(every_day, fill_value=0).rename_axis("log_date").reset_index()
+    assert len(got) == len(daily)
     daily["dow"] = pd.to_datetime(daily["log_date"]).dt.dayofweek
     for _, g in daily.groupby("dow"):
         prev = g["n"].shift(1).rolling(4, min_periods=1)
