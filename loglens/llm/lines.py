@@ -58,11 +58,12 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = 5, id_col: str =
     lines = materialize(lines.select("id", "_key", "line_no", template_keys(F.col("tokens")).alias("templates")))
     keys = lines.select("id", "_key", "line_no", F.explode("templates").alias("template"))
     place = F.struct("id", "_key", "line_no")
-    # A template counts once per document: by its first line there.
-    once = keys.groupBy("template", "id", "_key").agg(F.min("line_no").alias("line_no"))
-    recurring = once.groupBy("template").agg(F.count("*").alias("n"), F.min(place).alias("first"))
-    recurring = materialize(recurring.filter(F.col("n") >= min_documents).drop("n"))
-    again = keys.join(recurring, "template").filter(place != F.col("first"))
+    # A template counts once per document. Most occur in one, so only counts are shuffled for all.
+    counts = keys.select("template", "_key").distinct().groupBy("template").count()
+    recurring = materialize(counts.filter(F.col("count") >= min_documents).select("template"))
+    found = materialize(keys.join(recurring, "template").select("template", place.alias("place")))
+    first = materialize(found.groupBy("template").agg(F.min("place").alias("first")))
+    again = found.join(first, "template").filter(F.col("place") != F.col("first")).select("place.*")
     dropped = again.groupBy("id", "_key").agg(F.collect_set("line_no").alias("_dropped"))
     dropped = materialize(dropped)
     same = F.col("d._key").eqNullSafe(F.col("x._key")) & F.col(f"d.{id_col}").eqNullSafe(F.col("x.id"))
