@@ -1,8 +1,8 @@
 """Dropping lines that recur across documents, such as notices, menus and signatures.
 
 Lines are read as log messages made from templates with variable fields. A tree of fixed depth
-leads to a line's leaf: first its number of tokens, then its leading tokens, with numbers as one
-wildcard. In a leaf, a field may vary besides: tokens after the leading ones fall into ``STRIDES``
+leads to a line's leaf: first its number of tokens, then its leading tokens, with those that hold a
+digit as one wildcard. In a leaf, a field may vary besides: tokens after the leading ones fall into ``STRIDES``
 interleaved sets, and lines that agree in all sets but one are of one template, with the odd set
 out as its variable fields. Everything is a column expression over the lines of a document; only
 hashes of templates are shuffled to find those that recur.
@@ -19,11 +19,17 @@ LEADING, STRIDES = 3, 4
 # Lines of fewer tokens say too little to be called a template; longer ones need more tokens
 # before one set of them may vary.
 FEWEST_TOKENS, FEWEST_TO_VARY = 3, 8
+WHITE = r"\s\p{Z}"
+# Thai to Myanmar, Khmer, Chinese and Japanese: a whole sentence may stand there without a space.
+UNSPACED = r"\u0E00-\u109F\u1780-\u17FF\u2E80-\u9FFF\uF900-\uFAFF\uFF00-\uFFEF"
+# A token with a digit, or its part beside such a script. It is tried only where a token begins, so
+# the time is linear in the line.
+FIELD = rf"(?<![^{WHITE}{UNSPACED}])[^0-9{WHITE}{UNSPACED}]*+[0-9][^{WHITE}{UNSPACED}]*+"
 
 
 def tokens_of(line: Column) -> Column:
-    """The line's tokens between spaces, with each number as the same wildcard."""
-    return F.split(F.regexp_replace(line, "[0-9]+", "*"), " ")
+    """The line's tokens between white space, with each that holds a digit as the same wildcard."""
+    return F.array_remove(F.split(F.regexp_replace(line, FIELD, "*"), f"[{WHITE}]+"), "")
 
 
 def template_keys(tokens: Column) -> Column:

@@ -99,3 +99,13 @@ def test_recurring_templates_go_but_for_their_first_line(spark):
     assert got[20] == (None, 0, 0) and got[21][0] == "" and got[None][0] == "lone line of text"
     same = drop_recurring_lines(docs, min_documents=9).filter(F.col("n_dropped") > 0)
     assert same.count() == 0 and drop_recurring_lines(docs.limit(0)).collect() == []
+
+
+def test_lines_that_differ_in_ids_and_white_space_share_a_template(spark):
+    # Made-up notices and ids.
+    forms = ["Ticket a3f9/b71c was closed", "Ticket 77/x was closed", "Ticket\tq1 was closed", "Ticket  c0ffee was  closed",
+             " Ticket 5 was closed\r", "Ticket\u00a0v2.1-rc was closed "]
+    japanese = [f"\u7b2c{i}\u7ae0 {w} \u7d42\u308f\u308a" for i, w in enumerate(["\u6625", "\u590f", "\u79cb", "\u51ac", "\u5c71", "\u5ddd"])]
+    docs = spark.createDataFrame([(i, f"{a}\n{b}") for i, (a, b) in enumerate(zip(forms, japanese))], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in drop_recurring_lines(docs, min_documents=6).collect()}
+    assert got == {0: f"{forms[0]}\n{japanese[0]}"} | {i: japanese[i] for i in range(1, 6)}
