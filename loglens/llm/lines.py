@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from loglens.session import materialize
 
 LEADING, STRIDES = 3, 4
-# Lines of fewer tokens say too little to be called a template; longer ones need more tokens
-# before one set of them may vary.
-FEWEST_TOKENS, FEWEST_TO_VARY = 3, 8
+# Lines of fewer tokens say too little for one set of them to vary.
+FEWEST_TO_VARY = 8
 WHITE = r"\s\p{Z}"
 # Thai to Myanmar, Khmer, Chinese and Japanese: a whole sentence may stand there without a space.
 UNSPACED = r"\u0E00-\u109F\u1780-\u17FF\u2E80-\u9FFF\uF900-\uFAFF\uFF00-\uFFEF"
@@ -27,21 +26,29 @@ UNSPACED = r"\u0E00-\u109F\u1780-\u17FF\u2E80-\u9FFF\uF900-\uFAFF\uFF00-\uFFEF"
 FIELD = rf"(?<![^{WHITE}{UNSPACED}])[^0-9{WHITE}{UNSPACED}]*+[0-9][^{WHITE}{UNSPACED}]*+"
 
 
+def between_white_space(line: Column) -> Column:
+    return F.array_remove(F.split(line, f"[{WHITE}]+"), "")
+
+
 def tokens_of(line: Column) -> Column:
     """The line's tokens between white space, with each that holds a digit as the same wildcard."""
-    return F.array_remove(F.split(F.regexp_replace(line, FIELD, "*"), f"[{WHITE}]+"), "")
+    return between_white_space(F.regexp_replace(line, FIELD, "*"))
 
 
-def template_keys(tokens: Column) -> Column:
-    """Hashes of the templates that a line may come from; none for a line of few tokens."""
+def template_keys(line: Column, tokens: Column) -> Column:
+    """Hashes of the templates that a line may come from; none for a blank line.
+
+    One or two wildcards alone would make all numbers alike, so such a line is its own template.
+    """
     n = F.size(tokens)
+    only_fields = (n <= 2) & (F.size(F.array_remove(tokens, "*")) == 0)
 
     def varied(stride: int) -> Column:
         rest = F.filter(tokens, lambda _, i: (i < LEADING) | (i % STRIDES != stride))
         return F.xxhash64(F.lit(stride), n, rest)
 
-    exact = F.array(F.xxhash64(F.lit(-1), n, tokens))
-    return (F.when(n < FEWEST_TOKENS, F.array().cast("array<bigint>")).when(n < FEWEST_TO_VARY, exact)
+    exact = F.array(F.xxhash64(F.lit(-1), n, F.when(only_fields, between_white_space(line)).otherwise(tokens)))
+    return (F.when(n == 0, F.array().cast("array<bigint>")).when(n < FEWEST_TO_VARY, exact)
             .otherwise(F.concat(exact, F.array(*map(varied, range(STRIDES))))))
 
 
@@ -51,7 +58,7 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = 5, id_col: str =
     ``n_lines`` and ``n_dropped``.
 
     The first line of a template, by document id and then position, stays where it is, so no content
-    is lost. Lines end at a newline. Blank lines and those of fewer than three tokens always stay.
+    is lost. Lines end at a newline. Only blank lines always stay.
     A null text stays null and has no lines. Repeated rows count as documents of their own but are
     treated alike; a null id comes first. Other columns are kept; columns named ``n_lines`` or
     ``n_dropped`` are replaced. An empty table gives no rows.
@@ -60,8 +67,8 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = 5, id_col: str =
     key = F.xxhash64(F.col(id_col), F.col(text_col)).alias("_key")
     lines = docs.select(F.col(id_col).alias("id"), key, F.posexplode(F.split(text_col, "\n")).alias("line_no", "line"))
     # The generator keeps the tokens from being worked out again for each use.
-    lines = lines.select("id", "_key", "line_no", F.explode(F.array(tokens_of(F.col("line")))).alias("tokens"))
-    lines = materialize(lines.select("id", "_key", "line_no", template_keys(F.col("tokens")).alias("templates")))
+    lines = lines.select("id", "_key", "line_no", "line", F.explode(F.array(tokens_of(F.col("line")))).alias("tokens"))
+    lines = materialize(lines.select("id", "_key", "line_no", template_keys(F.col("line"), F.col("tokens")).alias("templates")))
     keys = lines.select("id", "_key", "line_no", F.explode("templates").alias("template"))
     place = F.struct("id", "_key", "line_no")
     # A template counts once per document. Most occur in one, so only counts are shuffled for all.

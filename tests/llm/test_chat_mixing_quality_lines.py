@@ -95,7 +95,7 @@ def test_recurring_templates_go_but_for_their_first_line(spark):
     docs = spark.createDataFrame([(i, t, 9) for i, t in rows], "doc_id long, text string, n_lines int")
     got = {r.doc_id: (r.text, r.n_lines, r.n_dropped) for r in drop_recurring_lines(docs, min_documents=5).collect()}
     assert got[0] == (rows[0][1], 4, 0)
-    assert all(got[i] == (f"{own[i]}\n\nok", 4, 1) for i in range(1, 8))
+    assert all(got[i] == (f"{own[i]}\n", 4, 2) for i in range(1, 8))
     assert got[20] == (None, 0, 0) and got[21][0] == "" and got[None][0] == "lone line of text"
     same = drop_recurring_lines(docs, min_documents=9).filter(F.col("n_dropped") > 0)
     assert same.count() == 0 and drop_recurring_lines(docs.limit(0)).collect() == []
@@ -109,3 +109,13 @@ def test_lines_that_differ_in_ids_and_white_space_share_a_template(spark):
     docs = spark.createDataFrame([(i, f"{a}\n{b}") for i, (a, b) in enumerate(zip(forms, japanese))], "doc_id long, text string")
     got = {r.doc_id: r.text for r in drop_recurring_lines(docs, min_documents=6).collect()}
     assert got == {0: f"{forms[0]}\n{japanese[0]}"} | {i: japanese[i] for i in range(1, 6)}
+
+
+def test_short_lines_recur_too(spark):
+    # Made-up menu entries, page numbers and amounts.
+    common = ["Home", "Read more", "Page {}", "a\tb", "\u7248\u6b0a\u6240\u6709", "2024"]
+    own = ["{}1", "{}1 {}2", " ", "\u00a0", ""]
+    docs = spark.createDataFrame([(i, "\n".join(common + own).format(*[i + 10] * 9)) for i in range(5)], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in drop_recurring_lines(docs, min_documents=5).collect()}
+    assert got[0] == docs.first().text
+    assert all(got[i] == "\n".join(own).format(*[i + 10] * 9) for i in range(1, 5))
