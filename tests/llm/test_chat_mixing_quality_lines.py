@@ -88,6 +88,22 @@ def test_model_finds_held_out_toxic_and_poor_documents(spark):
     assert select(docs, None, grade=2).count() == len(rows)
 
 
+def test_model_knows_a_stem_by_its_beginning(spark):
+    rnd = random.Random(9)
+
+    def text(lang, toxic):  # made-up prose; one stem a language, with any ending, stands for insults
+        words = ["".join(rnd.choices("abcdefghij", k=rnd.randint(5, 9))) for _ in range(40)]
+        return " ".join(words + [{"x": "zound", "y": "knav"}[lang] + "".join(rnd.choices("klmnopqrst", k=5))] * toxic)
+
+    rows = [(i, "xxxy"[i % 4], int(i % 5 > 0)) for i in range(1200)]
+    docs = spark.createDataFrame([(i, text(lang, grade == 0), lang) for i, lang, grade in rows], "doc_id long, text string, lang string")
+    ratings = spark.createDataFrame([(i, g) for i, _, g in rows if i < 800], "id long, grade int")
+    kept = {r.doc_id for r in select(docs, train(docs, ratings, levels=2), grade=1).collect()}
+    for lang in "xy":
+        held_out = [(i, g) for i, of, g in rows if i >= 800 and of == lang]
+        assert sum((i in kept) == (g == 1) for i, g in held_out) >= 0.97 * len(held_out)
+
+
 def test_recurring_templates_go_but_for_their_first_line(spark):
     own = [" ".join(f"{w}{c}" for c in "abcdefghij") for w in "klmnopqr"]  # no two share a word
     rows = [(i, f"Posted by user{i} on May {i}, all rights reserved by Site\n{own[i]}\n\nok") for i in range(8)]
