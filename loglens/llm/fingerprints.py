@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# ASCII characters other than letters and digits.
-BETWEEN_WORDS = r"[\x00-/:-@\[-`{-\x7F]+"
+# Characters of any script other than letters and digits.
+BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
 SAMPLES_PER_ROW = 4
 UNIT = 1 << 21
 
@@ -39,7 +39,7 @@ def _packed(log_weight: Column, k: int) -> Column:
 def sample_texts(rows: DataFrame, text_cols: list[str], samples: int = 64) -> DataFrame:
     """``rows`` with each of ``text_cols`` replaced by its samples, an array of ``samples`` numbers.
 
-    Words lie between ASCII white space and punctuation and are lower-cased; a text without any, or a null one, has the
+    Words are runs of letters and digits, lower-cased; a text without any, or a null one, has the
     single word "". So all such texts are alike, and equal texts always have equal samples. Each
     row, repeated or not, gives one row, with its other columns, null or not, as they are.
 

@@ -126,3 +126,13 @@ def test_samples_estimate_weighted_overlap(spark):
     x, y = Counter(a), Counter(b)
     assert abs(got[1] - (x & y).total() / (x | y).total()) < 0.09
     assert got[2] == 1.0
+
+
+def test_words_end_at_punctuation_of_any_script(spark):
+    # Made-up text: forty Japanese clauses, of which the last ten are exchanged.
+    clauses = [chr(0x4E00 + 7 * i) + chr(0x5000 + i) for i in range(50)]
+    rows = [("\u3001".join(clauses[:40]), "\u3002".join(clauses[:30] + clauses[40:])),
+            ("\u201cone\u201d \u2013 two\u00a0three", "one two three")]
+    out = sample_texts(spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "id long, a string, b string"), ["a", "b"], samples=512)
+    got = {r.id: r.same for r in out.select("id", likeness(out.a, out.b).alias("same")).collect()}
+    assert abs(got[0] - 30 / 50) < 0.1 and got[1] > 0.6
