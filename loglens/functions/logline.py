@@ -14,20 +14,20 @@ from pyspark.sql import functions as F
 
 # The accepted line shape, anchored at the start of the line (text after the agent is ignored):
 #   client ident user [dd/MMM/yyyy:HH:mm:ss +hhmm] "request" status bytes "referrer" "agent"
-# client is digits, dots or parentheses. Request and referrer may hold quotes themselves, plain or
-# after a backslash: the request ends at the first quote that a status and a byte token follow, the
-# referrer at the first quote that the agent's opening quote follows, or else at the next quote.
-# The agent runs from its opening quote to the last quote of the line. Referrer and agent are
-# optional but the single spaces around them are not, so a line that ends right after the byte
-# count is rejected. Possessive quantifiers never backtrack into a token, which keeps the match
-# linear in the line length.
+# client is digits, dots or parentheses. Request and referrer may hold quotes themselves: the request
+# ends at the last quote after which the rest still fits, the referrer at the first quote that the
+# agent's opening quote follows, or else at the last quote before a space. The agent runs from its
+# opening quote to the last quote of the line. Referrer and agent are optional but the single spaces
+# around them are not, so a line that ends right after the byte count is rejected. The match stays
+# linear in the line length: seen from the end of the line, only the last quotes before a space can
+# open a rest that fails, and every earlier one finds its referrer's end at once.
 # Groups: 1 client, 2 stamp, 3 request, 4 status, 5 byte token, 6 quoted referrer (with quotes),
 # 7 or 8 referrer text, 9 quoted agent (with quotes).
 LOG_LINE_PATTERN = (
     r"(?s)^([0-9.()]++) [^ ]++ [^ ]++ "
     r"\[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\] "
-    r'"((?:[^"]++|"(?! [0-9]++ [^ ]++ ))*+)" ([0-9]++) ([^ ]++) '
-    r'((?:"((?:[^"]++|"(?! "))*+)"(?= ")|"([^"]*+)")?) ((?:".*")?)'
+    r'"(.*)" ([0-9]++) ([^ ]++) '
+    r'((?:"(.*?)"(?= ")|"(.*)"(?= ))?) ((?:".*")?)'
 )
 # The groups that make up each field; of several, at most one took part in the match.
 _FIELD_GROUPS = [(1,), (2,), (3,), (4,), (5,), (6,), (7, 8), (9,)]

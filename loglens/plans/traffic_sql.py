@@ -7,10 +7,10 @@ reusing the Spark expressions, so a mistake in one is not silently shared by the
 
 # Well-formed line: client, ident, user, [stamp], "request", status, bytes, optional "referrer",
 # optional "agent" (from its quote to the last quote of the line). After the byte count come both,
-# the referrer alone, or no referrer.
+# the referrer before an agent that never closes, the referrer alone, or no referrer.
 _LINE_RE = (
     r'(?s)^([0-9.()]+) [^ ]+ [^ ]+ \[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} '
-    r'[+-][0-9]{4})\] "(.*?)" ([0-9]+) ([^ ]+) (?:"(.*?)" (".*")|("[^"]*") | ((?:".*")?))'
+    r'[+-][0-9]{4})\] "(.*)" ([0-9]+) ([^ ]+) (?:"(.*?)" (".*")|(".*?") "|(".*") | ((?:".*")?))'
 )
 
 _REQUESTS = f"""
@@ -19,7 +19,7 @@ raw_lines AS (
 ),
 shaped AS (
     SELECT *, regexp_extract(line, '{_LINE_RE}',
-        ['ip', 'ts_raw', 'request', 'status', 'bytes', 'ref', 'agent_q', 'ref_q', 'agent_only']) AS g
+        ['ip', 'ts_raw', 'request', 'status', 'bytes', 'ref', 'agent_q', 'ref_q', 'ref_last', 'agent_only']) AS g
     FROM raw_lines
     WHERE regexp_matches(line, '{_LINE_RE}')
 ),
@@ -30,7 +30,7 @@ requests AS (
     SELECT path, line_no, line, host, received_at,
         g.ip AS ip, g.ts_raw AS ts_raw, g.request AS request,
         TRY_CAST(g.status AS INTEGER) AS status, g.bytes AS byte_token,
-        CASE WHEN g.agent_q <> '' THEN g.ref WHEN g.ref_q <> '' THEN g.ref_q[2:-2] END AS referrer,
+        CASE WHEN g.agent_q <> '' THEN g.ref WHEN g.ref_q || g.ref_last <> '' THEN (g.ref_q || g.ref_last)[2:-2] END AS referrer,
         CASE WHEN g.agent_q || g.agent_only <> '' THEN replace(g.agent_q || g.agent_only, '"', '') END AS agent,
         CASE WHEN len(string_split(g.request, ' ')) > 2 THEN string_split(g.request, ' ')[2] ELSE '' END AS url,
         (tsz AT TIME ZONE 'UTC') AS ts,

@@ -157,3 +157,40 @@ def test_quotes_inside_request_and_referrer(spark, quote):
 def test_line_of_many_quotes_is_read_in_linear_time(spark):
     lines = [BASE.replace("Main_Page", '" x ' * 200_000), BASE.replace('"-"', '"' + '" x' * 200_000)]
     assert all(r["is_valid"] for r in parse(spark, *lines))
+
+
+START = "192.0.2.1 - - [05/Mar/2021:23:30:00 -0800] "
+
+
+@pytest.mark.parametrize("rest,asked,status,referrer,agent", [
+    ('"GET /a" 200 5 x HTTP/1.1" 404 12 "-" "ua"', 'GET /a" 200 5 x HTTP/1.1', 404, "-", "ua"),
+    ('"GET /a" 200 5  b" 404 12 "-" "ua"', 'GET /a" 200 5  b', 404, "-", "ua"),
+    ('"GET /a HTTP/1.1" 200 5 "http://x/?q="a"b" ', "GET /a HTTP/1.1", 200, 'http://x/?q="a"b', None),
+    ('"GET /a HTTP/1.1" 200 5 "ref" x" ', "GET /a HTTP/1.1", 200, 'ref" x', None),
+    ('"GET /a HTTP/1.1" 200 5 "ref" "open', "GET /a HTTP/1.1", 200, "ref", None),
+    ('"GET /a HTTP/1.1" 200 5 "" "', "GET /a HTTP/1.1", 200, "", None),
+    ('"GET /a HTTP/1.1" 200 5  "ua"', "GET /a HTTP/1.1", 200, None, "ua"),
+])
+def test_fields_end_at_the_last_quote_that_fits(spark, rest, asked, status, referrer, agent):
+    """Both the Spark parse and the DuckDB statement read such lines alike."""
+    import duckdb
+
+    from loglens.plans.traffic_sql import INGEST_ACCESS_LOG_SQL
+
+    (r,) = parse(spark, START + rest)
+    assert (r["request"], r["status"], r["referrer"], r["agent"]) == (asked, status, referrer, agent)
+    con = duckdb.connect()
+    con.execute("CREATE TABLE access_lines AS SELECT 'p' path, 1 line_no, ? line, 'h' host, now() received_at", [START + rest])
+    con.execute("CREATE TABLE geo_lines AS SELECT 'g' path, 1 line_no, '' line")
+    cur = con.execute(f"SELECT request, status, referrer, agent FROM ({INGEST_ACCESS_LOG_SQL})")
+    assert cur.fetchall() == [(asked, status, referrer, agent)]
+
+
+@pytest.mark.parametrize("part", ['" 1 2 x ', '" 1 2 "', '" 1 2 " ', '" "', '" 1 ', '"'])
+def test_repeated_quotes_are_read_in_linear_time(spark, part):
+    """Many near fits of the line's end, with and without an end that does fit."""
+    import time
+
+    began = time.time()
+    parse(spark, START + '"GET ' + part * 200_000, START + '"GET ' + part * 200_000 + '" 200 5 "-" "ua"')
+    assert time.time() - began < 20
