@@ -11,20 +11,20 @@ compacted to one passage: the words on it never occur often in any other company
 
 Input: a table with a text and a language column; other columns are ignored. A null text counts as empty, a null
 language as ``und``; repeated rows count as often as they occur. An empty table gives no phrases. Very long texts
-need memory for one text and for ``MOST_EDGES`` distinct edges in a task.
+need memory for one text and ``MOST_WORDS`` words in a task.
 """
 
 from __future__ import annotations
 
-import itertools
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loglens.operators.lookup import spread_join
 from loglens.session import materialize
 
 LONGEST = 3
@@ -33,65 +33,84 @@ FEWEST = 10
 ABSORBED_PERCENT = 50
 BEST_PER_LANGUAGE = 2000
 UNKNOWN_LANGUAGE = "und"
-# Distinct edges that a task counts before it passes them on.
-MOST_EDGES = 1_000_000
+# Bytes of text that a task holds, words that it numbers and counts at once, and rows that it returns at once.
+MOST_BYTES = 16_000_000
+MOST_WORDS = 2_000_000
+ROWS_IN_BATCH = 50_000
 
-# Bytes that end a piece become line feeds, A-Z become a-z; all are ASCII, so UTF-8 text stays intact.
-_NORMALISED = bytes.maketrans(b".,;:!?\x0b\x0c\r" + bytes(range(65, 91)), b"\n" * 9 + bytes(range(97, 123)))
+# Bytes that end a piece become full stops, A-Z become a-z; all are ASCII, so UTF-8 text stays intact.
+_NORMALISED = bytes.maketrans(b",;:!?\n\x0b\x0c\r" + bytes(range(65, 91)), b"." * 9 + bytes(range(97, 123)))
 
 
 def edge_counts(texts: DataFrame, longest: int = LONGEST) -> DataFrame:
     """``lang, gram, n`` from ``lang, text``: each word with the ``longest - 1`` that follow it in its piece, or fewer
-    at the piece's end. A task adds up what it reads before anything is shuffled."""
+    at the piece's end. Rows of one gram are added up only within some millions of words."""
+    # Numbers of so many words fit next to each other into 63 bits.
+    most = min(MOST_WORDS, (1 << 63 // longest) - longest - 1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[str, Counter] = defaultdict(Counter)
-        distinct = 0
+        waiting: dict[str, list[bytes]] = defaultdict(list)
+        held = 0
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()):
-                for piece in text.translate(_NORMALISED).split(b"\n"):
-                    words = piece.split()
-                    if words:
-                        distinct -= len(seen[lang])
-                        seen[lang].update(zip(words, *(words[k:] + [b""] * k for k in range(1, longest))))
-                        distinct += len(seen[lang])
-                        if distinct > MOST_EDGES:
-                            yield from rows(seen)
-                            seen.clear()
-                            distinct = 0
-        yield from rows(seen)
-
-    def rows(seen: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
-        for lang, counter in seen.items():
-            for some in itertools.batched(counter.items(), 50_000):
-                grams = pa.array([b" ".join(edge).rstrip(b" ") for edge, _ in some], pa.binary()).cast(pa.string())
-                n = pa.array([n for _, n in some], pa.int64())
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(some), pa.string()), grams, n], ["lang", "gram", "n"])
+                waiting[lang].append(text.translate(_NORMALISED).replace(b".", b" . "))
+                held += len(text)
+                if held > MOST_BYTES:
+                    for some_lang, some in waiting.items():
+                        yield from edges(some_lang, some)
+                    waiting.clear()
+                    held = 0
+        for lang, some in waiting.items():
+            yield from edges(lang, some)
+
+    def edges(lang: str, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
+        joined = pa.array([b" . ".join(texts) + b" ."], pa.large_binary()).cast(pa.large_string())
+        words = pc.ascii_split_whitespace(joined).flatten()
+        words = words.filter(pc.not_equal(words, ""))
+        for start in range(0, len(words), most):
+            encoded = words[start:start + most + longest - 1].dictionary_encode()
+            names, numbers = encoded.dictionary, encoded.indices.to_numpy().astype(np.int64) + 1
+            end = names.index(pa.scalar(".", pa.large_string())).as_py() + 1
+            numbers = np.append(np.where(numbers == end, 0, numbers), np.zeros(longest, np.int64))
+            firsts = np.flatnonzero(numbers[:min(most, len(words) - start)])
+            bits = int(len(names)).bit_length()
+            packed, following = numbers[firsts], firsts
+            for k in range(1, longest):
+                following = np.where(numbers[following] > 0, following + 1, following)  # stays at the piece's end
+                packed = (packed << bits) | numbers[following]
+            packed, n = np.unique(packed, return_counts=True)
+            for k in range(0, len(packed), ROWS_IN_BATCH):
+                some = packed[k:k + ROWS_IN_BATCH]
+                parts = [(some >> bits * at) & ((1 << bits) - 1) for at in range(longest - 1, -1, -1)]
+                grams = pc.binary_join_element_wise(*[names.take(pa.array(p - 1, mask=p == 0)) for p in parts],
+                                                    pa.scalar(" ", pa.large_string()), null_handling="skip").cast(pa.string())
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(some), pa.string()), grams, pa.array(n[k:k + len(some)])],
+                                                 ["lang", "gram", "n"])
 
     pairs = texts.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    counted = pairs.mapInArrow(count, "lang string, gram string, n bigint")
-    return counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    return pairs.mapInArrow(count, "lang string, gram string, n bigint")
 
 
-def word_count(gram: Column | str) -> Column:
-    return F.size(F.split(gram, " "))
+def gram_counts(texts: DataFrame, longest: int = LONGEST, fewest: int = FEWEST) -> DataFrame:
+    """``lang, words, gram, n`` of every run of 1 to ``longest`` words that occurs at least ``fewest`` times, and one row
+    per language with no words, the empty gram and the number of all words.
 
+    Each length is counted from the next longer one by cutting off last words. Frequent runs travel along with
+    the shorter ones, so every length is added up only once.
+    """
+    def added_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("lang", "level", "gram").agg(F.sum("n").alias("n"))
 
-def gram_counts(texts: DataFrame, longest: int = LONGEST, fewest: int = FEWEST) -> DataFrame:
-    """``lang, gram, n`` of every run of 1 to ``longest`` words that occurs at least ``fewest`` times, and one row per
-    language with the empty gram and the number of all words."""
-    flow = edge_counts(texts, longest)
-    levels = [flow.withColumn("level", F.lit(longest))]
-    for length in range(longest - 1, 0, -1):
-        flow = flow.groupBy("lang", F.substring_index("gram", " ", length).alias("gram")).agg(F.sum("n").alias("n"))
-        levels.append(flow.withColumn("level", F.lit(length)))
-    frequent = levels[0].filter(F.col("n") >= fewest)
-    for level in levels[1:]:
-        frequent = frequent.union(level.filter(F.col("n") >= fewest))
-    words = flow.groupBy("lang").agg(F.sum("n").alias("n")).select("lang", F.lit("").alias("gram"), "n", F.lit(0).alias("level"))
-    # Which rows have all their words is asked after the shuffles, so that the levels can share them.
-    found = materialize(frequent.union(words))
-    return found.filter((F.col("level") == 0) | (word_count("gram") == F.col("level"))).select("lang", "gram", "n")
+    flow = added_up(edge_counts(texts, longest).select("lang", F.lit(longest).alias("level"), "gram", "n"))
+    for length in range(longest - 1, -1, -1):
+        shorter = F.struct(F.lit(length).alias("level"), F.substring_index("gram", " ", length).alias("gram"))
+        itself = F.struct("level", "gram")
+        kept = (F.when(F.col("level") > length + 1, F.array(itself))
+                .when(F.col("n") >= fewest, F.array(shorter, itself)).otherwise(F.array(shorter)))
+        flow = added_up(flow.select("lang", F.explode(kept).alias("run"), "n").select("lang", "run.*", "n"))
+    # Pieces' ends are runs with fewer words than their level.
+    whole = (F.col("level") == 0) | (F.size(F.split("gram", " ")) == F.col("level"))
+    return materialize(flow.filter(whole).select("lang", F.col("level").alias("words"), "gram", "n"))
 
 
 def compacted_passages(counts: DataFrame, longest: int = LONGEST) -> DataFrame:
@@ -101,8 +120,8 @@ def compacted_passages(counts: DataFrame, longest: int = LONGEST) -> DataFrame:
     the edge before it, and in every round the edge that this one knows, so that a path of k edges takes log2(k) rounds.
     No path is longer than a piece of text.
     """
-    edges = counts.filter(word_count("gram") == longest)
-    nodes = counts.filter(word_count("gram") == longest - 1).select("lang", F.col("gram").alias("node"), F.col("n").alias("flow"))
+    edges = counts.filter(F.col("words") == longest)
+    nodes = counts.filter(F.col("words") == longest - 1).select("lang", F.col("gram").alias("node"), F.col("n").alias("flow"))
     tail = F.expr("substring(gram, instr(gram, ' ') + 1)")
     head = F.substring_index("gram", " ", longest - 1)
     into = edges.select("lang", tail.alias("node"), F.col("gram").alias("before"), "n")
@@ -126,18 +145,16 @@ def compacted_passages(counts: DataFrame, longest: int = LONGEST) -> DataFrame:
     return known.join(paths.select("lang", "first", passage.alias("passage")), ["lang", "first"]).select("lang", "gram", "passage")
 
 
-def _scored(candidates: DataFrame, counts: DataFrame, longest: int) -> DataFrame:
+def _scored(candidates: DataFrame, counts: DataFrame) -> DataFrame:
     """Adds ``l, r, score`` of the cut with the lowest score to ``lang, gram, a``."""
-    cuts = F.expr(f"filter(sequence(1, {longest - 1}), k -> k < size(split(gram, ' ')))")
-    cut = candidates.select("lang", "gram", "a", F.explode(cuts).alias("k"))
+    cut = candidates.select("lang", "gram", "a", F.explode(F.expr("sequence(1, words - 1)")).alias("k"))
     left = F.expr("substring_index(gram, ' ', k)")
     rest = F.expr("substring(gram, length(substring_index(gram, ' ', k)) + 2)")
-    parts = cut.select("lang", "gram", "a", "k", F.explode(F.array(
-        F.struct(F.lit(True).alias("is_left"), left.alias("part")), F.struct(F.lit(False).alias("is_left"), rest.alias("part")))).alias("side"))
-    keyed = parts.select("gram", "a", "k", "side.is_left", F.struct("lang", F.col("side.part").alias("gram")).alias("key"))
-    # A common word is part of many phrases, so its rows are dealt over several tasks.
-    known = spread_join(keyed, counts.select(F.struct("lang", "gram").alias("key"), "n"), "key")
-    sides = known.groupBy(F.col("key.lang").alias("lang"), "gram", "a", "k").agg(
+    parts = cut.select("lang", F.col("gram").alias("phrase"), "a", "k", F.explode(F.array(
+        F.struct(F.lit(True).alias("is_left"), left.alias("gram")), F.struct(F.lit(False).alias("is_left"), rest.alias("gram")))).alias("side"))
+    # A common word is part of many phrases; both shuffles feed the join directly, so adaptive execution can split it.
+    known = parts.select("lang", "phrase", "a", "k", "side.*").join(counts.select("lang", "gram", "n"), ["lang", "gram"])
+    sides = known.groupBy("lang", F.col("phrase").alias("gram"), "a", "k").agg(
         F.max(F.when(F.col("is_left"), F.col("n"))).alias("l"), F.max(F.when(~F.col("is_left"), F.col("n"))).alias("r"))
     exact = sides.withColumn("score", F.expr(
         "(cast(a as decimal(13,0)) * cast(a as decimal(13,0)) * cast(1000000 as decimal(7,0))) div (cast(l as decimal(19,0)) * cast(r as decimal(19,0)))"))
@@ -154,16 +171,16 @@ def collocations(texts: DataFrame, longest: int = LONGEST, fewest: int = FEWEST,
     the language), score, and ``passage``, the longer run of words in which the phrase always stands.
     """
     counts = gram_counts(texts, longest, fewest)
-    words = word_count("gram")
-    candidates = counts.filter(words.between(2, longest) & (F.col("gram") != "")).withColumnRenamed("n", "a")
-    inner = F.expr(f"flatten(transform(filter(sequence(2, {max(longest - 1, 2)}), w -> w < size(split(gram, ' '))), "
-                   "w -> transform(sequence(1, size(split(gram, ' ')) - w + 1), i -> array_join(slice(split(gram, ' '), i, w), ' '))))")
-    containing = candidates.select("lang", F.explode(inner).alias("gram"), "a").groupBy("lang", "gram").agg(F.max("a").alias("longer"))
+    candidates = counts.filter(F.col("words") > 1).withColumnRenamed("n", "a")
+    # A phrase inside a longer one is also inside one that is longer by a word, which occurs at least as often.
+    inner = F.array(F.expr("substring_index(gram, ' ', words - 1)"), F.expr("substring(gram, instr(gram, ' ') + 1)"))
+    containing = candidates.filter(F.col("words") > 2).select("lang", F.explode(inner).alias("gram"), "a").groupBy("lang", "gram").agg(
+        F.max("a").alias("longer"))
     free = candidates.join(containing, ["lang", "gram"], "left").filter(
-        F.col("longer").isNull() | (100 * F.col("longer") < absorbed_percent * F.col("a"))).select("lang", "gram", "a")
+        F.col("longer").isNull() | (100 * F.col("longer") < absorbed_percent * F.col("a"))).select("lang", "words", "gram", "a")
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), F.asc("gram"))
-    top = _scored(free, counts, longest).withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= best)
-    totals = counts.filter("gram = ''").select("lang", "n")
+    top = _scored(free, counts).withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= best)
+    totals = counts.filter("words = 0").select("lang", "n")
     return top.join(totals, "lang").join(compacted_passages(counts, longest), ["lang", "gram"], "left").select(
         "lang", F.col("rank").cast("long").alias("rank"), F.col("gram").alias("phrase"), "a", "l", "r", "n", "score",
         F.coalesce("passage", "gram").alias("passage"))

@@ -46,8 +46,8 @@ def sample_rows():
 def test_phrases_equal_brute_force(spark, monkeypatch):
     rows = sample_rows()
     table = spark.createDataFrame([(lang, text, 1) for lang, text in rows], "lang string, text string, gram int").repartition(7)
-    for most, best in [(1_000_000, 2000), (20, 5)]:
-        monkeypatch.setattr(phrases, "MOST_EDGES", most)
+    for most, best in [(1_000_000, 2000), (7, 5)]:
+        monkeypatch.setattr(phrases, "MOST_WORDS", most)
         got = phrases.collocations(table, fewest=10, best=best)
         assert sorted(tuple(r)[:8] for r in got.collect()) == brute_force(rows, 10, best)
 
