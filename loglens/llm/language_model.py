@@ -24,7 +24,6 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,10 +31,10 @@ from pyspark.sql import functions as F
 
 from loglens.session import materialize
 
-FREQUENT_WORDS = 1 << 16
+FREQUENT_WORDS = 1 << 11
 LONGEST_FREQUENT = 64
 # log2 of the table entries of one predictor, and of those that are added up in one go.
-SLOT_BITS = 20
+SLOT_BITS = 18
 BLOCK_BITS = 16
 # Symbols between two steps of online learning, and bytes of text that a task holds.
 STEP_SYMBOLS = 1 << 14
@@ -48,7 +47,6 @@ _PRIOR = 0.3
 # Steps of certainty, one logit each from -12 to 12, for the last correction.
 _CERTAINTY = 25
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 _LOG10 = np.log(10.0)
 
 
@@ -116,16 +114,19 @@ class Mixer:
 
     def mixed(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The mix of the predictors' logits, and how many of them know the context."""
-        known = np.count_nonzero(inputs, axis=0)
-        return np.einsum("nk,kn->n", self.weights[known], inputs), known
+        known = (inputs != 0).sum(axis=0, dtype=np.int8)
+        mix = np.zeros(inputs.shape[1], np.float32)
+        for k, values in enumerate(inputs):
+            mix += self.weights[:, k].take(known) * values
+        return mix, known
 
     def log10_probabilities(self, symbols: np.ndarray, hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
         """One per symbol."""
         owner, bits, slots = self.decisions(symbols, hashes, places)
-        mix, known = self.mixed(np.stack([self.logits[k][s] for k, s in enumerate(slots)]))
+        mix, known = self.mixed(np.stack([self.logits[k].take(s) for k, s in enumerate(slots)]))
         mix += self.corrections[known, certainty(mix)]
-        wrong_way = np.where(bits > 0, -mix, mix)
-        return np.bincount(owner, -np.logaddexp(0, wrong_way) / _LOG10, len(symbols))
+        wrong_way = np.clip(np.where(bits > 0, -mix, mix), -80, 80)
+        return np.bincount(owner, np.log1p(np.exp(wrong_way)), len(symbols)) / -_LOG10
 
 
 def certainty(mix: np.ndarray) -> np.ndarray:
@@ -149,41 +150,43 @@ class Learner:
 
     def __post_init__(self) -> None:
         k = len(self.mixer.looks)
-        self.counts = np.zeros((k, 2 << SLOT_BITS), np.uint32)
+        self.counts = np.zeros((k, 1 << SLOT_BITS), np.uint64)  # decisions for 0 in the low half, for 1 in the high half
         self.evidence = np.tile(np.eye(k), (k + 1, 1, 1))
         self.outcomes = np.zeros((3, k + 1, _CERTAINTY))  # decisions, those that were 1, and their expected number
 
     def learn(self, symbols: np.ndarray, hashes: np.ndarray, places: np.ndarray) -> None:
         _, bits, slots = self.mixer.decisions(symbols, hashes, places)
-        pairs = self.counts.reshape(len(slots), -1, 2)
-        seen = [pairs[k][s] for k, s in enumerate(slots)]
-        inputs = np.stack([_logit(s[:, 0], s[:, 1]) for s in seen])
+        inputs = np.stack([_logit(self.counts[k].take(s)) for k, s in enumerate(slots)])
         mix, known = self.mixer.mixed(inputs)
         p = 1 / (1 + np.exp(-mix))
-        cell = known * _CERTAINTY + certainty(mix)
+        cell = known.astype(np.int64) * _CERTAINTY + certainty(mix)
         for row, values in enumerate((None, bits, p)):
             self.outcomes[row] += np.bincount(cell, values, self.outcomes[row].size).reshape(self.outcomes[row].shape)
-        for gate in range(1, len(self.mixer.weights)):
-            of_gate = known == gate
-            x = inputs[:, of_gate]
-            self.evidence[gate] += (x * (p * (1 - p))[of_gate]) @ x.T
-            self.mixer.weights[gate] += np.linalg.solve(self.evidence[gate], x @ (bits - p)[of_gate])
+        by_gate = np.argsort(known, kind="stable")
+        x, error, spread = inputs.take(by_gate, axis=1), (bits - p).take(by_gate), (p * (1 - p)).take(by_gate)
+        ends = np.cumsum(np.bincount(known, minlength=len(self.mixer.weights)))
+        for gate in range(1, len(ends)):
+            part = slice(ends[gate - 1], ends[gate])
+            self.evidence[gate] += (x[:, part] * spread[part]) @ x[:, part].T
+            self.mixer.weights[gate] += np.linalg.solve(self.evidence[gate], x[:, part] @ error[part])
+        one = np.where(bits > 0, np.uint64(1 << 32), np.uint64(1))
         for k, s in enumerate(slots):
-            np.add.at(self.counts[k], 2 * s + bits.astype(np.int64), np.uint32(1))
+            np.add.at(self.counts[k], s, one)
 
     def rows(self) -> Iterator[pa.RecordBatch]:
         """What was learned, in blocks that can be added up: counts of the slots seen, then weights and outcomes."""
-        pairs = self.counts.reshape(-1, 1 << BLOCK_BITS, 2)
-        for block, part in enumerate(pairs):
-            at = np.flatnonzero(part.any(axis=1))
+        for block, part in enumerate(self.counts.reshape(-1, 1 << BLOCK_BITS)):
+            at = np.flatnonzero(part)
             if len(at):
                 yield _block_row(block, at.astype(np.uint16), part[at])
         weighted = np.einsum("gij,gj->gi", self.evidence, self.mixer.weights)
         yield _block_row(-1, np.zeros(0, np.uint16), np.concatenate([self.evidence.ravel(), weighted.ravel(), self.outcomes.ravel()]))
 
 
-def _logit(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    return np.log((ones + np.float32(_PRIOR)) / (zeros + np.float32(_PRIOR)), dtype=np.float32)
+def _logit(counts: np.ndarray) -> np.ndarray:
+    """What the counts of slots say, 0 for a slot never seen."""
+    zeros, ones = (counts & np.uint64(0xFFFFFFFF)).astype(np.float32), (counts >> np.uint64(32)).astype(np.float32)
+    return np.log((ones + np.float32(_PRIOR)) / (zeros + np.float32(_PRIOR)))
 
 
 _BLOCK_SCHEMA = "block int, at binary, counts binary"
@@ -203,10 +206,12 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 values = np.frombuffer(row["counts"])
                 totals[-1] = totals.get(-1, 0) + values
             else:
-                total = totals.setdefault(row["block"], np.zeros((1 << BLOCK_BITS, 2)))
-                total[np.frombuffer(row["at"], np.uint16)] += np.frombuffer(row["counts"], np.uint32).reshape(-1, 2)
+                total = totals.setdefault(row["block"], np.zeros((2, 1 << BLOCK_BITS)))
+                at, counts = np.frombuffer(row["at"], np.uint16), np.frombuffer(row["counts"], np.uint32)
+                total[0, at] += counts[::2]
+                total[1, at] += counts[1::2]
     for block, total in totals.items():
-        result = total if block < 0 else _logit(total[:, 0].astype(np.float32), total[:, 1].astype(np.float32))
+        result = total if block < 0 else np.log((total[1] + _PRIOR) / (total[0] + _PRIOR)).astype(np.float32)
         yield _block_row(block, np.zeros(0, np.uint16), result)
 
 
@@ -240,54 +245,56 @@ class Frequent:
 
 @dataclass
 class Words:
-    """The words of some texts, each text closed by its end."""
+    """The words of some texts, each text closed by its end. ``number`` points into ``names``, one beyond it for an end."""
 
     names: pa.Array
     number: np.ndarray
     text: np.ndarray
     places: np.ndarray
     symbols: np.ndarray
-    hashes: np.ndarray
+
+    @property
+    def hashes(self) -> np.ndarray:
+        return self.symbols.astype(np.uint64) + np.uint64(1)
 
 
 def _places(lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
 
-def words_of(texts: list[bytes], frequent: Frequent) -> Words:
-    split = [t.translate(_LOWER).split() for t in texts]
-    lengths = np.array([len(w) + 1 for w in split])
-    encoded = pa.array([word for words in split for word in (*words, None)], pa.binary()).dictionary_encode()
-    names = encoded.dictionary
-    number = encoded.indices.fill_null(len(names)).to_numpy(zero_copy_only=False).astype(np.int64)
-    symbol = pc.index_in(names, frequent.words).fill_null(frequent.other).to_numpy(zero_copy_only=False).astype(np.int64)
-    hashes = pd.util.hash_array(np.array(names.to_pylist() + [b""], dtype=object), categorize=False)
-    return Words(names, number, np.repeat(np.arange(len(texts)), lengths), _places(lengths),
-                 np.append(symbol, frequent.other + 1)[number], hashes[number])
+def words_of(texts: pa.Array, frequent: Frequent) -> Words:
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    flat, of_text = split.flatten(), pc.list_parent_indices(split).to_numpy()
+    real = pc.binary_length(flat).to_numpy() > 0  # white space at an edge leaves an empty part
+    encoded, of_text = flat.filter(pa.array(real)).dictionary_encode(), of_text[real]
+    lengths = np.bincount(of_text, minlength=len(texts)) + 1
+    number = np.full(lengths.sum(), len(encoded.dictionary))
+    number[np.arange(len(of_text)) + of_text] = encoded.indices.to_numpy()
+    symbol = pc.index_in(encoded.dictionary, frequent.words).fill_null(frequent.other).to_numpy(zero_copy_only=False).astype(np.int64)
+    return Words(encoded.dictionary, number, np.repeat(np.arange(len(texts)), lengths), _places(lengths),
+                 np.append(symbol, frequent.other + 1)[number])
 
 
-def _held_texts(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[pa.Table, list[bytes]]]:
+def _held_rows(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """Rows with at most ``MOST_BYTES`` of text at a time, or a single longer one."""
     for batch in batches:
-        texts = batch.column(column).cast(pa.binary()).to_pylist()
-        start, held = 0, 0
-        for k, text in enumerate(texts):
-            if held and held + len(text) > MOST_BYTES:
-                yield batch.slice(start, k - start), texts[start:k]
-                start, held = k, 0
-            held += len(text)
-        if start < len(texts):
-            yield batch.slice(start), texts[start:]
-
-
-def _spelling(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        ends = np.cumsum(pc.binary_length(batch.column(column)).to_numpy().astype(np.int64))
+        start = 0
+        while start < len(ends):
+            before = ends[start - 1] if start else 0
+            end = max(int(np.searchsorted(ends, before + MOST_BYTES, side="right")), start + 1)
+            yield batch.slice(start, end - start)
+            start = end
+
+
+def _spelling(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Bytes of words, each closed by symbol 256, as (symbols, hashes, places)."""
-    lengths = np.array([len(w) + 1 for w in words])
+    lengths = pc.binary_length(words).to_numpy().astype(np.int64) + 1
     ends = np.cumsum(lengths) - 1
     symbols = np.full(lengths.sum(), 256)
     inside = np.ones(len(symbols), bool)
     inside[ends] = False
-    symbols[inside] = np.frombuffer(b"".join(words), np.uint8)
+    symbols[inside] = np.frombuffer(b"".join(words.cast(pa.binary()).to_pylist()), np.uint8)
     return symbols, symbols.astype(np.uint64) + np.uint64(1), _places(lengths)
 
 
@@ -308,16 +315,16 @@ def is_held_out(id_column: Column) -> Column:
 def word_counts(rows: DataFrame) -> DataFrame:
     """``word, n, everywhere``: occurrences in training texts, and in all; the end of a text is the word of no bytes."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nothing = Frequent(pa.array([], pa.binary()), np.zeros(0))
-        for batch, texts in _held_texts(batches, "text"):
-            words = words_of(texts, nothing)
+        nothing = Frequent(pa.array([], pa.string()), np.zeros(0))
+        for batch in _held_rows(batches, "text"):
+            words = words_of(batch.column("text"), nothing)
             learned = ~batch.column("held_out").to_numpy(zero_copy_only=False)[words.text]
             size = len(words.names) + 1
             yield pa.RecordBatch.from_arrays(
-                [pa.array(words.names.to_pylist() + [b""], pa.binary()), pa.array(np.bincount(words.number[learned], minlength=size)),
+                [pa.concat_arrays([words.names, pa.array([""])]), pa.array(np.bincount(words.number[learned], minlength=size)),
                  pa.array(np.bincount(words.number, minlength=size))], ["word", "n", "everywhere"])
 
-    counted = rows.mapInArrow(count, "word binary, n bigint, everywhere bigint")
+    counted = rows.mapInArrow(count, "word string, n bigint, everywhere bigint")
     return counted.groupBy("word").agg(F.sum("n").alias("n"), F.sum("everywhere").alias("everywhere"))
 
 
@@ -333,10 +340,10 @@ def score(table: DataFrame, id_column: str = "doc_id", text_column: str = "text"
     even = total + 0.1 * (distinct + 1)
 
     inner = counts.filter(F.length("word") > 0)
-    top = inner.filter(F.length("word") <= LONGEST_FREQUENT).orderBy(F.desc("everywhere"), "word").limit(FREQUENT_WORDS).collect()
+    top = inner.filter(F.octet_length("word") <= LONGEST_FREQUENT).orderBy(F.desc("everywhere"), "word").limit(FREQUENT_WORDS).collect()
     texts_learned = counts.filter(F.length("word") == 0).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    frequent = Frequent(pa.array([bytes(r.word) for r in top], pa.binary()), np.array([r.n for r in top], np.int64))
-    names = spark.createDataFrame([(r.word,) for r in top], "word binary")
+    frequent = Frequent(pa.array([r.word for r in top], pa.string()), np.array([r.n for r in top], np.int64))
+    names = spark.createDataFrame([(r.word,) for r in top], "word string")
     rare = inner.join(F.broadcast(names), "word", "left_anti")  # at most FREQUENT_WORDS short words
     rare_total, once = rare.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") == 1)).first()
     # The share of rare words that were never seen before is close to that of those seen once.
@@ -344,21 +351,21 @@ def score(table: DataFrame, id_column: str = "doc_id", text_column: str = "text"
 
     letters = np.zeros(257, np.int64)
     for r in top:
-        letters[:256] += np.bincount(np.frombuffer(r.word, np.uint8), minlength=256)
+        letters[:256] += np.bincount(np.frombuffer(r.word.encode(), np.uint8), minlength=256)
         letters[256] += 1
     spelling_code = Code.of(letters)
     word_code = Code.of([*frequent.counts, rare_total, texts_learned])
 
     def learn_spelling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learner = Learner(untrained(spelling_code, BYTE_CONTEXTS))
-        for batch, words in _held_texts(batches, "word"):
-            _learn_in_steps(learner, *_spelling(words))
+        for batch in _held_rows(batches, "word"):
+            _learn_in_steps(learner, *_spelling(batch.column("word")))
         yield from learner.rows()
 
     def learn_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learner = Learner(untrained(word_code, WORD_CONTEXTS))
-        for batch, texts in _held_texts(batches, "text"):
-            words = words_of(texts, frequent)
+        for batch in _held_rows(batches, "text"):
+            words = words_of(batch.column("text"), frequent)
             _learn_in_steps(learner, words.symbols, words.hashes, words.places)
         yield from learner.rows()
 
@@ -368,8 +375,8 @@ def score(table: DataFrame, id_column: str = "doc_id", text_column: str = "text"
         untrained(word_code, WORD_CONTEXTS), rows.filter(~F.col("held_out")).select("text").mapInArrow(learn_words, _BLOCK_SCHEMA)))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, words in _held_texts(batches, "word"):
-            symbols, hashes, places = _spelling(words)
+        for batch in _held_rows(batches, "word"):
+            symbols, hashes, places = _spelling(batch.column("word"))
             spelled = np.add.reduceat(speller.value.log10_probabilities(symbols, hashes, places), np.flatnonzero(places == 0))
             n = batch.column("n").to_numpy()
             p = new_share * 10.0 ** np.maximum(spelled, -300) + (1 - new_share) * n / max(rare_total, 1)
@@ -381,8 +388,8 @@ def score(table: DataFrame, id_column: str = "doc_id", text_column: str = "text"
         base_of = np.log10(np.append(frequent.counts, [0, texts_learned]) + 0.1) - np.log10(even)
         base_of[frequent.other] = 0.0
         known_symbol = np.append(frequent.counts > 0, [False, texts_learned > 0])
-        for batch, texts in _held_texts(batches, "text"):
-            words = words_of(texts, frequent)
+        for batch in _held_rows(batches, "text"):
+            words = words_of(batch.column("text"), frequent)
             model_score = np.zeros(len(words.symbols))
             for start in range(0, len(words.symbols), STEP_SYMBOLS):
                 # The two words before the step belong to its contexts.
@@ -390,7 +397,8 @@ def score(table: DataFrame, id_column: str = "doc_id", text_column: str = "text"
                 part = slice(start - lead, start + STEP_SYMBOLS)
                 model_score[start:start + STEP_SYMBOLS] = model.value.log10_probabilities(
                     words.symbols[part], words.hashes[part], words.places[part])[lead:]
-            size = len(texts)
+            size = len(batch)
+            widths = np.append(pc.binary_length(words.names).to_numpy(), 0) + 1
 
             def per_text(values: np.ndarray) -> pa.Array:
                 return pa.array(np.bincount(words.text, values, size))
@@ -398,10 +406,10 @@ def score(table: DataFrame, id_column: str = "doc_id", text_column: str = "text"
             ids = batch.column("row").to_numpy()
             tokens = np.bincount(words.text, minlength=size)
             yield pa.RecordBatch.from_arrays([
-                batch.column("row"), pa.array([b" %d" % i for i in ids], pa.binary()), pa.array(np.ones(size, np.int64)),
+                batch.column("row"), pa.array([f" {i}" for i in ids], pa.string()), pa.array(np.ones(size, np.int64)),
                 batch.column("id"), batch.column("held_out"), pa.array(tokens),
                 per_text(known_symbol[words.symbols]).cast(pa.int64()), per_text(base_of[words.symbols]), per_text(model_score),
-                pa.array([len(b" ".join(t.split())) + 1 for t in texts], pa.int64())], _READ_COLUMNS)
+                per_text(widths[words.number]).cast(pa.int64())], _READ_COLUMNS)
             others = words.symbols == frequent.other
             pairs, n = np.unique(words.text[others] * (len(words.names) + 1) + words.number[others], return_counts=True)
             text, number = np.divmod(pairs, len(words.names) + 1)
@@ -409,9 +417,9 @@ def score(table: DataFrame, id_column: str = "doc_id", text_column: str = "text"
             yield pa.RecordBatch.from_arrays([pa.array(ids[text]), words.names.take(pa.array(number)), pa.array(n), *empty], _READ_COLUMNS)
 
     id_type = rows.schema["id"].dataType.simpleString()
-    found = rows.mapInArrow(read, f"row bigint, word binary, times bigint, id {id_type}, held_out boolean, n_tokens bigint, "
+    found = rows.mapInArrow(read, f"row bigint, word string, times bigint, id {id_type}, held_out boolean, n_tokens bigint, "
                                   "n_known bigint, base double, score double, n_bytes bigint")
-    spelled = rare.select("word", "n").mapInArrow(spell, "word binary, n bigint, spelled double")
+    spelled = rare.select("word", "n").mapInArrow(spell, "word string, n bigint, spelled double")
     joined = found.join(spelled, "word", "left")
     is_rare = F.col("id_row").isNull()
     base = F.log10((F.col("n") + 0.1) / F.lit(float(even)))
