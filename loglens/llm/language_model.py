@@ -1,8 +1,8 @@
 """Scores texts by how well a compressor's model, trained on the corpus, predicts them.
 
 Each word is coded as yes/no decisions along a Huffman tree of the corpus's most frequent words. Several predictors
-look up how a decision went before in their own hashed context: none, the word before, the two words before,
-and the word before the last. Their answers (as logits) are mixed by weights, of which there is one set for
+look up how a decision went before in their own hashed context: none, the word before, and the two words
+before. Their answers (as logits) are mixed by weights, of which there is one set for
 each number of predictors that know the context, and the mix is corrected by what came true when the model was
 as sure as this before. All other words share one leaf of the tree and are then spelled byte by byte by a
 second mixer of the same kind, or known by their exact count, whichever the corpus makes likelier.
@@ -40,8 +40,8 @@ BLOCK_BITS = 16
 STEP_SYMBOLS = 1 << 14
 MOST_BYTES = 8_000_000
 # Which symbols before the coded one make up each predictor's context (1: the last).
-WORD_CONTEXTS = ((), (1,), (1, 2), (2,))
-BYTE_CONTEXTS = ((1,), (1, 2), (1, 2, 3), (1, 2, 3, 4))
+WORD_CONTEXTS = ((), (1,), (1, 2))
+BYTE_CONTEXTS = ((1,), (1, 2), (1, 2, 3))
 # Added to every count, so that a decision seen once is not taken for certain.
 _PRIOR = 0.3
 # Steps of certainty, one logit each from -12 to 12, for the last correction.
@@ -383,6 +383,8 @@ def score(table: DataFrame, id_column: str = "doc_id", text_column: str = "text"
             exact = np.where(n > 0, np.log10(p), np.log10(new_share) + spelled)
             yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), pa.array(exact)], ["word", "n", "spelled"])
 
+    columns = ["row", "word", "times", "info"]
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row for each text, and one for each of its rare words."""
         base_of = np.log10(np.append(frequent.counts, [0, texts_learned]) + 0.1) - np.log10(even)
@@ -405,37 +407,32 @@ def score(table: DataFrame, id_column: str = "doc_id", text_column: str = "text"
 
             ids = batch.column("row").to_numpy()
             tokens = np.bincount(words.text, minlength=size)
-            yield pa.RecordBatch.from_arrays([
-                batch.column("row"), pa.array([f" {i}" for i in ids], pa.string()), pa.array(np.ones(size, np.int64)),
-                batch.column("id"), batch.column("held_out"), pa.array(tokens),
-                per_text(known_symbol[words.symbols]).cast(pa.int64()), per_text(base_of[words.symbols]), per_text(model_score),
-                per_text(widths[words.number]).cast(pa.int64())], _READ_COLUMNS)
+            info = pa.StructArray.from_arrays([
+                batch.column("id"), batch.column("held_out"), pa.array(tokens), per_text(known_symbol[words.symbols]).cast(pa.int64()),
+                per_text(base_of[words.symbols]), per_text(model_score), per_text(widths[words.number]).cast(pa.int64())],
+                ["id", "held_out", "n_tokens", "n_known", "base", "score", "n_bytes"])
+            # A word never holds a space, so these rows find no partner in the join and spread over all tasks.
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array([f" {i}" for i in ids], pa.string()), pa.nulls(size, pa.int64()), info], columns)
             others = words.symbols == frequent.other
             pairs, n = np.unique(words.text[others] * (len(words.names) + 1) + words.number[others], return_counts=True)
             text, number = np.divmod(pairs, len(words.names) + 1)
-            empty = [pa.nulls(len(n), t) for t in (batch.column("id").type, pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64())]
-            yield pa.RecordBatch.from_arrays([pa.array(ids[text]), words.names.take(pa.array(number)), pa.array(n), *empty], _READ_COLUMNS)
+            yield pa.RecordBatch.from_arrays([pa.array(ids[text]), words.names.take(pa.array(number)), pa.array(n), pa.nulls(len(n), info.type)], columns)
 
     id_type = rows.schema["id"].dataType.simpleString()
-    found = rows.mapInArrow(read, f"row bigint, word string, times bigint, id {id_type}, held_out boolean, n_tokens bigint, "
-                                  "n_known bigint, base double, score double, n_bytes bigint")
+    found = rows.mapInArrow(read, f"row bigint, word string, times bigint, info struct<id: {id_type}, held_out: boolean, n_tokens: bigint, "
+                                  "n_known: bigint, base: double, score: double, n_bytes: bigint>")
     spelled = rare.select("word", "n").mapInArrow(spell, "word string, n bigint, spelled double")
-    joined = found.join(spelled, "word", "left")
-    is_rare = F.col("id_row").isNull()
     base = F.log10((F.col("n") + 0.1) / F.lit(float(even)))
-    summed = joined.withColumn("id_row", F.col("n_tokens")).groupBy("row").agg(
-        F.first("id", ignorenulls=True).alias("id"), F.max("held_out").alias("held_out"), F.max("n_tokens").alias("n_tokens"),
-        F.sum(F.when(is_rare, F.when(F.col("n") > 0, F.col("times")).otherwise(0)).otherwise(F.col("n_known"))).alias("n_known"),
-        F.sum(F.when(is_rare, F.col("times") * base).otherwise(F.col("base"))).alias("base_score"),
-        F.sum(F.when(is_rare, F.col("times") * F.col("spelled")).otherwise(F.col("score"))).alias("score"),
-        F.max("n_bytes").alias("n_bytes"))
+    summed = found.join(spelled, "word", "left").groupBy("row").agg(
+        F.max("info.id").alias("id"), F.max("info.held_out").alias("held_out"), F.max("info.n_tokens").alias("n_tokens"),
+        F.sum(F.coalesce("info.n_known", F.when(F.col("n") > 0, F.col("times")), F.lit(0))).alias("n_known"),
+        F.sum(F.coalesce("info.base", F.col("times") * base)).alias("base_score"),
+        F.sum(F.coalesce("info.score", F.col("times") * F.col("spelled"))).alias("score"),
+        F.max("info.n_bytes").alias("n_bytes"))
     return summed.select(F.col("id").alias(id_column), "held_out", "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"),
                          "base_score", "score", (-F.col("score") * float(np.log2(10)) / F.col("n_bytes")).alias("bits_per_byte"))
 
 
-_READ_COLUMNS = ["row", "word", "times", "id", "held_out", "n_tokens", "n_known", "base", "score", "n_bytes"]
-
-
 def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its log10 probability by word counts and by the trained model."""
     return score(spark.read.parquet(f"{tables_dir}/documents.parquet"))

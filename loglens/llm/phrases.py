@@ -32,6 +32,7 @@ FEWEST = 10
 # A phrase is left out if a longer one has at least this percentage of its occurrences.
 ABSORBED_PERCENT = 50
 BEST_PER_LANGUAGE = 2000
+PARTS_OF_LANGUAGE = 16
 UNKNOWN_LANGUAGE = "und"
 # Bytes of text that a task holds, words that it numbers and counts at once, and rows that it returns at once.
 MOST_BYTES = 16_000_000
@@ -178,8 +179,12 @@ def collocations(texts: DataFrame, longest: int = LONGEST, fewest: int = FEWEST,
         F.max("a").alias("longer"))
     free = candidates.join(containing, ["lang", "gram"], "left").filter(
         F.col("longer").isNull() | (100 * F.col("longer") < absorbed_percent * F.col("a"))).select("lang", "words", "gram", "a")
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), F.asc("gram"))
-    top = _scored(free, counts).withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= best)
+    order = [F.desc("score"), F.desc("a"), F.asc("gram")]
+    # The best of each part of a language first, so that the last task of a language gets a bounded number of rows.
+    part = F.pmod(F.hash("gram"), F.lit(PARTS_OF_LANGUAGE))
+    of_part = Window.partitionBy("lang", "part").orderBy(*order)
+    top = _scored(free, counts).withColumn("part", part).withColumn("rank", F.row_number().over(of_part)).filter(F.col("rank") <= best)
+    top = top.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).filter(F.col("rank") <= best)
     totals = counts.filter("words = 0").select("lang", "n")
     return top.join(totals, "lang").join(compacted_passages(counts, longest), ["lang", "gram"], "left").select(
         "lang", F.col("rank").cast("long").alias("rank"), F.col("gram").alias("phrase"), "a", "l", "r", "n", "score",
