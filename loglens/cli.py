@@ -10,21 +10,29 @@ line instead, quoting it. ``--input`` with ``--marker`` reads one mixed set of p
 file to the lookup or the log by whether its path contains the marker. The output folder must not
 exist yet, except for ``ingest_access_log``: it adds the requests that its table does not hold, so it
 can be run again after a stop, or with more log files.
+
+Some jobs keep a result of their own kind at ``--out`` and can be run again there:
+
+* ``geolocation_run_report`` geolocates the log and reports each input file; a rerun replaces both.
+* ``ingest_revision_dump`` merges dump files into a typed revision table.
+* ``word_index`` writes a search index of the books, ``publish_access_log`` the log without personal data (the secret
+  for its pseudonyms comes from the environment variable LOGLENS_PSEUDONYM_SECRET); their folder must be new.
 """
 
 from __future__ import annotations
 
 import argparse
+import os
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.operators import access_log as al
 from loglens.operators import lookup as lk
 from loglens.operators.ranking import top_n_by_count
-from loglens.plans import books, revisions, traffic
+from loglens.operators.versions import read_if_there
+from loglens.plans import books, geolocation_run, revisions, traffic, visitors
 from loglens.sources.kv_text import write_kv_text
 from loglens.sources.lines import read_text_lines, route_by_source
 
@@ -40,6 +48,7 @@ KV_SHAPES = {
     "monthly_counts": ("month", ["n"]),
     "top_words": ("word", ["n"]),
 }
+OWN_RESULT_JOBS = {"geolocation_run_report", "ingest_revision_dump", "word_index", "publish_access_log"}
 LOG_JOBS = {"geolocate_requests", "requests_by_country", "top_countries", "first_page_hits",
             "first_geolocated_hits", "page_hits_by_country", "join_audit", "ingest_access_log"}
 
@@ -56,16 +65,28 @@ def add_missing(rows: DataFrame, path: str, partition: str | None = None) -> Non
     With ``partition``, rows are grouped by that column first, so that a day makes few files; a
     large day is still written by many tasks.
     """
-    try:
-        rows = rows.join(rows.sparkSession.read.parquet(path).select(*al.KEY), al.KEY, "left_anti")
-    except AnalysisException:
-        pass  # nothing there yet
+    stored = read_if_there(rows.sparkSession, path, "path string, line_no bigint")
+    if stored is not None:
+        rows = rows.join(stored, al.KEY, "left_anti")
     if partition:
         rows.hint("rebalance", F.col(partition)).write.partitionBy(partition).mode("append").parquet(path)
     else:
         rows.write.mode("append").parquet(path)
 
 
+def keep_result(job: str, out: str, logs: DataFrame | None, geo: DataFrame | None, dump: DataFrame | None,
+                corpus: DataFrame | None) -> None:
+    """Run one of the jobs whose result is a folder of its own kind."""
+    if job == "geolocation_run_report":
+        geolocation_run.run_geolocation(logs, geo, out)
+    elif job == "ingest_revision_dump":
+        revisions.store_revisions(dump, out)
+    elif job == "word_index":
+        books.write_word_index(corpus, out)
+    else:
+        visitors.publishable_requests(logs, geo, os.environ[visitors.SECRET_VARIABLE]).write.parquet(out)
+
+
 def run_job(job: str, logs: DataFrame | None, geo: DataFrame | None, dump: DataFrame | None,
             corpus: DataFrame | None, on_error: str = "drop") -> DataFrame:
     """The job's result over raw-line DataFrames, ordered for output when it has a rank."""
@@ -97,7 +118,7 @@ def run_job(job: str, logs: DataFrame | None, geo: DataFrame | None, dump: DataF
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="loglens", description=__doc__.split("\n\n")[0])
-    parser.add_argument("job", choices=sorted(set(KV_SHAPES) | {"ingest_access_log"}))
+    parser.add_argument("job", choices=sorted(set(KV_SHAPES) | {"ingest_access_log"} | OWN_RESULT_JOBS))
     parser.add_argument("--logs", nargs="*", default=[])
     parser.add_argument("--lookup", nargs="*", default=[])
     parser.add_argument("--input", nargs="*", default=[], help="mixed log and lookup files")
@@ -119,6 +140,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     dump = read_text_lines(spark, args.dump) if args.dump else None
     corpus = read_text_lines(spark, args.books, line_col="text") if args.books else None
 
+    if args.job in OWN_RESULT_JOBS:
+        keep_result(args.job, args.out, logs, geo, dump, corpus)
+        return
     result = run_job(args.job, logs, geo, dump, corpus, args.on_error)
     if args.job == "ingest_access_log":
         add_missing(result, f"{args.out}/requests", "log_date")

@@ -103,13 +103,13 @@ def geolocate(
     requests: DataFrame,
     lookup: DataFrame,
     how: str = "left",
-    default: str = "n/a",
+    default: str | None = "n/a",
     lookup_line_count: int | None = None,
     broadcast_max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Attach ``country`` to requests by exact ip.
 
-    ``how="left"``: unmatched requests get ``default``; ``"inner"``: they are dropped;
+    ``how="left"``: unmatched requests get ``default`` (None: no country); ``"inner"``: they are dropped;
     ``"left_anti"``: only unmatched requests are returned (no country column).
     ``lookup_line_count`` is the lookup file's line count, the size bound that allows a broadcast.
     """

@@ -22,26 +22,18 @@ from pyspark.sql import functions as F
 from loglens.session import materialize
 
 
-def sessions(
-    df: DataFrame,
-    key: str,
-    ts: str,
-    gap_seconds: int = 1800,
-    bucket_seconds: int = 3600,
-    distinct_col: str | None = None,
-) -> DataFrame:
-    """Sessions per ``key``: a new one starts whenever the gap to the previous row exceeds
-    ``gap_seconds`` (equal instants never split).
+def in_sessions(df: DataFrame, key: str, ts: str, *payload: str, gap_seconds: int = 1800, bucket_seconds: int = 3600) -> DataFrame:
+    """Rows with the session they belong to: ``_k`` (the key), ``_ts``, ``_us`` (the instant in microseconds), the
+    ``payload`` columns and ``_start``, the session's first instant in microseconds.
 
-    Returns ``key, session_start, session_end, n`` and, with ``distinct_col``, ``pages``: the number
-    of distinct non-NULL values of that column in the session.
+    A session starts whenever the gap to the key's previous row exceeds ``gap_seconds`` (equal instants never split).
     """
     gap = gap_seconds * 1_000_000
     rows = df.select(
         F.col(key).alias("_k"),
         F.col(ts).alias("_ts"),
         F.unix_micros(F.col(ts)).alias("_us"),
-        *([F.col(distinct_col).alias("_d")] if distinct_col else []),
+        *payload,
     ).withColumn("_b", F.floor(F.col("_us") / (bucket_seconds * 1_000_000)))
 
     in_bucket = Window.partitionBy("_k", "_b").orderBy("_us")
@@ -77,14 +69,27 @@ def sessions(
         "_first_start", F.when(F.col("_cont"), F.lag("_anchor").over(by_key)).otherwise(F.col("_first"))
     ).select("_k", "_b", "_first_start")
 
-    tagged = local.join(summary, ["_k", "_b"]).withColumn(
-        "_start", F.when(F.col("_sid") == 1, F.col("_first_start")).otherwise(F.col("_local_start"))
-    )
+    return local.join(summary, ["_k", "_b"]).select("_k", "_ts", "_us", *payload, F.when(
+        F.col("_sid") == 1, F.col("_first_start")).otherwise(F.col("_local_start")).alias("_start"))
+
+
+def sessions(
+    df: DataFrame,
+    key: str,
+    ts: str,
+    gap_seconds: int = 1800,
+    bucket_seconds: int = 3600,
+    distinct_col: str | None = None,
+) -> DataFrame:
+    """Sessions per ``key`` as in :func:`in_sessions`: ``key, session_start, session_end, n`` and, with
+    ``distinct_col``, ``pages``: the number of distinct non-NULL values of that column in the session."""
+    payload = [distinct_col] if distinct_col else []
+    tagged = in_sessions(df, key, ts, *payload, gap_seconds=gap_seconds, bucket_seconds=bucket_seconds)
     aggs = [
         F.min("_ts").alias("session_start"),
         F.max("_ts").alias("session_end"),
         F.count(F.lit(1)).alias("n"),
     ]
     if distinct_col:
-        aggs.append(F.count_distinct("_d").alias("pages"))
+        aggs.append(F.count_distinct(distinct_col).alias("pages"))
     return tagged.groupBy(F.col("_k").alias(key), "_start").agg(*aggs).drop("_start")

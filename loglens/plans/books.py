@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from loglens.functions.text import words_of
 from loglens.operators.lookup import spread_join
 from loglens.operators.ranking import count_by, top_n_by_count
-from loglens.session import materialize
+from loglens.session import materialize, new_work_dir
 from loglens.sources.lines import read_table
 
 
@@ -178,3 +178,33 @@ def vocabulary_overlap(books: DataFrame) -> DataFrame:
     return shared.join(a, "path_a").join(b, "path_b").select(
         "path_a", "path_b", F.col("shared").cast("bigint").alias("shared"),
         F.when(union > 0, F.col("shared") / union).cast("double").alias("jaccard"))
+
+
+def word_postings(books: DataFrame) -> DataFrame:
+    """``word, path, n, line_nos``: where each word occurs, lines ascending; the empty word is left out. A row holds
+    the lines of one book at most."""
+    words = books.select("path", "line_no", F.explode(words_of(F.col("text"))).alias("word")).filter(F.col("word") != "")
+    return words.groupBy("word", "path").agg(F.count(F.lit(1)).alias("n"), F.array_sort(F.collect_set("line_no")).alias("line_nos"))
+
+
+def write_word_index(books: DataFrame, path: str, files: int | None = None) -> None:
+    """Write the word index of ``books``, sorted by word over all files, so that the statistics in the files let a
+    search skip all but a few of them. ``files`` is left to Spark by default."""
+    by_word = [F.col("word"), F.col("path")]
+    postings = word_postings(books)
+    spread = postings.repartitionByRange(files, *by_word) if files else postings.repartitionByRange(*by_word)
+    # Small row groups, so that little is read of the file that holds a word.
+    spread.sortWithinPartitions(*by_word).write.option("parquet.block.size", 4 << 20).parquet(path)
+
+
+def find_word(spark: SparkSession, index_path: str, word: str) -> DataFrame:
+    """Books and lines with ``word``, written as in the index: lower case, letters only."""
+    schema = "word string, path string, n bigint, line_nos array<bigint>"
+    return spark.read.schema(schema).parquet(index_path).filter(F.col("word") == word)
+
+
+def word_index(spark: SparkSession, tables_dir: str, index_path: str | None = None) -> DataFrame:
+    """Write the search index of the book corpus and return it."""
+    index_path = index_path or new_work_dir(spark, "word_index")
+    write_word_index(_books(spark, tables_dir), index_path)
+    return spark.read.parquet(index_path)

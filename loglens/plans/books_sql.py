@@ -60,3 +60,7 @@ SELECT x.path AS path_a, y.path AS path_b, CAST(coalesce(sh.shared, 0) AS BIGINT
        CASE WHEN x.size + y.size - coalesce(sh.shared, 0) > 0
             THEN coalesce(sh.shared, 0) / (x.size + y.size - coalesce(sh.shared, 0)) END AS jaccard
 FROM sz x JOIN sz y ON x.path < y.path LEFT JOIN sh ON sh.path_a = x.path AND sh.path_b = y.path"""
+
+WORD_INDEX_SQL = r"""WITH tok AS (
+    SELECT path, line_no, regexp_replace(unnest(regexp_extract_all(lower(text), '[^ \t\r\n]+')), '[^\pL]', '', 'g') AS word FROM book_lines)
+SELECT word, path, count(*) AS n, list_sort(list(DISTINCT line_no)) AS line_nos FROM tok WHERE word <> '' GROUP BY 1, 2"""

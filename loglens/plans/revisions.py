@@ -7,11 +7,13 @@ so the hot recent months cost one row per task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.text import day_of_stamp, month_of_stamp, tsv_fields
 from loglens.operators.ranking import count_by, top_n_by_count
+from loglens.operators.versions import current_version, replace_version
+from loglens.session import new_work_dir
 from loglens.sources.lines import read_table
 
 
@@ -115,3 +117,106 @@ def active_editors_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     revs = revision_rows(_records(spark, tables_dir)).withColumn("month", month_of_stamp(F.col("timestamp")))
     return revs.filter(F.col("month").isNotNull()).groupBy("month").agg(
         F.count_distinct("contributor").alias("editors"), F.count_distinct("rev_id").alias("revisions"))
+
+
+# --------------------------------------------------------------------------------------------
+# the typed revision table
+# --------------------------------------------------------------------------------------------
+
+REVISION_SCHEMA = ("rev_id bigint, page_id bigint, ts timestamp, contributor string, anonymous boolean, title string, "
+                   "bytes bigint, summary string, path string, line_no bigint")
+# Four groups of one to three digits, each at most 255.
+_ADDRESS_PART = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
+ADDRESS_PATTERN = rf"^{_ADDRESS_PART}(?:\.{_ADDRESS_PART}){{3}}\z"
+_STAMP_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?: ([0-9:]{8})|T([0-9:]{8})Z)?\z"
+
+
+def _whole_number(text: Column) -> Column:
+    """Text of ASCII digits only as a number, NULL if it is anything else or does not fit."""
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))
+
+
+def _instant(stamp: Column) -> Column:
+    """A dump stamp as an instant in UTC: a date alone, or with a time after a space or between T and Z."""
+    bare = F.trim(stamp)
+    time = F.concat(F.regexp_extract(bare, _STAMP_PATTERN, 2), F.regexp_extract(bare, _STAMP_PATTERN, 3))
+    full = F.concat(F.regexp_extract(bare, _STAMP_PATTERN, 1), F.lit(" "), F.when(time == "", "00:00:00").otherwise(time), F.lit(" +0000"))
+    return F.try_to_timestamp(full, F.lit("yyyy-MM-dd HH:mm:ss Z"))
+
+
+def typed_revisions(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(revisions with typed fields, raw lines that are none); repeated ``rev_id`` are not collapsed yet."""
+    split = records.select("path", "line_no", "line", tsv_fields(F.col("line")).alias("_f"))
+    rev_id = F.when(F.size("_f") >= 6, _whole_number(F.get("_f", 0)))
+    marked = split.withColumn("rev_id", rev_id)
+    revisions = marked.filter(F.col("rev_id").isNotNull()).select(
+        "rev_id", _whole_number(F.get("_f", 1)).alias("page_id"), _instant(F.get("_f", 2)).alias("ts"),
+        F.get("_f", 3).alias("contributor"), F.get("_f", 3).rlike(ADDRESS_PATTERN).alias("anonymous"), F.get("_f", 4).alias("title"),
+        _whole_number(F.get("_f", 5)).alias("bytes"), F.get("_f", 6).alias("summary"), "path", "line_no")
+    return revisions, marked.filter(F.col("rev_id").isNull()).select("path", "line_no", "line")
+
+
+def first_lines(revisions: DataFrame) -> DataFrame:
+    """One row per ``rev_id``: that of the smallest path, then line."""
+    rest = [c for c in revisions.columns if c not in ("rev_id", "path", "line_no")]
+    least = F.min(F.struct("path", "line_no", *rest)).alias("_r")
+    return revisions.groupBy("rev_id").agg(least).select("rev_id", "_r.*").select(*revisions.columns)
+
+
+def store_revisions(records: DataFrame, root: str) -> DataFrame:
+    """Merge dump lines into the revision table at ``root`` and return it; unusable lines go beside it.
+
+    Which line wins depends on the lines alone, so files can come in any order, again, or after a stop, and the
+    table ends the same. Each merge writes a new version of the table.
+    """
+    spark = records.sparkSession
+    revisions, rejects = typed_revisions(records)
+    current = current_version(spark, root)
+    if current:
+        revisions = revisions.union(spark.read.schema(REVISION_SCHEMA).parquet(f"{current[1]}/revisions"))
+        rejects = rejects.union(spark.read.schema("path string, line_no bigint, line string").parquet(f"{current[1]}/rejects"))
+
+    def write(folder: str) -> None:
+        first_lines(revisions).write.parquet(f"{folder}/revisions")
+        rejects.distinct().write.parquet(f"{folder}/rejects")
+
+    return spark.read.schema(REVISION_SCHEMA).parquet(f"{replace_version(spark, root, write)}/revisions")
+
+
+def stored_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Dump lines that the table at ``root`` could not take, with their file and line."""
+    current = current_version(spark, root)
+    if current is None:
+        raise FileNotFoundError(f"no revision table at {root}")
+    return spark.read.parquet(f"{current[1]}/rejects")
+
+
+def ingest_revision_dump(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The dump as a typed table, one row per revision."""
+    return store_revisions(_records(spark, tables_dir), root or new_work_dir(spark, "revisions"))
+
+
+def wiki_size_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages and their total text size at the end of every month."""
+    return size_by_month(first_lines(typed_revisions(_records(spark, tables_dir))[0]))
+
+
+def size_by_month(revisions: DataFrame) -> DataFrame:
+    """Per UTC month from the first revision's to the last's: ``new_pages``, ``pages`` so far and ``total_bytes``.
+
+    Each page is reduced to its last revision of each month it was edited in, and those to the change since the
+    edited month before. A total is the running sum of all changes, so no page appears in months without edits.
+    """
+    usable = revisions.filter(F.col("page_id").isNotNull() & F.col("ts").isNotNull() & F.col("bytes").isNotNull())
+    month = F.date_trunc("month", F.to_utc_timestamp("ts", F.current_timezone())).cast("date")
+    last = usable.groupBy("page_id", month.alias("month")).agg(F.max(F.struct("ts", "rev_id", "bytes")).alias("last"))
+    before = F.lag("last.bytes").over(Window.partitionBy("page_id").orderBy("month"))
+    changes = last.select("month", before.isNull().alias("is_new"), (F.col("last.bytes") - F.coalesce(before, F.lit(0))).alias("change"))
+    per_month = changes.groupBy("month").agg(F.count_if("is_new").alias("new_pages"), F.sum("change").alias("change"))
+    every_month = per_month.agg(F.min("month").alias("a"), F.max("month").alias("b")).filter("a is not null").select(
+        F.explode(F.expr("sequence(a, b, interval 1 month)")).alias("month"))
+    so_far = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)  # one row per month
+    filled = every_month.join(per_month, "month", "left").select(
+        "month", F.coalesce("new_pages", F.lit(0)).alias("new_pages"), F.coalesce("change", F.lit(0)).alias("change"))
+    return filled.select(F.date_format("month", "yyyy-MM").alias("month"), "new_pages", F.sum("new_pages").over(so_far).alias("pages"),
+                         F.sum("change").over(so_far).alias("total_bytes"))
