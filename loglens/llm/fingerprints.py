@@ -46,12 +46,15 @@ def sample_texts(rows: DataFrame, text_cols: list[str], samples: int = 64) -> Da
     Rows partitioned by one of the other columns (after a join, say) are worked out in place;
     otherwise their word counts are shuffled.
     """
-    keys = [c for c in rows.columns if c not in text_cols]
+    names = [c for c in rows.columns if c not in text_cols]
+    keys = [f"_key{i}" for i in range(len(names))]  # no name of the caller's meets one of those below
+    rows = rows.select(*(F.col(c).alias(k) for c, k in zip(names, keys)), *text_cols)
     texts = F.array(*(F.struct(F.lit(i).alias("which"), F.coalesce(F.col(c), F.lit("")).alias("text"))
                       for i, c in enumerate(text_cols)))
     words = rows.withColumn("_row", F.monotonically_increasing_id()).select(*keys, "_row", F.explode(texts).alias("t"))
     words = words.select(*keys, "_row", F.col("t.which").alias("which"),
-                         F.explode(F.split(F.lower("t.text"), BETWEEN_WORDS)).alias("word"))
+                         F.explode_outer(F.array_remove(F.split(F.lower("t.text"), BETWEEN_WORDS), "")).alias("word"))
+    words = words.withColumn("word", F.coalesce("word", F.lit("")))
     keys = [*keys, "_row"]
     weights = words.groupBy(*keys, F.xxhash64("word").alias("word")).agg(
         *(F.sum((F.col("which") == i).cast("long")).alias(f"n{i}") for i in range(len(text_cols))))
@@ -71,7 +74,7 @@ def sample_texts(rows: DataFrame, text_cols: list[str], samples: int = 64) -> Da
         F.array(*(F.col(f"m{i}{k}").bitwiseAND(F.lit(0xFFFF)).cast("int") for k in range(SAMPLES_PER_ROW))).alias(f"s{i}")
         for i in range(len(text_cols))))))
     gathered = smallest.groupBy(*keys).agg(parts.alias("_parts"))
-    return gathered.select(*keys[:-1], *(F.flatten(F.col(f"_parts.s{i}")).alias(c) for i, c in enumerate(text_cols)))
+    return gathered.select(*(F.col(k).alias(c) for c, k in zip(names, keys)), *(F.flatten(F.col(f"_parts.s{i}")).alias(c) for i, c in enumerate(text_cols)))
 
 
 def likeness(a: Column, b: Column) -> Column:

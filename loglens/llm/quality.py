@@ -163,8 +163,8 @@ def train(docs: DataFrame, ratings: DataFrame, levels: int, id_col: str = "doc_i
               .groupBy("id").agg(F.min("grade").cast("int").alias("grade"))
               .orderBy(F.xxhash64("id"), "id").limit(FIT_DOCUMENTS))
     group = F.coalesce(F.col(group_col).cast("string"), F.lit("")) if group_col else F.lit("")
-    rated = docs.join(F.broadcast(chosen), docs[id_col] == chosen["id"]).select(
-        "grade", F.col(text_col).alias("text"), group.alias("group"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), group.alias("group"))
+    rated = texts.join(F.broadcast(chosen), "id").select("grade", "text", "group")
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

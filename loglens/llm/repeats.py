@@ -25,7 +25,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.session import materialize
@@ -161,18 +161,23 @@ def _found_at(text: np.ndarray, positions: np.ndarray, width: int, found: list[d
     return positions[bits[which].astype(bool)]
 
 
+_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
+
+
 def _summary(doc, text: np.ndarray, removed: np.ndarray) -> dict:
-    spans = int(removed[:1].sum() + (removed[1:] & ~removed[:-1]).sum())
-    return {"id": doc, "n_bytes": len(text), "n_removed": int(removed.sum()), "n_spans": spans,
+    edges = np.flatnonzero(np.diff(removed, prepend=False, append=False)).reshape(-1, 2)
+    return {"id": doc, "n_bytes": len(text), "n_removed": int(removed.sum()), "n_spans": len(edges),
+            "spans": [{"start": a, "end": b} for a, b in edges.tolist()],
             "kept_sha256": hashlib.sha256(text[~removed].tobytes()).hexdigest()}
 
 
 def repeated_passages(docs: DataFrame, width: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``<id_col>, n_bytes, n_removed, n_spans, kept_sha256``: what is left of each document without
+    """``<id_col>, n_bytes, n_removed, n_spans, spans, kept_sha256``: what is left of each document without
     the bytes covered by a string of ``width`` bytes that also starts anywhere else.
 
     Texts are UTF-8 bytes; strings never cross documents, may overlap, and are judged on the whole
-    input. ``n_spans`` counts the removed runs; ``kept_sha256`` is the hash of the bytes left over.
+    input. ``n_spans`` counts the removed runs and
+    ``spans`` says where they are (byte offsets, see :func:`without_spans`); ``kept_sha256`` is the hash of the bytes left over.
     A null text is an empty one. Repeated rows are documents of their own, so their texts repeat
     each other; null and repeated ids are kept; other columns are ignored; an empty table gives no
     rows. ``width`` must be above the cover's period of 273.
@@ -211,7 +216,7 @@ def repeated_passages(docs: DataFrame, width: int = 400, id_col: str = "doc_id",
             kinds = pa.schema({"chunk": pa.int64(), "ids": batch.schema.field("ids").type, "ends": pa.list_(pa.int64()),
                                "text": pa.binary(), "mask": pa.binary(), "others": pa.list_(pa.struct({
                                    "id": batch.schema.field("ids").type.value_type, "n_bytes": pa.int64(),
-                                   "n_removed": pa.int64(), "n_spans": pa.int64(), "kept_sha256": pa.string()}))})
+                                   "n_removed": pa.int64(), "n_spans": pa.int64(), "spans": _SPANS, "kept_sha256": pa.string()}))})
             for row in _rows([batch]):
                 ends = np.array(row["ends"], np.int64)
                 text = _unpack(row["text"], int(ends[-1]))
@@ -236,7 +241,7 @@ def repeated_passages(docs: DataFrame, width: int = 400, id_col: str = "doc_id",
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kinds = pa.schema({"id": batch.schema.field("ids").type.value_type, "n_bytes": pa.int64(),
-                               "n_removed": pa.int64(), "n_spans": pa.int64(), "kept_sha256": pa.string()})
+                               "n_removed": pa.int64(), "n_spans": pa.int64(), "spans": _SPANS, "kept_sha256": pa.string()})
             for row in _rows([batch]):
                 ends = np.array(row["ends"], np.int64)
                 text = _unpack(row["text"], int(ends[-1]) if len(ends) else 0)
@@ -252,8 +257,8 @@ def repeated_passages(docs: DataFrame, width: int = 400, id_col: str = "doc_id",
         chunks = materialize(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
             chunked, f"chunk long, ids array<{id_type}>, ends array<long>, text binary"))
         ties = repeated_strings(chunks.withColumn("mask", F.lit(None).cast("binary")), short, _cover, 1)
-        summary = f"id {id_type}, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
-        fields = summary.replace(" ", ":").replace(",:", ",")
+        summary = f"id {id_type}, n_bytes long, n_removed long, n_spans long, spans array<struct<start:long,end:long>>, kept_sha256 string"
+        fields = summary.replace(", ", ",").replace(" ", ":")
         left = materialize(chunks.join(ties, "chunk", "left").mapInArrow(
             separate, f"chunk long, ids array<{id_type}>, ends array<long>, text binary, mask binary, others array<struct<{fields}>>"))
         found = repeated_strings(left, width, _masked, TURNS)
@@ -261,6 +266,17 @@ def repeated_passages(docs: DataFrame, width: int = 400, id_col: str = "doc_id",
     return result.withColumnRenamed("id", id_col)
 
 
+def without_spans(text: Column, spans: Column) -> Column:
+    """The text without the given byte ranges. What is left of a character that was cut in two becomes U+FFFD."""
+    raw = text.cast("binary")
+    # A kept part lies between the end of one range and the start of the next.
+    ends = F.concat(F.array(F.lit(0).cast("long")), spans["end"])
+    starts = F.concat(spans["start"], F.array(F.octet_length(text).cast("long")))
+    kept = F.zip_with(ends, starts, lambda a, b: F.substring(raw, a.cast("int") + 1, (b - a).cast("int")))
+    joined = F.aggregate(kept, F.lit(b""), lambda whole, part: F.concat(whole, part))
+    return F.make_valid_utf8(joined.cast("string"))
+
+
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents without the passages of 400 bytes and more that they share or repeat."""
     return repeated_passages(spark.read.parquet(f"{tables_dir}/documents.parquet"))

@@ -135,3 +135,9 @@ def test_short_lines_recur_too(spark):
     got = {r.doc_id: r.text for r in drop_recurring_lines(docs, min_documents=5).collect()}
     assert got[0] == docs.first().text
     assert all(got[i] == "\n".join(own).format(*[i + 10] * 9) for i in range(1, 5))
+
+
+def test_rated_documents_may_have_columns_named_like_ratings(spark):
+    docs = spark.createDataFrame([(i, f"{'good' if i % 2 else 'bad'} text", "x", 5) for i in range(40)], "doc_id long, text string, grade string, id int")
+    ratings = spark.createDataFrame([(i, i % 2) for i in range(40)], "id long, grade int")
+    assert train(docs, ratings, 2) is not None

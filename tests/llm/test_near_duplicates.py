@@ -8,10 +8,11 @@ from collections import Counter
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from loglens.llm.embeddings import near_duplicate_vectors
 from loglens.llm.fingerprints import likeness, sample_texts
-from loglens.llm.repeats import COVER, PERIOD, repeated_passages
+from loglens.llm.repeats import COVER, PERIOD, repeated_passages, without_spans
 from loglens.llm.simhash import fingerprint, linked_fingerprints, near_duplicates, one_of_each
 from loglens.operators.graph import connected_components
 
@@ -111,8 +112,15 @@ def test_repeated_passages_equal_brute_force(spark):
         runs = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
         want.append((doc, len(b), int(gone.sum()), runs, hashlib.sha256(np.frombuffer(b, np.uint8)[~gone].tobytes()).hexdigest()))
     docs = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, n_bytes int")
-    got = [tuple(r) for r in repeated_passages(docs.repartition(3)).collect()]
+    found = repeated_passages(docs.repartition(3))
+    got = [tuple(r) for r in found.drop("spans").collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
+    texts = spark.createDataFrame(rows, "doc_id long, text string").withColumn("text", F.coalesce("text", F.lit("")))
+    for r in found.join(texts.distinct(), "doc_id").select("text", "spans", without_spans(F.col("text"), F.col("spans")).alias("left")).collect():
+        raw, kept = r.text.encode(), b""
+        for a, b in zip([0, *(s.end for s in r.spans)], [*(s.start for s in r.spans), len(raw)]):
+            kept += raw[a:b]
+        assert r.left.replace("\ufffd", "") == kept.decode(errors="ignore").replace("\ufffd", "")
     assert repeated_passages(docs.limit(0)).collect() == []
 
 
@@ -135,4 +143,11 @@ def test_words_end_at_punctuation_of_any_script(spark):
             ("\u201cone\u201d \u2013 two\u00a0three", "one two three")]
     out = sample_texts(spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "id long, a string, b string"), ["a", "b"], samples=512)
     got = {r.id: r.same for r in out.select("id", likeness(out.a, out.b).alias("same")).collect()}
-    assert abs(got[0] - 30 / 50) < 0.1 and got[1] > 0.6
+    assert abs(got[0] - 30 / 50) < 0.1 and got[1] == 1.0
+
+
+def test_punctuation_alone_makes_no_likeness_and_column_names_may_clash(spark):
+    rows = [(1, 2, "one.", "two!"), (3, 4, "", " ?"), (5, 6, ", same ,", "same")]
+    out = sample_texts(spark.createDataFrame(rows, "word int, block int, a string, b string"), ["a", "b"])
+    got = {r.word: (r.block, r.same) for r in out.select("word", "block", likeness(out.a, out.b).alias("same")).collect()}
+    assert got == {1: (2, 0.0), 3: (4, 1.0), 5: (6, 1.0)}
