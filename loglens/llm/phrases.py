@@ -35,8 +35,8 @@ BEST_PER_LANGUAGE = 2000
 PARTS_OF_LANGUAGE = 16
 UNKNOWN_LANGUAGE = "und"
 # Bytes of text that a task holds, words that it numbers and counts at once, and rows that it returns at once.
-MOST_BYTES = 16_000_000
-MOST_WORDS = 2_000_000
+MOST_BYTES = 4_000_000
+MOST_WORDS = 1_000_000
 ROWS_IN_BATCH = 50_000
 
 # Bytes that end a piece become full stops, A-Z become a-z; all are ASCII, so UTF-8 text stays intact.
