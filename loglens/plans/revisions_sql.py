@@ -55,7 +55,7 @@ r AS (SELECT *, CASE WHEN instr(split_part(stamp, ' ', 1), '-') > 0
 SELECT month, count(DISTINCT contributor) AS editors, count(DISTINCT rev_id) AS revisions
 FROM r WHERE month IS NOT NULL GROUP BY 1"""
 
-_TYPED = r"""
+TYPED = r"""
 typed AS (
     SELECT CAST(f[1] AS BIGINT) AS rev_id, CASE WHEN regexp_full_match(f[2], '[0-9]+') THEN TRY_CAST(f[2] AS BIGINT) END AS page_id,
            coalesce(try_strptime(trim(f[3], ' '), '%Y-%m-%d %H:%M:%S'), try_strptime(trim(f[3], ' '), '%Y-%m-%dT%H:%M:%SZ'),
@@ -69,9 +69,9 @@ typed AS (
     QUALIFY row_number() OVER (PARTITION BY rev_id ORDER BY path, line_no) = 1
 )"""
 
-INGEST_REVISION_DUMP_SQL = f"WITH {_TYPED} SELECT * FROM typed"
+INGEST_REVISION_DUMP_SQL = f"WITH {TYPED} SELECT * FROM typed"
 
-WIKI_SIZE_BY_MONTH_SQL = f"""WITH {_TYPED},
+WIKI_SIZE_BY_MONTH_SQL = f"""WITH {TYPED},
 r AS (SELECT *, date_trunc('month', ts) AS m FROM typed WHERE page_id IS NOT NULL AND ts IS NOT NULL AND bytes IS NOT NULL),
 months AS (SELECT unnest(generate_series((SELECT min(m) FROM r), (SELECT max(m) FROM r), INTERVAL 1 MONTH)) AS m),
 at_end AS (SELECT months.m AS month_end, r.page_id, min(r.m) AS born, arg_max(r.bytes, (r.ts, r.rev_id)) AS bytes

@@ -137,6 +137,37 @@ def visitor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.withColumn("share", F.col("visitors") / size)
 
 
+def active_visitors(visits: DataFrame, periods: tuple[int, ...] = (1, 7, 30)) -> DataFrame:
+    """Per calendar day of ``ip, log_date``: distinct visitors in the periods of so many days that end with it, and new ones.
+
+    A visitor counts from each day with a request until the period has passed or the next such day takes over. So
+    every active day of a visitor adds one where this begins and takes one away where it ends, and a running sum over
+    the days gives all counts, however long the periods are.
+    """
+    days = Window.partitionBy("ip").orderBy("log_date")
+    active = visits.select("ip", "log_date").distinct().select(
+        "log_date", F.lead("log_date").over(days).alias("following"), F.lag("log_date").over(days).isNull().cast("int").alias("is_new"))
+    zero = {f"visitors_{p}d": F.lit(0) for p in periods} | {"new_visitors": F.lit(0)}
+
+    def change(day: Column, **counts: Column) -> Column:
+        return F.struct(day.alias("log_date"), *[c.alias(name) for name, c in (zero | counts).items()])
+
+    begins = change(F.col("log_date"), **{f"visitors_{p}d": F.lit(1) for p in periods}, new_visitors=F.col("is_new"))
+    ends = [change(F.least(F.date_add("log_date", p), "following"), **{f"visitors_{p}d": F.lit(-1)}) for p in periods]
+    changes = active.select(F.explode(F.array(begins, *ends)).alias("c"), F.col("log_date").alias("day")).groupBy("c.log_date").agg(
+        F.max("day").alias("day"), *[F.sum(f"c.{name}").alias(name) for name in zero])
+    every_day = changes.agg(F.min("log_date").alias("a"), F.max("day").alias("b")).filter("a is not null").select(
+        F.explode(F.sequence("a", "b")).alias("log_date"))
+    so_far = Window.orderBy("log_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)  # one row per day
+    filled = every_day.join(changes.drop("day"), "log_date", "left").fillna(0)
+    return filled.select("log_date", *[F.sum(f"visitors_{p}d").over(so_far).alias(f"visitors_{p}d") for p in periods], "new_visitors")
+
+
+def rolling_active_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every day the distinct addresses of that day, of the last 7 and of the last 30 days."""
+    return active_visitors(valid_lines(read_table(spark, tables_dir, "access_lines"), "ip", "log_date"))
+
+
 # --- the log without personal data -----------------------------------------------------------------------
 
 SECRET_VARIABLE = "LOGLENS_PSEUDONYM_SECRET"

@@ -31,3 +31,11 @@ m AS (SELECT DISTINCT ip, strftime(log_date, '%Y-%m') AS month FROM req),
 c AS (SELECT *, min(month) OVER (PARTITION BY ip) AS cohort FROM m)
 SELECT cohort, month, count(*) AS visitors, count(*) / (SELECT count(DISTINCT ip) FROM c d WHERE d.cohort = c.cohort) AS share
 FROM c GROUP BY 1, 2"""
+
+ROLLING_ACTIVE_VISITORS_SQL = f"""{WITH_REQUESTS},
+v AS (SELECT DISTINCT ip, log_date AS d FROM req),
+f AS (SELECT ip, min(d) AS d FROM v GROUP BY 1),
+days AS (SELECT CAST(unnest(generate_series((SELECT min(d) FROM v), (SELECT max(d) FROM v), INTERVAL 1 DAY)) AS DATE) AS log_date)
+SELECT log_date, count(DISTINCT ip) FILTER (v.d = log_date) AS visitors_1d, count(DISTINCT ip) FILTER (v.d > log_date - 7) AS visitors_7d,
+       count(DISTINCT ip) AS visitors_30d, (SELECT count(*) FROM f WHERE f.d = log_date) AS new_visitors
+FROM days LEFT JOIN v ON v.d <= log_date AND v.d > log_date - 30 GROUP BY log_date"""

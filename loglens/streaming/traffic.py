@@ -75,6 +75,24 @@ def requests_by_country_result(spark: SparkSession, sink: str) -> DataFrame:
     return latest_rows(spark, sink, ["country"]).select("country", "n")
 
 
+def start_daily_country_counts(stream: DataFrame, lookup: DataFrame, checkpoint: str, sink: str,
+                               available_now: bool = False, lookup_line_count: int | None = None) -> StreamingQuery:
+    """Requests per local day and lenient-lookup country ('n/a' without one), kept current as lines arrive.
+
+    No watermark closes a day: a late or backfilled line still counts on its own. State holds one number per day and
+    country, besides the keys that :func:`deduplicated` keeps.
+    """
+    reqs = al.parse_access_log(deduplicated(stream).select(*KEY, "line")).filter("is_valid").select("ip", "log_date", *KEY)
+    located = lk.geolocate(reqs, lookup, "left", lookup_line_count=lookup_line_count)
+    counts = located.groupBy("log_date", "country").agg(F.count(F.lit(1)).alias("n"))
+    return _writer(counts, checkpoint, "update", available_now).foreachBatch(
+        lambda batch, batch_id: append_batch(batch, batch_id, sink)).start()
+
+
+def daily_country_counts_result(spark: SparkSession, sink: str) -> DataFrame:
+    return latest_rows(spark, sink, ["log_date", "country"]).select("log_date", "country", "n")
+
+
 def start_requests_per_minute(stream: DataFrame, checkpoint: str, sink: str, delay: str = "10 minutes",
                               available_now: bool = False) -> StreamingQuery:
     """Requests per one-minute event-time window, with a ``delay`` watermark on the instant ``ts``.

@@ -10,12 +10,13 @@ import os
 
 import pytest
 
-from loglens.plans import (books, books_sql, geolocation_run, geolocation_run_sql, revisions, revisions_sql, traffic,
-                           traffic_sql, visitors, visitors_sql)
+from loglens.plans import (addresses, addresses_sql, books, books_sql, geolocation_run, geolocation_run_sql, pages, pages_sql,
+                           paragraphs, paragraphs_sql, revisions, revisions_sql, traffic, traffic_sql, visitors, visitors_sql)
 from oracle import compare
 
 MODULES = [(traffic, traffic_sql), (revisions, revisions_sql), (books, books_sql),
-           (visitors, visitors_sql), (geolocation_run, geolocation_run_sql)]
+           (visitors, visitors_sql), (geolocation_run, geolocation_run_sql), (addresses, addresses_sql),
+           (pages, pages_sql), (paragraphs, paragraphs_sql)]
 CASES = []
 for plan_mod, sql_mod in MODULES:
     for const, sql in vars(sql_mod).items():

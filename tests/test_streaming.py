@@ -53,6 +53,16 @@ def test_request_exactly_at_the_watermark_counts(spark, scratch):
     assert counts == {10: 1, 11: 1, 1: 1}
 
 
+def test_late_lines_count_on_their_own_day(spark, scratch):
+    feed, lookup = f"{scratch}/feed", spark.createDataFrame([("192.0.2.1", "Norway")], "ip string, country string")
+    other_day, unknown = line(0).replace("05/Mar", "01/Jan"), line(2).replace("192.0.2.1", "192.0.2.9")
+    for rows in [[(1, line(1), 13), (2, unknown, 13)], [(3, other_day, 20), (1, line(1), 13)], [(4, other_day, None), (5, line(3), None)]]:
+        deliver(spark, feed, rows)
+        run(lambda stream, *at, **how: ws.start_daily_country_counts(stream, lookup, *at, **how), spark, feed, scratch)
+    got = sorted((str(r.log_date), r.country, r.n) for r in ws.daily_country_counts_result(spark, f"{scratch}/sink").collect())
+    assert got == [("2021-01-01", "Norway", 2), ("2021-03-05", "Norway", 2), ("2021-03-05", "n/a", 1)]
+
+
 def test_sessions_equal_the_batch_result(spark, scratch):
     feed, minutes = f"{scratch}/feed", [0, 5, 35, 36]
     deliver(spark, feed, [(n, line(m), 13) for n, m in enumerate(minutes)] + [(0, line(0), 13)])
