@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.session import materialize
@@ -44,8 +44,8 @@ _NORMALISED = bytes.maketrans(b",;:!?\n\x0b\x0c\r" + bytes(range(65, 91)), b"."
 
 
 def edge_counts(texts: DataFrame, longest: int = LONGEST) -> DataFrame:
-    """``lang, gram, n`` from ``lang, text``: each word with the ``longest - 1`` that follow it in its piece, or fewer
-    at the piece's end. Rows of one gram are added up only within some millions of words."""
+    """``lang, head, tail, n`` from ``lang, text``: each word with the ``longest - 1`` that follow it in its piece, or fewer
+    at the piece's end. The first two words are the head. Equal rows are added up only within some millions of words."""
     # Numbers of so many words fit next to each other into 63 bits.
     most = min(MOST_WORDS, (1 << 63 // longest) - longest - 1)
 
@@ -83,13 +83,17 @@ def edge_counts(texts: DataFrame, longest: int = LONGEST) -> DataFrame:
             for k in range(0, len(packed), ROWS_IN_BATCH):
                 some = packed[k:k + ROWS_IN_BATCH]
                 parts = [(some >> bits * at) & ((1 << bits) - 1) for at in range(longest - 1, -1, -1)]
-                grams = pc.binary_join_element_wise(*[names.take(pa.array(p - 1, mask=p == 0)) for p in parts],
-                                                    pa.scalar(" ", pa.large_string()), null_handling="skip").cast(pa.string())
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(some), pa.string()), grams, pa.array(n[k:k + len(some)])],
-                                                 ["lang", "gram", "n"])
+                taken = [names.take(pa.array(p - 1, mask=p == 0)) for p in parts]
+                head, tail = joined_words(taken[:2]), joined_words(taken[2:]) if longest > 2 else pa.array([""] * len(some))
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(some), pa.string()), head, tail, pa.array(n[k:k + len(some)])],
+                                                 ["lang", "head", "tail", "n"])
+
+    def joined_words(columns: list[pa.Array]) -> pa.Array:
+        # Where a piece ends early, its last places are null; Arrow needs the first one.
+        return pc.binary_join_element_wise(pc.fill_null(columns[0], ""), *columns[1:], pa.scalar(" ", pa.large_string()), null_handling="skip").cast(pa.string())
 
     pairs = texts.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    return pairs.mapInArrow(count, "lang string, gram string, n bigint")
+    return pairs.mapInArrow(count, "lang string, head string, tail string, n bigint")
 
 
 def gram_counts(texts: DataFrame, longest: int = LONGEST, fewest: int = FEWEST) -> DataFrame:
@@ -97,18 +101,27 @@ def gram_counts(texts: DataFrame, longest: int = LONGEST, fewest: int = FEWEST)
     per language with no words, the empty gram and the number of all words.
 
     Each length is counted from the next longer one by cutting off last words. Frequent runs travel along with
-    the shorter ones, so every length is added up only once.
+    the shorter ones, so every length is added up only once. Runs with the same first two words are in one task, so
+    different runs of two or more words are shuffled once, whatever their length; after that only words remain.
     """
-    def added_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("lang", "level", "gram").agg(F.sum("n").alias("n"))
-
-    flow = added_up(edge_counts(texts, longest).select("lang", F.lit(longest).alias("level"), "gram", "n"))
-    for length in range(longest - 1, -1, -1):
-        shorter = F.struct(F.lit(length).alias("level"), F.substring_index("gram", " ", length).alias("gram"))
-        itself = F.struct("level", "gram")
-        kept = (F.when(F.col("level") > length + 1, F.array(itself))
-                .when(F.col("n") >= fewest, F.array(shorter, itself)).otherwise(F.array(shorter)))
-        flow = added_up(flow.select("lang", F.explode(kept).alias("run"), "n").select("lang", "run.*", "n"))
+    def added_up(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy("lang", *keys).agg(F.sum("n").alias("n"))
+
+    def with_shorter(length: int, name: str, shortened: Column) -> Column:
+        """Each run cut to ``length`` words, and also as it is if it is frequent."""
+        shorter, itself = F.struct(F.lit(length).alias("level"), shortened.alias(name)), F.struct("level", name)
+        return F.explode(F.when(F.col("level") > length + 1, F.array(itself))
+                         .when(F.col("n") >= fewest, F.array(shorter, itself)).otherwise(F.array(shorter))).alias("run")
+
+    edges = edge_counts(texts, longest).repartition("lang", "head")
+    flow = added_up(edges.withColumn("level", F.lit(longest)), "head", "level", "tail")
+    for length in range(longest - 1, 1, -1):
+        runs = flow.select("lang", "head", with_shorter(length, "tail", F.substring_index("tail", " ", length - 2)), "n")
+        flow = added_up(runs.select("lang", "head", "run.*", "n"), "head", "level", "tail")
+    flow = flow.select("lang", "level", F.when(F.col("tail") == "", F.col("head")).otherwise(F.concat_ws(" ", "head", "tail")).alias("gram"), "n")
+    for length in (1, 0):
+        runs = flow.select("lang", with_shorter(length, "gram", F.substring_index("gram", " ", length)), "n")
+        flow = added_up(runs.select("lang", "run.*", "n"), "level", "gram")
     # Pieces' ends are runs with fewer words than their level.
     whole = (F.col("level") == 0) | (F.size(F.split("gram", " ")) == F.col("level"))
     return materialize(flow.filter(whole).select("lang", F.col("level").alias("words"), "gram", "n"))
