@@ -160,13 +160,26 @@ def start_quarantine_malformed(stream: DataFrame, checkpoint: str, sink: str,
     return _writer(bad, checkpoint, "append", available_now).format("parquet").option("path", sink).start()
 
 
-def start_request_table(stream: DataFrame, checkpoint: str, sink: str, available_now: bool = False) -> StreamingQuery:
-    """Append each valid request once to a Parquet request table partitioned by ``log_date``."""
+def start_request_table(stream: DataFrame, checkpoint: str, sink: str, available_now: bool = False,
+                        files_per_day: int = 2) -> StreamingQuery:
+    """Append each valid request once to a Parquet request table partitioned by ``log_date``.
+
+    The requests of a day are dealt over ``files_per_day`` tasks, so a micro-batch adds at most so many files to
+    a day, however many tasks it has; raise it for a log whose single days are large.
+
+    A request is written in the batch that brings it, so no empty batch follows one with data: keys behind the
+    watermark leave the state with the next data instead.
+    """
     reqs = al.parse_access_log(deduplicated(stream)).filter("is_valid").select(*al.REQUEST_COLUMNS)
-    return (
-        _writer(reqs, checkpoint, "append", available_now)
-        .format("parquet").option("path", sink).partitionBy("log_date").start()
-    )
+    dealt = reqs.repartition("log_date", F.pmod(F.xxhash64(*KEY), F.lit(files_per_day)))
+    writer = _writer(dealt, checkpoint, "append", available_now).format("parquet").option("path", sink).partitionBy("log_date")
+    conf, empty_batches = stream.sparkSession.conf, "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = conf.get(empty_batches)
+    conf.set(empty_batches, "false")  # a query keeps the settings it is started with
+    try:
+        return writer.start()
+    finally:
+        conf.set(empty_batches, before)
 
 
 def start_visitor_sessions(stream: DataFrame, checkpoint: str, sink: str, gap: str = "30 minutes",

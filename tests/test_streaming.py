@@ -36,6 +36,15 @@ def test_lines_delivered_after_backfill_are_kept(spark, scratch):
     assert sorted(r.line_no for r in spark.read.parquet(f"{scratch}/sink").collect()) == [1, 2, 3, 4]
 
 
+def test_a_batch_adds_few_files_to_a_day(spark, scratch):
+    feed = f"{scratch}/feed"
+    deliver(spark, feed, [(n, line(n % 60), 13) for n in range(200)])
+    run(lambda stream, *at, **how: ws.start_request_table(stream, *at, files_per_day=2, **how), spark, feed, scratch)
+    table = spark.read.parquet(f"{scratch}/sink")
+    assert table.count() == 200
+    assert len(table.inputFiles()) <= 2
+
+
 def test_malformed_lines_are_quarantined_once(spark, scratch):
     feed = f"{scratch}/feed"
     for rows in [[(1, "broken", 13), (2, line(1), 13)], [(3, "broken too", None)], [(3, "broken too", None), (4, "", 16)]]:
