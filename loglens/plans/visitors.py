@@ -20,7 +20,7 @@ from loglens.functions.logline import digits_to_long, search_term
 from loglens.operators import access_log as al
 from loglens.operators import lookup as lk
 from loglens.operators.sessions import in_sessions
-from loglens.plans.traffic import CRAWLER_AGENT_PATTERN, distinct_requests, geolocated, valid_lines
+from loglens.plans.traffic import CRAWLER_AGENT_PATTERN, distinct_requests, geolocated, tasks_for, valid_lines
 from loglens.session import materialize
 from loglens.sources.lines import read_table
 
@@ -222,7 +222,7 @@ def visitor_behaviour(logs: DataFrame) -> DataFrame:
         *al.KEY, "ip", F.floor(F.unix_micros("ts") / 3_600_000_000).alias("hour"), "page", _is_crawler(F.col("agent")).alias("declared"),
         F.coalesce(F.col("referrer").isin("", "-"), F.lit(True)).alias("direct"), (F.col("status") >= 400).alias("failed"),
         F.col("url").rlike("action=|oldid=|Special:|robots").alias("tool"), (F.substring("log_time", 1, 2).cast("int") < 6).alias("late"),
-        (F.coalesce(digits_to_long(F.col("byte_token")), F.lit(0)) < 1000).alias("little")))
+        (F.coalesce(digits_to_long(F.col("byte_token")), F.lit(0)) < 1000).alias("little")), tasks_for(logs))
 
     def share(flag: str) -> Column:
         return F.count_if(flag) / F.count(F.lit(1))
@@ -265,7 +265,8 @@ def score_crawlers(behaviour: DataFrame, parts: int = 3) -> DataFrame | None:
 def undeclared_crawlers(spark: SparkSession, tables_dir: str, reached_by: float = 0.5) -> DataFrame:
     """Addresses that don't declare a crawler but score at least as high as the ``reached_by`` highest share of those that do:
     ``ip``, ``requests``, ``score`` and ``held_out_auc``, the quality of the scores."""
-    scored = score_crawlers(visitor_behaviour(read_table(spark, tables_dir, "access_lines")))
+    # The log is read and parsed once; fitting passes over the addresses many times.
+    scored = score_crawlers(materialize(visitor_behaviour(read_table(spark, tables_dir, "access_lines"))))
     if scored is None:
         return spark.createDataFrame([], "ip string, requests bigint, score double, held_out_auc double")
     (line,) = scored.filter("declared").agg(F.percentile_approx("score", 1 - reached_by)).first()

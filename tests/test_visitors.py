@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from loglens.plans import traffic, visitors
 from loglens.sources.lines import read_table
+from loglens.streaming.traffic import ACCESS_LINE_SCHEMA
 
 
 def related_by_brute_force(reads, top):
@@ -104,3 +105,12 @@ def test_crawlers_that_pose_as_browsers_are_found(spark):
     assert undeclared[0].held_out_auc > 0.7
     assert visitors.score_crawlers(behaviour.filter("declared")) is None
     assert visitors.score_crawlers(behaviour.limit(0)) is None
+
+
+def test_tasks_grow_with_the_log(spark, monkeypatch):
+    # The log lines are made up for the test.
+    monkeypatch.setattr(traffic, "LINES_PER_TASK", 3)
+    rows = [("/logs/a", n, f'192.0.2.{n} - - [05/Mar/2021:12:00:00 +0000] "GET /wiki/A HTTP/1.1" 200 512 "-" "probe/1.0"', None, None) for n in range(10)]
+    behaviour = visitors.visitor_behaviour(spark.createDataFrame(rows, ACCESS_LINE_SCHEMA))
+    assert ", 4), REPARTITION_BY_NUM" in behaviour._jdf.queryExecution().executedPlan().toString()
+    assert behaviour.count() == 10
