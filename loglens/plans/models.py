@@ -20,19 +20,30 @@ from loglens.plans import revisions as rv
 from loglens.plans import traffic as wl
 
 
+def visitor_features(logs: DataFrame) -> DataFrame:
+    """``ip, n, pages, hours, error_share``: requests, distinct pages, distinct local hours of the day and error share.
+
+    Requests are added up per address and page first, so pages need no distinct count of their own; the hours are
+    24 bits of one number.
+    """
+    tasks = wl.tasks_for(logs)
+    reqs = wl.distinct_requests(wl.valid_lines(logs, "ip", "page", "log_time", "status"), tasks)
+    hour = F.expr("shiftleft(1, cast(substring(log_time, 1, 2) as int))")
+    per_page = reqs.select("ip", "page", hour.alias("hour"), (F.col("status") >= 400).alias("failed")).repartition(
+        tasks, "ip", "page").groupBy("ip", "page").agg(
+        F.count(F.lit(1)).alias("n"), F.bit_or("hour").alias("hours"), F.count_if("failed").alias("failed"))
+    return per_page.groupBy("ip").agg(
+        F.sum("n").alias("n"), F.count("page").alias("pages"), F.bit_count(F.bit_or("hours")).cast("bigint").alias("hours"),
+        (F.sum("failed") / F.sum("n")).alias("error_share"))
+
+
 def visitor_clusters(spark: SparkSession, tables_dir: str, k: int = 5, seed: int = 7) -> DataFrame:
     """Cluster client addresses by behaviour: request volume, distinct pages, distinct local hours
     and error share (counts on a log scale, all standardised), with k-means.
 
     Returns ``ip, cluster, n, pages, hours, error_share``.
     """
-    reqs = wl.distinct_requests(wl.valid_lines(wl._logs(spark, tables_dir), "ip", "page", "log_time", "status"))
-    feats = reqs.groupBy("ip").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_distinct("page").alias("pages"),
-        F.count_distinct(F.substring("log_time", 1, 2)).alias("hours"),
-        (F.count_if(F.col("status") >= 400) / F.count(F.lit(1))).alias("error_share"),
-    )
+    feats = visitor_features(wl._logs(spark, tables_dir))
     scaled_in = feats.select(
         "*", F.log1p("n").alias("_ln"), F.log1p("pages").alias("_lp"), F.col("hours").cast("double").alias("_h"))
     # The estimators pass over the features many times; keep the one-row-per-ip table cached.

@@ -12,6 +12,7 @@ from loglens.functions.text import words_of
 from loglens.plans import models, traffic
 from loglens.plans.traffic import distinct_requests, valid_lines
 from loglens.sources.lines import read_table
+from loglens.streaming.traffic import ACCESS_LINE_SCHEMA
 
 
 def test_visitor_clusters_cover_every_address(spark, small_tables):
@@ -79,3 +80,14 @@ def test_word_embeddings_cover_exactly_the_frequent_words(spark, small_tables):
             counts[w] = counts.get(w, 0) + 1
     assert {r.word for r in got} == {w for w, c in counts.items() if c >= 5}
     assert all(len(r.vector) == 8 for r in got)
+
+
+def test_visitor_features_count_requests_once_in_bounded_tasks(spark, monkeypatch):
+    # The log lines are made up for the test.
+    monkeypatch.setattr(traffic, "LINES_PER_TASK", 2)
+    made_up = [(1, "01", "/wiki/A", 200), (1, "01", "/wiki/A", 200), (2, "01", "/wiki/A", 404), (3, "23", "/wiki/B", 200), (4, "23", "/robots.txt", 500)]
+    rows = [("/logs/a", n, f'192.0.2.1 - - [05/Mar/2021:{hour}:00:00 +0000] "GET {url} HTTP/1.1" {status} 512 "-" "probe/1.0"', None, None)
+            for n, hour, url, status in made_up]
+    found = models.visitor_features(spark.createDataFrame(rows, ACCESS_LINE_SCHEMA))
+    assert [tuple(r) for r in found.collect()] == [("192.0.2.1", 4, 2, 2, 0.5)]
+    assert ", 3), REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
