@@ -16,6 +16,7 @@ need memory for one text and ``MOST_WORDS`` words in a task.
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -34,18 +35,25 @@ ABSORBED_PERCENT = 50
 BEST_PER_LANGUAGE = 2000
 PARTS_OF_LANGUAGE = 16
 UNKNOWN_LANGUAGE = "und"
-# Bytes of text that a task holds, words that it numbers and counts at once, and rows that it returns at once.
+# Bytes of text that a task holds, words that it numbers and counts at once, and word runs that it returns at once.
 MOST_BYTES = 4_000_000
 MOST_WORDS = 1_000_000
-ROWS_IN_BATCH = 50_000
+RUNS_IN_BATCH = 200_000
+# Word runs are dealt over so many groups for each shuffle partition: many, so that partitions are about equal.
+GROUPS_PER_PARTITION = 16
 
 # Bytes that end a piece become full stops, A-Z become a-z; all are ASCII, so UTF-8 text stays intact.
 _NORMALISED = bytes.maketrans(b",;:!?\n\x0b\x0c\r" + bytes(range(65, 91)), b"." * 9 + bytes(range(97, 123)))
 
 
 def edge_counts(texts: DataFrame, longest: int = LONGEST) -> DataFrame:
-    """``lang, head, tail, n`` from ``lang, text``: each word with the ``longest - 1`` that follow it in its piece, or fewer
-    at the piece's end. The first two words are the head. Equal rows are added up only within some millions of words."""
+    """``bucket, lang, n, grams`` from ``lang, text``: each word with the ``longest - 1`` that follow it in its piece, or fewer
+    at the piece's end. Equal ones are added up only within some millions of words.
+
+    ``grams`` has one such run on each line, all of which occur ``n`` times: a few long rows take less than half the room of
+    a row for each run when they are shuffled. Runs with the same language and first two words have the same ``bucket``.
+    """
+    buckets = GROUPS_PER_PARTITION * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Numbers of so many words fit next to each other into 63 bits.
     most = min(MOST_WORDS, (1 << 63 // longest) - longest - 1)
 
@@ -80,20 +88,26 @@ def edge_counts(texts: DataFrame, longest: int = LONGEST) -> DataFrame:
                 following = np.where(numbers[following] > 0, following + 1, following)  # stays at the piece's end
                 packed = (packed << bits) | numbers[following]
             packed, n = np.unique(packed, return_counts=True)
-            for k in range(0, len(packed), ROWS_IN_BATCH):
-                some = packed[k:k + ROWS_IN_BATCH]
-                parts = [(some >> bits * at) & ((1 << bits) - 1) for at in range(longest - 1, -1, -1)]
-                taken = [names.take(pa.array(p - 1, mask=p == 0)) for p in parts]
-                head, tail = joined_words(taken[:2]), joined_words(taken[2:]) if longest > 2 else pa.array([""] * len(some))
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(some), pa.string()), head, tail, pa.array(n[k:k + len(some)])],
-                                                 ["lang", "head", "tail", "n"])
+            numbers = [(packed >> bits * at) & ((1 << bits) - 1) for at in range(longest - 1, -1, -1)]
+            # The same in every task: a word's checksum, 0 where the piece has ended.
+            sums = np.array([0, *map(zlib.crc32, names.cast(pa.large_binary()).to_pylist())], np.uint64)
+            mixed = (sums[numbers[0]] * np.uint64(0x9E3779B97F4A7C15) + sums[numbers[1]]) * np.uint64(0xBF58476D1CE4E5B9)
+            bucket = ((mixed >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
+            order = np.lexsort((n, bucket))
+            for k in range(0, len(order), RUNS_IN_BATCH):
+                some = order[k:k + RUNS_IN_BATCH]
+                grams = joined_words([names.take(pa.array(p[some] - 1, mask=p[some] == 0)) for p in numbers])
+                first = np.flatnonzero(np.r_[True, (np.diff(bucket[some]) != 0) | (np.diff(n[some]) != 0)])
+                lines = pc.binary_join(pa.ListArray.from_arrays(pa.array(np.r_[first, len(some)], pa.int32()), grams), "\n")
+                yield pa.RecordBatch.from_arrays([pa.array(bucket[some][first]), pa.array([lang] * len(first), pa.string()),
+                                                  pa.array(n[some][first]), lines], ["bucket", "lang", "n", "grams"])
 
     def joined_words(columns: list[pa.Array]) -> pa.Array:
         # Where a piece ends early, its last places are null; Arrow needs the first one.
         return pc.binary_join_element_wise(pc.fill_null(columns[0], ""), *columns[1:], pa.scalar(" ", pa.large_string()), null_handling="skip").cast(pa.string())
 
     pairs = texts.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    return pairs.mapInArrow(count, "lang string, head string, tail string, n bigint")
+    return pairs.mapInArrow(count, "bucket int, lang string, n bigint, grams string")
 
 
 def gram_counts(texts: DataFrame, longest: int = LONGEST, fewest: int = FEWEST) -> DataFrame:
@@ -105,23 +119,20 @@ def gram_counts(texts: DataFrame, longest: int = LONGEST, fewest: int = FEWEST)
     different runs of two or more words are shuffled once, whatever their length; after that only words remain.
     """
     def added_up(rows: DataFrame, *keys: str) -> DataFrame:
-        return rows.groupBy("lang", *keys).agg(F.sum("n").alias("n"))
+        return rows.groupBy(*keys, "lang", "level", "gram").agg(F.sum("n").alias("n"))
 
-    def with_shorter(length: int, name: str, shortened: Column) -> Column:
+    def with_shorter(length: int) -> Column:
         """Each run cut to ``length`` words, and also as it is if it is frequent."""
-        shorter, itself = F.struct(F.lit(length).alias("level"), shortened.alias(name)), F.struct("level", name)
+        shorter = F.struct(F.lit(length).alias("level"), F.substring_index("gram", " ", length).alias("gram"))
+        itself = F.struct("level", "gram")
         return F.explode(F.when(F.col("level") > length + 1, F.array(itself))
                          .when(F.col("n") >= fewest, F.array(shorter, itself)).otherwise(F.array(shorter))).alias("run")
 
-    edges = edge_counts(texts, longest).repartition("lang", "head")
-    flow = added_up(edges.withColumn("level", F.lit(longest)), "head", "level", "tail")
-    for length in range(longest - 1, 1, -1):
-        runs = flow.select("lang", "head", with_shorter(length, "tail", F.substring_index("tail", " ", length - 2)), "n")
-        flow = added_up(runs.select("lang", "head", "run.*", "n"), "head", "level", "tail")
-    flow = flow.select("lang", "level", F.when(F.col("tail") == "", F.col("head")).otherwise(F.concat_ws(" ", "head", "tail")).alias("gram"), "n")
-    for length in (1, 0):
-        runs = flow.select("lang", with_shorter(length, "gram", F.substring_index("gram", " ", length)), "n")
-        flow = added_up(runs.select("lang", "run.*", "n"), "level", "gram")
+    edges = edge_counts(texts, longest).repartition("bucket")
+    flow = added_up(edges.select("bucket", "lang", "n", F.lit(longest).alias("level"), F.explode(F.split("grams", "\n")).alias("gram")), "bucket")
+    for length in range(longest - 1, -1, -1):
+        place = ["bucket"] if length > 1 else []  # a single word has runs in many buckets
+        flow = added_up(flow.select(*place, "lang", with_shorter(length), "n").select(*place, "lang", "run.*", "n"), *place)
     # Pieces' ends are runs with fewer words than their level.
     whole = (F.col("level") == 0) | (F.size(F.split("gram", " ")) == F.col("level"))
     return materialize(flow.filter(whole).select("lang", F.col("level").alias("words"), "gram", "n"))

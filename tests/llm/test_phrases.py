@@ -52,6 +52,21 @@ def test_phrases_equal_brute_force(spark, monkeypatch):
         assert sorted(tuple(r)[:8] for r in got.collect()) == brute_force(rows, 10, best)
 
 
+def test_word_runs_are_shuffled_in_few_rows(spark):
+    r = random.Random(4)
+    texts = [("en", " ".join(f"w{r.randrange(300)}" for _ in range(1000))) for _ in range(60)]
+    rows = phrases.edge_counts(spark.createDataFrame(texts, "lang string, text string").repartition(3)).collect()
+    runs, buckets = Counter(), {}
+    for row in rows:
+        for gram in row.grams.split("\n"):
+            runs[gram] += row.n
+            buckets.setdefault(tuple(gram.split(" ")[:2]), set()).add(row.bucket)
+    words = [t.split() for _, t in texts]
+    assert runs == Counter(" ".join(w[i:i + 3]) for w in words for i in range(len(w)))
+    assert all(len(b) == 1 for b in buckets.values())  # in every task
+    assert len(rows) < len(runs) / 20
+
+
 def test_passages_are_unbranched_paths(spark):
     rows = [("en", "we came to the old house by the sea. to the point")] * 12
     counts = phrases.gram_counts(spark.createDataFrame(rows, "lang string, text string"))
