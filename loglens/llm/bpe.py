@@ -9,6 +9,7 @@ up afterwards, so the cost of a corpus is close to the cost of splitting it.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
@@ -22,6 +23,12 @@ WORD = regex.compile(
 # ``tokenizers``; texts with any other are split by ``tokenizers`` itself, which is slower.
 SHARED_CLASSES = regex.compile(
     r"[\0-\u0557\u058d-\u088e\u0890-\u0c5b\u0c5d-\u0cdb\u0cdd-\u208e\u20a0-\ua7cd\uab6e-\uffff\U0001f300-\U0001f64f]*")
+# Texts in Latin letters are most of many corpora. Within these characters plain ranges say what is a letter and a number,
+# and ``re`` splits such a text in less than half the time.
+LATIN = re.compile("[\0-\x1b -\xa9\xab-\xb1\xb4\xb6-\xb8\xbb\xbf-\u024f\u2010-\u2027]*")
+LATIN_WORD = re.compile(
+    " ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f]+| ?[0-9]+|'(?:[stmd]|re|ve|ll)"
+    r"| ?[^\sA-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f0-9]+|\s+(?!\S)|\s+")
 # Looked-up pre-tokens: longer ones are worked out each time, and a full table starts afresh.
 CACHED_CHARS, CACHED_WORDS = 64, 1_000_000
 # Texts are worked on together up to so many characters.
@@ -59,6 +66,8 @@ class Splitter:
         return found
 
     def _plain(self, text: str) -> list[str]:
+        if LATIN.fullmatch(text):
+            return LATIN_WORD.findall(text)
         if SHARED_CLASSES.fullmatch(text):
             return WORD.findall(text)
         return [text[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(text)]
@@ -170,8 +179,12 @@ def count_table(vocabulary: str) -> WordTable:
 def id_table(vocabulary: str) -> WordTable:
     """Token ids of pre-tokens as little-endian unsigned 32-bit numbers, by ``tokenizers``."""
     splitter = Splitter(vocabulary)
+    model, symbols = splitter.library.model, byte_symbols()
+    number = [i.to_bytes(4, "little") for i in range(max(splitter.model["vocab"].values()) + 1)]
 
-    def ids(words: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in splitter.library.encode_batch_fast(words, add_special_tokens=False)]
+    def ids(words: list[str]) -> Iterator[bytes]:
+        # The words are pre-tokens already, so the merges are all that is left to do.
+        for word in words:
+            yield b"".join([number[t.id] for t in model.tokenize(word.encode().decode("latin-1").translate(symbols))])
 
-    return WordTable(splitter, ids, lambda i: np.array([i], "<u4").tobytes())
+    return WordTable(splitter, ids, lambda i: i.to_bytes(4, "little"))

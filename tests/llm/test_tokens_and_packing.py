@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 import zlib
 
 import numpy as np
@@ -10,7 +11,7 @@ import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from loglens.llm.bpe import Splitter, count_table
+from loglens.llm.bpe import WORD, Splitter, count_table, id_table
 from loglens.llm.packing import best_fit, pack_documents
 from loglens.llm.token_counts import count_tokens
 
@@ -53,6 +54,33 @@ def test_splitter_joins_back(vocabulary_file):
         assert "".join(splitter.words(t or "")) == (t or "")
 
 
+def test_ids_around_every_latin_character_equal_the_library(vocabulary_file):
+    with open(vocabulary_file, encoding="utf-8") as f:
+        vocabulary = f.read()
+    library = tokenizers.Tokenizer.from_file(vocabulary_file)
+    characters = [chr(c) for c in [*range(0x260), *range(0x2000, 0x2030), 0x3000]]
+    texts = [f"it{c}s 1{c}2 {c} {c}{c}x  {c}\n {c}'ll" for c in characters]
+    got = [b"".join(v) for v in id_table(vocabulary).values(texts)]
+    assert got == [np.array(library.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+
+
+def test_latin_texts_are_split_faster_than_by_the_general_pattern(vocabulary_file):
+    with open(vocabulary_file, encoding="utf-8") as f:
+        splitter = Splitter(f.read())
+    text = "Über die Straße, it's 12 o'clock: déjà vu.\n" * 5000
+
+    def seconds(split):
+        took = []
+        for _ in range(5):
+            start = time.process_time()
+            split(text)
+            took.append(time.process_time() - start)
+        return min(took)
+
+    assert splitter.words(text) == WORD.findall(text)
+    assert seconds(splitter.words) < 0.8 * seconds(WORD.findall)
+
+
 def test_best_fit_fills_the_fullest_bin():
     sizes = np.array([6, 5, 4, 3, 2])
     bins, offsets = best_fit(sizes, 10)
