@@ -113,6 +113,7 @@ def test_repeated_passages_equal_brute_force(spark):
         want.append((doc, len(b), int(gone.sum()), runs, hashlib.sha256(np.frombuffer(b, np.uint8)[~gone].tobytes()).hexdigest()))
     docs = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, n_bytes int")
     found = repeated_passages(docs.repartition(3))
+    assert found.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "spans"]
     got = [tuple(r) for r in found.drop("spans").collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
     texts = spark.createDataFrame(rows, "doc_id long, text string").withColumn("text", F.coalesce("text", F.lit("")))
